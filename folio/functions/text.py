@@ -15,6 +15,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Executors may not have this package installed; shipping this module's
 # functions by value lets its Arrow UDFs run on any worker.
@@ -37,7 +38,7 @@ def _fold_trim(s):
     return folded or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_text(values: pd.Series) -> pd.Series:
     """NFC, trim, collapse inner white space to one space, full case folding.
 
@@ -46,7 +47,7 @@ def normalize_text(values: pd.Series) -> pd.Series:
     return values.map(_normalize_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_trim(values: pd.Series) -> pd.Series:
     """Trim surrounding white space and apply full case folding; empty gives NULL."""
     return values.map(_fold_trim, na_action="ignore")

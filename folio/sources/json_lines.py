@@ -180,7 +180,9 @@ def _paths_of_line(line):
     return [{"field_path": p, "kind": k} for p, k in sorted(out)]
 
 
-@F.pandas_udf("array<struct<field_path:string,kind:string>>")
+@F.pandas_udf(
+    T.ArrayType(T.StructType([T.StructField("field_path", T.StringType()), T.StructField("kind", T.StringType())]))
+)
 def json_field_kinds(lines: pd.Series) -> pd.Series:
     """(field path, JSON kind) pairs present in each line that is one object."""
     return lines.map(_paths_of_line, na_action="ignore")

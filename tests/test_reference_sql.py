@@ -1,0 +1,17 @@
+"""Every query with reference SQL returns the same rows as that SQL."""
+
+import pytest
+
+from folio.plans import queries
+from folio.plans.queries_sql import ORACLE_SQL
+from tests.helpers import duck_rows, spark_rows
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, name, which, sf_small, odd_dir):
+    data_dir = sf_small if which == "sf0.01" else odd_dir
+    got = spark_rows(getattr(queries, name)(spark, data_dir))
+    want = duck_rows(data_dir, ORACLE_SQL[name])
+    assert len(got) == len(want)
+    assert got == want
