@@ -8,6 +8,7 @@ rows. No job overwrites a path it reads from.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from folio.operators import reports as R
 from folio.operators.changes import upsert_edition_changes, validate_change_feed
 from folio.operators.cleaning import CleaningRules, clean_catalog
 from folio.sources.json_lines import parse_dump_lines
-from folio.sources.snapshots import scan_snapshot, verify_snapshot, write_snapshot
+from folio.sources.snapshots import scan_snapshot, verify_snapshot, write_observed, write_snapshot
 
 BOOKS_VIEW = "books"
 BOOK_GENRES_VIEW = "book_genres"
@@ -37,8 +38,8 @@ def curate(
     table read back.
     """
     curated = clean_catalog(editions, rules)
-    write_snapshot(curated, curated_path, format, num_files)
-    check = verify_snapshot(spark, curated, curated_path, format).first()
+    written = write_observed(curated, curated_path, format, num_files)
+    check = verify_snapshot(spark, curated, curated_path, format, written).first()
     if not check["matches"]:
         raise RuntimeError(
             f"stored table at {curated_path} holds {check['stored_rows']} rows, "
@@ -76,17 +77,24 @@ REPORTS = {
 }
 
 
-def publish(spark: SparkSession, books: DataFrame, out_dir: str, format: str = "parquet") -> DataFrame:
+def publish(
+    spark: SparkSession, books: DataFrame, out_dir: str, format: str = "parquet", parallel: int = 4
+) -> DataFrame:
     """Run every report on ``books`` and store each as its own table.
 
-    Each report is written with full overwrite to ``out_dir/<report>``. Returns
-    (report, row_count) counted from the written tables.
+    Each report is written with full overwrite to ``out_dir/<report>``; the
+    writes are submitted from a few threads so the cluster runs several small
+    report jobs at once. Returns (report, row_count) with the row count each
+    write observed.
     """
-    rows = []
-    for name, report in REPORTS.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_snapshot(report(books), path, format)
-        rows.append((name, scan_snapshot(spark, path, format).count()))
+
+    def run(item):
+        name, report = item
+        written = write_observed(report(books), f"{out_dir.rstrip('/')}/{name}", format)
+        return name, int(written["rows"])
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(run, REPORTS.items()))
     return spark.createDataFrame(rows, "report string, row_count bigint")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,29 @@ def data_file_count(spark: SparkSession, path: str, format: str = "parquet") ->
     return len(spark.read.format(format).load(path).inputFiles())
 
 
+def _fingerprint_columns(df: DataFrame) -> list:
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("folio"), *cols).cast("decimal(38,0)")
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    ]
+
+
+def write_observed(df: DataFrame, path: str, format: str = "parquet", num_files: int | None = None) -> dict:
+    """Write like :func:`write_snapshot` and return the content fingerprint of
+    the rows written, gathered by the write itself (``DataFrame.observe``), so
+    verification needs no second pass over the source."""
+    refuse_own_input(df, path)
+    obs = Observation("written")
+    out = df.observe(obs, *_fingerprint_columns(df))
+    out = out.repartition(num_files) if num_files else out
+    out.write.format(format).mode("overwrite").save(path)
+    return obs.get
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """Order-insensitive content fingerprint: row count plus two sums of
     independent 64-bit row hashes (kept as decimals so they cannot overflow).
@@ -58,21 +81,20 @@ def fingerprint(df: DataFrame) -> DataFrame:
     Equal multisets of rows give equal fingerprints; different ones collide with
     negligible probability. One pass, partial aggregation, no shuffle of rows.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("folio"), *cols).cast("decimal(38,0)")
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("h1"),
-        F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("h2"),
-    )
+    return df.agg(*_fingerprint_columns(df))
 
 
-def verify_snapshot(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+def verify_snapshot(
+    spark: SparkSession, df: DataFrame, path: str, format: str = "parquet", written: dict | None = None
+) -> DataFrame:
     """One row: expected_rows, stored_rows and whether the stored rows equal
-    ``df`` as a multiset (compared through content fingerprints)."""
+    ``df`` as a multiset (compared through content fingerprints).
+
+    ``written`` is the fingerprint returned by :func:`write_observed`; without
+    it the fingerprint of ``df`` is computed with one more pass.
+    """
     stored = scan_snapshot(spark, path, format).select(*df.columns)
-    a = fingerprint(df).first()
+    a = written if written is not None else fingerprint(df).first().asDict()
     b = fingerprint(stored).first()
     matches = a["rows"] == b["rows"] and a["h1"] == b["h1"] and a["h2"] == b["h2"]
     return spark.createDataFrame(
