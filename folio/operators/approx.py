@@ -10,15 +10,19 @@ from folio.operators.reports import author_rows, explode_genres
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
-def approx_authors_per_year(books: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per publication year.
-
-    Sketches merge map-side, so memory per task is fixed whatever a year's size.
+def approx_authors_per_year(books: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct authors per publication year.
+
+    A theta sketch is exact until it holds 2**lg_nom_entries values and has a
+    relative standard error of about 1/sqrt(2**lg_nom_entries) beyond (0.8% at
+    the default), so small years are exact and large ones stay within a few
+    percent. Sketches merge map-side, so memory per task is bounded whatever a
+    year's size.
     """
     return (
         author_rows(books, "publish_year")
         .groupBy("publish_year")
-        .agg(F.approx_count_distinct("author", rsd).cast("double").alias("approx_author_count"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("author", lg_nom_entries)).cast("double").alias("approx_author_count"))
     )
 
 

@@ -1,9 +1,9 @@
 """Learned fill-ins for the catalog: genre suggestions and page-count estimates.
 
 Both are distributed Spark jobs: the genre model is a Spark ML pipeline (hashed
-word counts, IDF weights and a multinomial naive Bayes model, all trained with
-aggregations over the records), and page estimates are grouped medians from a
-mergeable quantile sketch.
+word counts and a multinomial naive Bayes model, trained with
+aggregations over the records), and page estimates are medians of similar
+records from a mergeable quantile sketch.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def training_rows(records: DataFrame) -> DataFrame:
 
 
 def fit_genre_model(train: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0):
-    """Fit tokenizer -> hashed counts -> IDF -> naive Bayes on ``training_rows``.
+    """Fit tokenizer -> hashed word counts -> multinomial naive Bayes on ``training_rows``.
 
     Returns (labels, model): the canonical genre of each class index and the
     fitted feature-and-classifier pipeline.
@@ -44,8 +44,7 @@ def fit_genre_model(train: DataFrame, num_features: int = 1 << 18, smoothing: fl
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip").fit(train)
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=1),
+        HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
@@ -73,34 +72,44 @@ def genre_classifier(editions: DataFrame) -> DataFrame:
     return suggest_genres(labels, model, missing)
 
 
-def page_count_imputation(editions: DataFrame, lo: int = 21, hi: int = 5000, accuracy: int = 1000) -> DataFrame:
+# Groupings of similar records tried in order when estimating page counts:
+# editions of the same book (same exact title and author list) first.
+SIMILAR_RECORDS = [("same_book", ["title", "authors"])]
+
+
+def page_count_imputation(
+    editions: DataFrame,
+    lo: int = 21,
+    hi: int = 5000,
+    tiers: list[tuple[str, list[str]]] | None = None,
+    accuracy: int = 1000,
+) -> DataFrame:
     """Estimate page counts that are missing or implausible (outside lo..hi).
 
-    The estimate is the median plausible page count of the edition's work
-    (first listed work), else of its first genre (canonical label), else of the
-    whole catalog. Medians come from ``percentile_approx`` sketches merged per
-    group, so a very large work or genre costs one sketch, not a sort.
+    The estimate is the median plausible page count of the first grouping in
+    ``tiers`` that holds other records with a plausible count (by default,
+    editions of the same book: same title and author list), else the median of
+    the whole catalog. Medians come from ``percentile_approx`` sketches merged
+    per group, so a very large group costs one sketch, not a sort, and each
+    group table is joined back once per tier.
     """
-    work = F.try_element_at(F.col("works"), F.lit(1))["key"]
-    first_genre = genre_label(F.try_element_at(F.filter("genres", lambda g: g.isNotNull()), F.lit(1)))
-    rows = editions.select("key", "number_of_pages", work.alias("work"), first_genre.alias("genre"))
+    tiers = SIMILAR_RECORDS if tiers is None else tiers
+    needed = sorted({c for _, cols in tiers for c in cols})
+    rows = editions.select("key", "number_of_pages", *needed)
     plausible = F.col("number_of_pages").between(lo, hi)
     good = rows.where(plausible)
-    by_work = good.where(F.col("work").isNotNull()).groupBy("work").agg(
-        F.percentile_approx("number_of_pages", 0.5, accuracy).alias("work_median")
-    )
-    by_genre = good.where(F.col("genre").isNotNull()).groupBy("genre").agg(
-        F.percentile_approx("number_of_pages", 0.5, accuracy).alias("genre_median")
-    )
+    est = rows.where(~F.coalesce(plausible, F.lit(False)))
+    basis = F.lit(None).cast("string")
+    value = F.lit(None).cast("bigint")
+    for i, (name, cols) in enumerate(tiers):
+        med = good.groupBy(*cols).agg(F.percentile_approx("number_of_pages", 0.5, accuracy).alias(f"_m{i}"))
+        est = est.join(med, cols, "left")
+        basis = F.when(basis.isNull() & F.col(f"_m{i}").isNotNull(), F.lit(name)).otherwise(basis)
+        value = F.coalesce(value, F.col(f"_m{i}"))
     overall = good.agg(F.percentile_approx("number_of_pages", 0.5, accuracy)).scalar()
-    needs = rows.where(~F.coalesce(plausible, F.lit(False)))
-    est = needs.join(by_work, "work", "left").join(by_genre, "genre", "left")
     return est.select(
         "key",
         "number_of_pages",
-        F.coalesce("work_median", "genre_median", overall).cast("bigint").alias("estimated_pages"),
-        F.when(F.col("work_median").isNotNull(), "work")
-        .when(F.col("genre_median").isNotNull(), "genre")
-        .otherwise("catalog")
-        .alias("basis"),
+        F.coalesce(value, overall).cast("bigint").alias("estimated_pages"),
+        F.coalesce(basis, F.lit("catalog")).alias("basis"),
     )
