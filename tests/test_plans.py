@@ -6,10 +6,10 @@ from folio.plans.catalog import curated_catalog
 
 
 def test_cleaning_pushes_filters_and_prunes(spark, sf_small):
-    text = curated_catalog(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
+    text = curated_catalog(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(authors)" in text
     assert "subtitle" not in text and "notes" not in text
-    assert text.count("Exchange") == 1
+    assert text.count("Exchange hashpartitioning") == 1
 
 
 def test_top_k_and_no_python(spark, sf_small):
