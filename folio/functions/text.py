@@ -38,16 +38,25 @@ def _fold_trim(s):
     return folded or None
 
 
+def _map_distinct(values: pd.Series, fn) -> pd.Series:
+    """Apply ``fn`` once per distinct value of the batch (NULLs stay NULL)."""
+    codes, uniques = pd.factorize(values, use_na_sentinel=True)
+    mapped = pd.Series([fn(u) for u in uniques], dtype=object)
+    out = mapped.reindex(codes).reset_index(drop=True)
+    out[codes < 0] = None
+    return out
+
+
 @F.pandas_udf(T.StringType())
 def normalize_text(values: pd.Series) -> pd.Series:
     """NFC, trim, collapse inner white space to one space, full case folding.
 
     Empty results become NULL.
     """
-    return values.map(_normalize_text, na_action="ignore")
+    return _map_distinct(values, _normalize_text)
 
 
 @F.pandas_udf(T.StringType())
 def fold_trim(values: pd.Series) -> pd.Series:
     """Trim surrounding white space and apply full case folding; empty gives NULL."""
-    return values.map(_fold_trim, na_action="ignore")
+    return _map_distinct(values, _fold_trim)

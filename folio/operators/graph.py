@@ -45,6 +45,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _edge_fingerprint(edges: DataFrame) -> tuple:
+    """Order-insensitive fingerprint of a distinct edge set (count and two hash
+    sums): one partially aggregated pass, no shuffle of the edges themselves."""
+    row = edges.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+        F.sum(F.xxhash64(F.lit("cc"), "u", "v").cast("decimal(38,0)")),
+    ).first()
+    return tuple(row)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -53,17 +64,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     around its smallest vertex in O(log^2 n) rounds. Every step is a grouped
     minimum (combined map-side) and a join on the vertex, so a vertex of very
     high degree is handled by partial aggregation and AQE skew splitting rather
-    than by one task. ``vertices`` has column ``v``; ``edges`` has ``u``, ``v``.
+    than by one task. A round that leaves the edge set unchanged (same
+    fingerprint) ends the loop. ``vertices`` has column ``v``; ``edges`` has
+    ``u``, ``v``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    before = _edge_fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        after = _edge_fingerprint(nxt)
         current = nxt
-        if changed == 0:
+        if after == before:
             break
+        before = after
     label = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (
         vertices.select(F.col("v").alias("u"))

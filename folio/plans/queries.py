@@ -321,8 +321,8 @@ def scan_snapshot(spark, data_dir):
 def verify_snapshot(spark, data_dir):
     books = curated_catalog(spark, data_dir)
     path = fresh_path(spark, "curated")
-    SN.write_snapshot(books, path)
-    return SN.verify_snapshot(spark, books, path)
+    written = SN.write_observed(books, path)
+    return SN.verify_snapshot(spark, books, path, written=written)
 
 
 def write_compacted_snapshot(spark, data_dir, num_files: int = 4):
