@@ -101,12 +101,15 @@ def validate_change_feed(changes: DataFrame) -> DataFrame:
 
 
 def latest_base_records(editions: DataFrame, fields: list[str]) -> DataFrame:
-    """Per edition key, the highest-revision row (ties: any one of them)."""
+    """Per edition key, the highest-revision row.
+
+    Rows tied on the highest revision are resolved by the largest field values
+    in ``fields`` order (``max`` over a struct), so recomputing after a failure
+    always picks the same row.
+    """
     others = [f for f in fields if f not in ("key", "revision")]
-    picked = editions.groupBy("key").agg(
-        F.max_by(F.struct(*others), "revision").alias("_b"), F.max("revision").alias("revision")
-    )
-    return picked.select("key", *[F.col(f"_b.{f}").alias(f) for f in others], "revision")
+    picked = editions.groupBy("key").agg(F.max(F.struct("revision", *others)).alias("_b"))
+    return picked.select("key", *[F.col(f"_b.{f}").alias(f) for f in others], F.col("_b.revision").alias("revision"))
 
 
 def upsert_edition_changes(editions: DataFrame, changes: DataFrame, carry: list[str] | None = None) -> DataFrame:

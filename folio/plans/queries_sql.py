@@ -262,6 +262,214 @@ SELECT regexp_replace(regexp_replace(regexp_replace(publish_date, '[0-9]', chr(1
 FROM editions GROUP BY 1
 """
 
+# The seven-field projection of the raw records, repeats kept.
+SEVEN_FIELDS_CTE = """
+WITH sel AS (
+  SELECT authors, genres, number_of_pages, publish_date, publishers, title, created.value AS created
+  FROM editions
+)
+"""
+
+SELECT_FIELDS_SQL = SEVEN_FIELDS_CTE + "SELECT * FROM sel"
+
+DEDUP_EDITIONS_SQL = SEVEN_FIELDS_CTE + "SELECT DISTINCT * FROM sel"
+
+REQUIRE_FIELDS_SQL = SEVEN_FIELDS_CTE + """
+SELECT * FROM sel WHERE authors IS NOT NULL AND number_of_pages IS NOT NULL AND publish_date IS NOT NULL
+  AND title IS NOT NULL AND created IS NOT NULL
+"""
+
+REQUIRE_GENRES_SQL = SEVEN_FIELDS_CTE + "SELECT * FROM sel WHERE genres IS NOT NULL"
+
+# Creation date from ISO text: yyyy, yyyy-m(m) or yyyy-m(m)-d(d) (+ 'T'/space and anything).
+CREATED_DATE_EXPR = r"""TRY_CAST(CASE WHEN regexp_extract({c}, '^\s*([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:[T ].*)?)?)?\s*$', 1) <> ''
+  THEN regexp_extract({c}, '^\s*([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:[T ].*)?)?)?\s*$', 1) || '-'
+    || lpad(coalesce(nullif(regexp_extract({c}, '^\s*([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:[T ].*)?)?)?\s*$', 2), ''), '1'), 2, '0') || '-'
+    || lpad(coalesce(nullif(regexp_extract({c}, '^\s*([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:[T ].*)?)?)?\s*$', 3), ''), '1'), 2, '0')
+  END AS DATE)"""
+
+FILTER_CREATED_YEAR_SQL = f"""
+SELECT key, created_year FROM (
+  SELECT key, CAST(year({CREATED_DATE_EXPR.format(c="created.value")}) AS INTEGER) AS created_year FROM editions)
+WHERE created_year BETWEEN 1950 AND 2021
+"""
+
+# Cleaning-rule flags per distinct tuple, with how many raw rows each stands for.
+FLAGS_CTE = f"""
+WITH sel AS (
+  SELECT authors, genres, number_of_pages, publish_date, publishers, title, created.value AS created FROM editions
+), tuples AS (
+  SELECT authors, genres, number_of_pages, publish_date, publishers, title, created, count(*) AS n
+  FROM sel GROUP BY ALL
+), flags AS (
+  SELECT n, number_of_pages, title, {PUBLISH_YEAR_EXPR} AS publish_year,
+    authors IS NOT NULL AND number_of_pages IS NOT NULL AND publish_date IS NOT NULL
+      AND title IS NOT NULL AND created IS NOT NULL AS f2,
+    genres IS NOT NULL AS g3,
+    coalesce({PUBLISH_YEAR_EXPR} > 1950, false) AS g4,
+    coalesce(number_of_pages > 20, false) AS g5,
+    coalesce(title <> '', false) AS g6,
+    coalesce(year({CREATED_DATE_EXPR.format(c="created")}) BETWEEN 1950 AND 2021, false) AS g7
+  FROM tuples
+), steps AS (
+  SELECT *, f2 AND g3 AS f3, f2 AND g3 AND g4 AS f4, f2 AND g3 AND g4 AND g5 AS f5,
+    f2 AND g3 AND g4 AND g5 AND g6 AS f6, f2 AND g3 AND g4 AND g5 AND g6 AND g7 AS f7
+  FROM flags
+)
+"""
+
+CLEANING_FUNNEL_SQL = FLAGS_CTE + """
+, counts AS (
+  SELECT * FROM (VALUES (0, 'load'), (1, 'dedup'), (2, 'required_fields'), (3, 'genres'), (4, 'publish_year'),
+                        (5, 'pages'), (6, 'title'), (7, 'created_year')) AS v(step_no, step)
+  JOIN (SELECT CAST(sum(n) AS BIGINT) AS s0, count(*) AS s1, count(*) FILTER (WHERE f2) AS s2,
+          count(*) FILTER (WHERE f3) AS s3, count(*) FILTER (WHERE f4) AS s4, count(*) FILTER (WHERE f5) AS s5,
+          count(*) FILTER (WHERE f6) AS s6, count(*) FILTER (WHERE f7) AS s7 FROM steps) ON true
+), rows_left AS (
+  SELECT CAST(step_no AS INTEGER) AS step_no, step,
+    CAST([s0, s1, s2, s3, s4, s5, s6, s7][step_no + 1] AS BIGINT) AS rows_left FROM counts
+)
+SELECT step_no, step, rows_left,
+  CAST(coalesce(lag(rows_left) OVER (ORDER BY step_no) - rows_left, 0) AS BIGINT) AS removed
+FROM rows_left
+"""
+
+QUALITY_REPORT_SQL = FLAGS_CTE + """
+, m AS (
+  SELECT CAST(sum(n) AS BIGINT) AS raw_rows, count(*) AS distinct_rows,
+    CAST(min(publish_year) FILTER (WHERE f4) AS BIGINT) AS min_publish_year,
+    min(number_of_pages) FILTER (WHERE f5) AS min_pages,
+    count(*) FILTER (WHERE f5 AND number_of_pages IS NULL) AS null_pages,
+    count(*) FILTER (WHERE f6 AND title IS NULL) AS null_titles,
+    count(*) FILTER (WHERE f6 AND title = '') AS empty_titles,
+    count(*) FILTER (WHERE f7) AS clean_rows
+  FROM steps
+)
+SELECT metric, value FROM m UNPIVOT (value FOR metric IN
+  (raw_rows, distinct_rows, min_publish_year, min_pages, null_pages, null_titles, empty_titles, clean_rows))
+"""
+
+LANGUAGE_BREAKDOWN_SQL = """
+WITH langs AS (
+  SELECT key, list_distinct(list_filter(list_transform(languages, lambda l: l.key), lambda k: k IS NOT NULL)) AS ks
+  FROM editions
+), pairs AS (
+  SELECT key, unnest(ks) AS language FROM langs WHERE len(ks) > 0
+  UNION ALL
+  SELECT key, NULL AS language FROM langs WHERE ks IS NULL OR len(ks) = 0
+)
+SELECT language, count(DISTINCT key) AS edition_count FROM pairs GROUP BY language
+"""
+
+FORMAT_BREAKDOWN_SQL = r"""
+SELECT NULLIF(lower(regexp_replace(physical_format, '^\s+|\s+$', '', 'g')), '') AS format,
+  count(DISTINCT key) AS edition_count
+FROM editions GROUP BY 1
+"""
+
+PUBLISHERS_PER_PUBLISH_YEAR_SQL = CURATED_CTE + """
+SELECT publish_year, count(DISTINCT p) AS publisher_count
+FROM (SELECT publish_year,
+        unnest(CASE WHEN publishers IS NULL OR len(publishers) = 0 THEN [NULL] ELSE publishers END) AS p
+      FROM curated)
+GROUP BY publish_year
+"""
+
+AUTHOR_LISTS_PER_PUBLISHER_SQL = CURATED_CTE + """
+SELECT p AS publisher, count(DISTINCT authors) AS author_list_count
+FROM (SELECT DISTINCT r.rid, r.authors, p FROM (SELECT row_number() OVER () AS rid, authors, publishers FROM curated) r,
+      unnest(r.publishers) AS t(p) WHERE p IS NOT NULL)
+GROUP BY p
+"""
+
+EDITIONS_WITH_KNOWN_AUTHORS_SQL = """
+SELECT key, title FROM editions e
+WHERE EXISTS (SELECT 1 FROM authors a WHERE list_contains(list_transform(e.authors, lambda x: x.key), a.key))
+"""
+
+CATALOG_SQL_VIEWS_SQL = CURATED_CTE + """
+SELECT 'books' AS view_name, count(*) AS row_count FROM curated
+UNION ALL
+SELECT 'book_genres', CAST(coalesce(sum(len(genres)), 0) AS BIGINT) FROM curated
+"""
+
+DEDUP_CHANGE_FEED_SQL = """
+SELECT DISTINCT change_id, key, op, revision, changed_at, received_at FROM edition_changes
+"""
+
+LATE_CHANGES_SQL = """
+SELECT DISTINCT change_id, key, changed_at, received_at,
+  CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM edition_changes WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
+"""
+
+# The winning change of each key: highest revision, then latest changed_at, then highest change_id.
+WINNERS_CTE = """
+WITH feed AS (SELECT DISTINCT * FROM edition_changes),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY revision DESC, changed_at DESC, change_id DESC) AS rn
+    FROM feed) WHERE rn = 1
+)
+"""
+
+KEY_CHANGE_ACTIVITY_SQL = WINNERS_CTE + """
+SELECT f.key, count(*) AS change_count, min(f.changed_at) AS first_changed_at, max(f.changed_at) AS last_changed_at,
+  any_value(w.op) = 'delete' AS deleted
+FROM feed f JOIN winners w ON w.key = f.key GROUP BY f.key
+"""
+
+STREAM_LATEST_EDITIONS_SQL = WINNERS_CTE + """
+SELECT key, revision, title, number_of_pages, changed_at FROM winners WHERE op = 'upsert'
+"""
+
+HOURLY_CHANGE_COUNTS_SQL = """
+SELECT date_trunc('hour', changed_at) AS window_start, op, count(DISTINCT change_id) AS change_count
+FROM edition_changes GROUP BY 1, 2
+"""
+
+VALIDATE_CHANGE_FEED_SQL = """
+SELECT change_id, reason IS NULL AS valid, reason FROM (
+  SELECT DISTINCT change_id,
+    CASE WHEN op = 'delete' THEN NULL
+         WHEN title IS NULL OR authors IS NULL OR number_of_pages IS NULL OR publish_date IS NULL THEN 'missing_field'
+         WHEN genres IS NULL THEN 'no_genres'
+         WHEN NOT coalesce(regexp_full_match(right(publish_date, 4), '[0-9]{4}')
+                           AND TRY_CAST(right(publish_date, 4) AS INTEGER) > 1950, false) THEN 'publish_year'
+         WHEN number_of_pages <= 20 THEN 'pages'
+         WHEN title = '' THEN 'title'
+    END AS reason
+  FROM edition_changes)
+"""
+
+UPSERT_EDITION_CHANGES_SQL = WINNERS_CTE + """
+, base AS (
+  SELECT * FROM (
+    SELECT key, title, authors, genres, number_of_pages, publish_date, publishers, revision,
+      row_number() OVER (PARTITION BY key ORDER BY revision DESC, title DESC NULLS LAST,
+        authors DESC NULLS LAST, genres DESC NULLS LAST, number_of_pages DESC NULLS LAST,
+        publish_date DESC NULLS LAST, publishers DESC NULLS LAST) AS rn
+    FROM editions) WHERE rn = 1
+), joined AS (
+  SELECT coalesce(b.key, w.key) AS key, b.title AS b_title, b.authors AS b_authors, b.genres AS b_genres,
+    b.number_of_pages AS b_pages, b.publish_date AS b_date, b.publishers AS b_publishers, b.revision AS b_revision,
+    w.op, w.title AS w_title, w.authors AS w_authors, w.genres AS w_genres, w.number_of_pages AS w_pages,
+    w.publish_date AS w_date, w.publishers AS w_publishers, w.revision AS w_revision,
+    w.op IS NOT NULL AND (b.revision IS NULL OR w.revision >= b.revision) AS applies
+  FROM base b FULL OUTER JOIN winners w ON b.key = w.key
+)
+SELECT key,
+  CASE WHEN applies THEN w_title ELSE b_title END AS title,
+  CASE WHEN applies THEN w_authors ELSE b_authors END AS authors,
+  CASE WHEN applies THEN w_genres ELSE b_genres END AS genres,
+  CASE WHEN applies THEN w_pages ELSE b_pages END AS number_of_pages,
+  CASE WHEN applies THEN w_date ELSE b_date END AS publish_date,
+  CASE WHEN applies THEN w_publishers ELSE b_publishers END AS publishers,
+  CASE WHEN applies THEN w_revision ELSE b_revision END AS revision,
+  CASE WHEN applies THEN 'change' ELSE 'base' END AS source
+FROM joined WHERE NOT (applies AND op = 'delete')
+"""
+
 ORACLE_SQL = {
     "top_genres": TOP_GENRES_SQL,
     "longest_books": LONGEST_BOOKS_SQL,
@@ -299,4 +507,24 @@ ORACLE_SQL = {
     "top_subjects": TOP_SUBJECTS_SQL,
     "change_conflicts": CHANGE_CONFLICTS_SQL,
     "publish_date_patterns": PUBLISH_DATE_PATTERNS_SQL,
+    "select_fields": SELECT_FIELDS_SQL,
+    "dedup_editions": DEDUP_EDITIONS_SQL,
+    "require_fields": REQUIRE_FIELDS_SQL,
+    "require_genres": REQUIRE_GENRES_SQL,
+    "filter_created_year": FILTER_CREATED_YEAR_SQL,
+    "cleaning_funnel": CLEANING_FUNNEL_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "language_breakdown": LANGUAGE_BREAKDOWN_SQL,
+    "format_breakdown": FORMAT_BREAKDOWN_SQL,
+    "publishers_per_publish_year": PUBLISHERS_PER_PUBLISH_YEAR_SQL,
+    "author_lists_per_publisher": AUTHOR_LISTS_PER_PUBLISHER_SQL,
+    "editions_with_known_authors": EDITIONS_WITH_KNOWN_AUTHORS_SQL,
+    "catalog_sql_views": CATALOG_SQL_VIEWS_SQL,
+    "dedup_change_feed": DEDUP_CHANGE_FEED_SQL,
+    "late_changes": LATE_CHANGES_SQL,
+    "key_change_activity": KEY_CHANGE_ACTIVITY_SQL,
+    "stream_latest_editions": STREAM_LATEST_EDITIONS_SQL,
+    "hourly_change_counts": HOURLY_CHANGE_COUNTS_SQL,
+    "validate_change_feed": VALIDATE_CHANGE_FEED_SQL,
+    "upsert_edition_changes": UPSERT_EDITION_CHANGES_SQL,
 }

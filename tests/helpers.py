@@ -35,6 +35,7 @@ def spark_rows(df):
 
 def duck_rows(data_dir, sql):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
