@@ -39,14 +39,14 @@ def approx_top_genres(books: DataFrame, support: float = 0.045) -> DataFrame:
     """Heavy-hitter genres of the bridge: those holding at least ``support`` of
     all bridge rows, with their counts.
 
-    One aggregation pass with map-side combining gives per-genre counts, and the
-    bridge total comes from the same bridge as a scalar subquery. Counts are
-    exact, which is within any requested tolerance; memory per task is bounded
-    by the distinct genres a task sees.
+    One aggregation pass with map-side combining gives per-genre counts; the
+    bridge total is the sum of those counts, taken as a scalar subquery over
+    the same aggregate (its exchange is reused, so the bridge is read once).
+    Counts are exact, which is within any requested tolerance; memory per task
+    is bounded by the distinct genres a task sees.
     """
-    bridge = explode_genres(books)
-    total = bridge.agg(F.count(F.lit(1))).scalar()
-    counts = bridge.groupBy("genre").agg(F.count(F.lit(1)).cast("double").alias("approx_count"))
+    counts = explode_genres(books).groupBy("genre").agg(F.count(F.lit(1)).cast("double").alias("approx_count"))
+    total = counts.agg(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= total * F.lit(support))
 
 

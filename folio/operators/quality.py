@@ -15,10 +15,18 @@ from folio.functions.dates import created_date, created_timestamp, publish_year
 from folio.operators.cleaning import ANALYSIS_FIELDS, CleaningRules, select_fields
 
 
-def count_rows(raw: DataFrame, curated: DataFrame) -> DataFrame:
-    """One row: raw_rows (repeats included) and clean_rows."""
-    clean_n = curated.agg(F.count(F.lit(1))).scalar()
-    return raw.agg(F.count(F.lit(1)).alias("raw_rows"), clean_n.alias("clean_rows"))
+def count_rows(editions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """One row: raw_rows (repeats included) and clean_rows, from one pass.
+
+    Raw rows are the sum of tuple multiplicities and clean rows the tuples that
+    pass every rule, both read off the single de-duplication aggregate.
+    """
+    tuples = _tuples_with_multiplicity(editions)
+    passed = _step_flags(rules)[-1][1]
+    return tuples.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.count_if(passed).alias("clean_rows"),
+    )
 
 
 def column_bounds(curated: DataFrame) -> DataFrame:

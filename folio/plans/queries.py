@@ -132,7 +132,7 @@ def quality_report(spark, data_dir):
 
 
 def count_rows(spark, data_dir):
-    return Q.count_rows(editions(spark, data_dir), curated_catalog(spark, data_dir))
+    return Q.count_rows(editions(spark, data_dir))
 
 
 # ----------------------------------------------------------------- authors
