@@ -1,4 +1,4 @@
-"""Author records: newest revisions, names, birth years and reference checks."""
+"""Author records: newest revisions, names, birth years and cross-table key checks."""
 
 from __future__ import annotations
 

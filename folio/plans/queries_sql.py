@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for catalog queries whose result can be stated
-in plain SQL, over views named after the staged tables. Tests run each against
-the same tables and compare it with the Spark query of the same name.
+"""SQL statements (DuckDB dialect) stating what catalog queries return, over
+views named after the staged tables. Tests run each against the same tables
+and compare it with the Spark query of the same name.
 
 DuckDB and Spark parse dates and numbers differently, so the statements spell
 out the catalog's rules with regular expressions instead of relying on casts.
@@ -470,7 +470,7 @@ SELECT key,
 FROM joined WHERE NOT (applies AND op = 'delete')
 """
 
-ORACLE_SQL = {
+EXPECTED_RESULT_SQL = {
     "top_genres": TOP_GENRES_SQL,
     "longest_books": LONGEST_BOOKS_SQL,
     "repeated_titles": REPEATED_TITLES_SQL,
