@@ -98,16 +98,18 @@ def coauthor_components(books: DataFrame) -> DataFrame:
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-5,
+    rel_tol: float = 1e-4,
     max_iter: int = 300,
-    check_every: int = 5,
-    checkpoint_every: int = 10,
+    check_every: int = 10,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph (``u``, ``v``, ``w``; one row per pair).
 
     Every vertex has an edge, so no rank leaks and the ranks keep summing to 1.
     Iterates until the largest relative change of any rank over one round falls
-    below ``rel_tol`` (the remaining error is then a small multiple of it).
+    below ``rel_tol``; with damping d the remaining relative error is at most
+    about d / (1 - d) times that change (5.7x at 0.85), so the default keeps it
+    under 1e-3.
     Each round is a join of the normalised links with the ranks and a grouped
     sum; rounds are cached, checkpointed every ``checkpoint_every`` rounds, and
     tested for convergence every ``check_every`` rounds.
