@@ -67,3 +67,36 @@ def test_catalog_views(spark, sf_small):
     got = dict((r.view_name, r.row_count) for r in jobs.catalog_view_counts(spark, books).collect())
     assert got["books"] == books.count()
     assert got["book_genres"] == books.select(F.sum(F.size("genres"))).first()[0]
+
+
+def test_ingest_rerun_adds_no_rows(spark, sf_small, tmp_path):
+    lines = read_table(spark, sf_small, "dump_lines")
+    paths = jobs.IngestPaths(raw=str(tmp_path / "raw"), quarantine=str(tmp_path / "quar"))
+    first = jobs.ingest_dump(spark, lines, paths).count()
+    again = jobs.ingest_dump(spark, lines, paths).count()
+    quarantined = SN.scan_snapshot(spark, paths.quarantine)
+    blank = lines.where(F.trim("line") == "").count()
+    assert first == again
+    assert first + quarantined.count() + blank == lines.count()
+    assert quarantined.columns == ["file_name", "line_no", "line"]
+
+
+def test_change_quarantine_holds_failures(spark, sf_small, tmp_path):
+    feed = read_table(spark, sf_small, "edition_changes")
+    path = str(tmp_path / "bad")
+    checked = jobs.validate_changes(spark, feed, path)
+    failed = {r.change_id for r in checked.where(~F.col("valid")).collect()}
+    stored = SN.scan_snapshot(spark, path)
+    assert {r.change_id for r in stored.select("change_id").collect()} == failed
+    assert stored.where(F.col("reason").isNull()).count() == 0
+
+
+def test_merge_twice_gives_same_table(spark, sf_small, tmp_path):
+    editions = read_table(spark, sf_small, "editions")
+    feed = read_table(spark, sf_small, "edition_changes")
+    path = str(tmp_path / "merged")
+    a = SN.fingerprint(jobs.merge_changes(spark, editions, feed, path)).first()
+    b = SN.fingerprint(jobs.merge_changes(spark, editions, feed.unionByName(feed), path)).first()
+    assert a == b
+    merged = SN.scan_snapshot(spark, path)
+    assert merged.count() == merged.select("key").distinct().count()
