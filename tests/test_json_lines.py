@@ -19,6 +19,7 @@ LINES = [
     ("f2", 3, '{"key": "/books/E8M", "created": {"type": "t", "value": 7}}'),
     ("f2", 4, '{"key": "/books/E9M", "genres": ["a", null], "authors": [{"key": null}, null], "publishers": null}'),
     ("f2", 5, '"just text"'),
+    ("f2", 6, '{"key": "/books/E10M"} trailing'),
 ]
 
 
@@ -30,7 +31,7 @@ def test_good_and_bad_lines(spark):
     good, bad = parse_dump_lines(lines_df(spark))
     assert sorted((r.file_name, r.line_no) for r in good.collect()) == [("f1", 1), ("f1", 8), ("f2", 4)]
     assert sorted((r.file_name, r.line_no) for r in bad.collect()) == [
-        ("f1", 4), ("f1", 5), ("f1", 6), ("f1", 7), ("f2", 1), ("f2", 2), ("f2", 3), ("f2", 5)
+        ("f1", 4), ("f1", 5), ("f1", 6), ("f1", 7), ("f2", 1), ("f2", 2), ("f2", 3), ("f2", 5), ("f2", 6)
     ]
     rec = good.where("line_no = 1").first()
     assert rec.number_of_pages == 12 and rec.authors[0].key == "/people/P1A" and rec.created.value.startswith("2008")
@@ -38,7 +39,7 @@ def test_good_and_bad_lines(spark):
 
 def test_quality_by_file(spark):
     got = {r.file_name: tuple(r)[1:] for r in dump_quality_by_file(lines_df(spark)).collect()}
-    assert got == {"f1": (8, 2, 2, 4, 1), "f2": (5, 0, 1, 4, 0)}
+    assert got == {"f1": (8, 2, 2, 4, 1), "f2": (6, 0, 1, 5, 0)}
 
 
 def test_discover_schema_kinds(spark):
