@@ -100,10 +100,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text = F.col(line_col)
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     v = F.try_parse_json(text)
-    blank = text.isNull() | (F.regexp_replace(text, r"(?U)\s", "") == "")
+    blank = text.isNull() | text.rlike(r"(?U)^\s*$")
     # Spark's JSON readers stop after the first value, so text after a complete
     # object would otherwise go unnoticed; one object must also end the line.
-    one_object = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    stripped = F.trim(text, F.lit(" \t\r\n\f"))
+    one_object = stripped.startswith("{") & stripped.endswith("}")
     good = one_object & parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(v)
     status = F.when(blank, "blank").when(good, "good").otherwise("bad")
     return lines.withColumn("_rec", parsed).withColumn("_status", status)
