@@ -212,3 +212,35 @@ def coauthor_pairs(books: DataFrame) -> DataFrame:
     """Records listing both authors of each unordered pair of distinct keys."""
     pairs = books.select(F.explode(sorted_pairs(author_keys("authors"), "author_a", "author_b")).alias("p"))
     return pairs.groupBy("p.author_a", "p.author_b").agg(F.count(F.lit(1)).alias("book_count"))
+
+
+def author_publication_span(books: DataFrame) -> DataFrame:
+    """Per author key: first and last publication year and the number of records."""
+    return (
+        author_rows(books, "publish_year")
+        .groupBy("author")
+        .agg(
+            F.min("publish_year").alias("first_year"),
+            F.max("publish_year").alias("last_year"),
+            F.count(F.lit(1)).alias("book_count"),
+        )
+    )
+
+
+def genre_trends_by_decade(books: DataFrame) -> DataFrame:
+    """Bridge rows per (publication decade, genre), with each genre's share of
+    its decade's bridge rows.
+
+    The decade totals are a second aggregate over the same per-(decade, genre)
+    counts (at most one row per decade and genre), joined back on the decade.
+    """
+    decade = (F.floor(F.col("publish_year") / 10) * 10).cast("int")
+    counts = (
+        books.select(decade.alias("decade"), F.explode("genres").alias("genre"))
+        .groupBy("decade", "genre")
+        .agg(F.count(F.lit(1)).alias("book_count"))
+    )
+    totals = counts.groupBy("decade").agg(F.sum("book_count").alias("_total"))
+    return counts.join(totals, "decade").select(
+        "decade", "genre", "book_count", (F.col("book_count") / F.col("_total")).alias("share")
+    )

@@ -246,6 +246,14 @@ def catalog_growth_by_month(spark, data_dir):
     return R.catalog_growth_by_month(curated_catalog(spark, data_dir))
 
 
+def author_publication_span(spark, data_dir):
+    return R.author_publication_span(curated_catalog(spark, data_dir))
+
+
+def genre_trends_by_decade(spark, data_dir):
+    return R.genre_trends_by_decade(curated_catalog(spark, data_dir))
+
+
 def genre_pair_counts(spark, data_dir):
     return R.genre_pair_counts(curated_catalog(spark, data_dir))
 

@@ -470,6 +470,19 @@ SELECT key,
 FROM joined WHERE NOT (applies AND op = 'delete')
 """
 
+AUTHOR_PUBLICATION_SPAN_SQL = CURATED_CTE + """
+SELECT author, min(publish_year) AS first_year, max(publish_year) AS last_year, count(*) AS book_count
+FROM author_rows GROUP BY author
+"""
+
+GENRE_TRENDS_BY_DECADE_SQL = CURATED_CTE + """
+, counts AS (
+  SELECT CAST(floor(publish_year / 10) * 10 AS INTEGER) AS decade, g AS genre, count(*) AS book_count
+  FROM curated, unnest(genres) AS t(g) GROUP BY ALL
+)
+SELECT decade, genre, book_count, book_count / sum(book_count) OVER (PARTITION BY decade) AS share FROM counts
+"""
+
 EXPECTED_RESULT_SQL = {
     "top_genres": TOP_GENRES_SQL,
     "longest_books": LONGEST_BOOKS_SQL,
@@ -527,4 +540,6 @@ EXPECTED_RESULT_SQL = {
     "hourly_change_counts": HOURLY_CHANGE_COUNTS_SQL,
     "validate_change_feed": VALIDATE_CHANGE_FEED_SQL,
     "upsert_edition_changes": UPSERT_EDITION_CHANGES_SQL,
+    "author_publication_span": AUTHOR_PUBLICATION_SPAN_SQL,
+    "genre_trends_by_decade": GENRE_TRENDS_BY_DECADE_SQL,
 }
