@@ -46,11 +46,11 @@ def editions_per_work(editions: DataFrame) -> DataFrame:
 def format_breakdown(editions: DataFrame) -> DataFrame:
     """Distinct edition keys per physical format, ignoring case and padding.
 
-    The (format, key) pairs are made distinct first, so the case-folding helper
-    sees each spelling once per key rather than once per raw row.
+    The case-folding helper runs in the scan stage and folds each distinct
+    spelling once per Arrow batch (formats are few), so the only shuffles are
+    the two stages of the distinct count.
     """
-    pairs = editions.select("physical_format", "key").distinct()
-    folded = pairs.select(fold_trim(F.col("physical_format")).alias("format"), "key")
+    folded = editions.select(fold_trim(F.col("physical_format")).alias("format"), "key")
     return folded.groupBy("format").agg(F.count_distinct("key").alias("edition_count"))
 
 
