@@ -35,11 +35,13 @@ def training_rows(records: DataFrame) -> DataFrame:
     return _text(labelled.where(F.col("label_text").isNotNull() & (F.col("label_text") != "")))
 
 
-def fit_genre_model(train: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0):
+def fit_genre_model(train: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0):
     """Fit tokenizer -> hashed word counts -> multinomial naive Bayes on ``training_rows``.
 
     Returns (labels, model): the canonical genre of each class index and the
-    fitted feature-and-classifier pipeline.
+    fitted feature-and-classifier pipeline. Naive Bayes keeps one dense weight
+    vector per class, so ``num_features`` bounds the model size (classes x
+    features doubles) that is shipped to every task for prediction.
     """
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip").fit(train)
     stages = [
