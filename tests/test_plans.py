@@ -6,6 +6,7 @@ from folio.plans.catalog import curated_catalog
 
 
 def test_cleaning_pushes_filters_and_prunes(spark, sf_small):
+    spark.catalog.clearCache()
     text = curated_catalog(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(authors)" in text
     assert "subtitle" not in text and "notes" not in text
@@ -13,6 +14,7 @@ def test_cleaning_pushes_filters_and_prunes(spark, sf_small):
 
 
 def test_top_k_and_no_python(spark, sf_small):
+    spark.catalog.clearCache()
     books = curated_catalog(spark, sf_small)
     top = R.top_genres(books)._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in top
