@@ -68,8 +68,10 @@ def write_observed(df: DataFrame, path: str, format: str = "parquet", num_files:
     verification needs no second pass over the source."""
     refuse_own_input(df, path)
     obs = Observation("written")
-    out = df.observe(obs, *_fingerprint_columns(df))
-    out = out.repartition(num_files) if num_files else out
+    # Observe in the writing stage itself: metrics of a result stage count each
+    # successful task once, even when earlier stages are recomputed.
+    out = df.repartition(num_files) if num_files else df
+    out = out.observe(obs, *_fingerprint_columns(df))
     out.write.format(format).mode("overwrite").save(path)
     return obs.get
 
