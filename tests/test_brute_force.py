@@ -190,3 +190,40 @@ def test_created_timestamps_match_python(spark, odd_dir, odd_tables):
     )
     got = sorted(((r.key, r.created_ts) for r in queries.parse_created(spark, odd_dir).collect()), key=repr)
     assert got == want
+
+
+def test_ingested_values_match_python_json(spark, odd_dir, odd_tables):
+    want = {}
+    for r in odd_tables["dump_lines"]:
+        if _classify(r["line"]) != "good":
+            continue
+        o = json.loads(r["line"])
+        authors = o.get("authors")
+        want[(r["file_name"], r["line_no"])] = (
+            o.get("key"), o.get("title"), o.get("number_of_pages"), o.get("publish_date"), o.get("revision"),
+            o.get("genres"), o.get("publishers"),
+            None if authors is None else [None if a is None else a.get("key") for a in authors],
+            None if o.get("created") is None else (o["created"].get("type"), o["created"].get("value")),
+        )
+    got = {}
+    for r in queries.ingest_raw_dump(spark, odd_dir).collect():
+        got[(r.file_name, r.line_no)] = (
+            r.key, r.title, r.number_of_pages, r.publish_date, r.revision, r.genres, r.publishers,
+            None if r.authors is None else [None if a is None else a.key for a in r.authors],
+            None if r.created is None else (r.created.type, r.created.value),
+        )
+    assert got == want
+
+
+def test_title_pairs_match_all_pairs_on_real_titles(spark, sf_small):
+    titles = {_norm(r.title) for r in queries.curated_catalog(spark, sf_small).select("title").collect()}
+    titles = sorted(t for t in titles if t)
+    sets = [(t, set(t.split(" "))) for t in titles]
+    want = {}
+    for i, (a, sa) in enumerate(sets):
+        for b, sb in sets[i + 1:]:
+            inter = len(sa & sb)
+            if inter and 5 * inter >= 4 * len(sa | sb):
+                want[(a, b)] = inter / len(sa | sb)
+    got = {(r.title_a, r.title_b): r.similarity for r in queries.title_near_duplicates(spark, sf_small).collect()}
+    assert got == want
