@@ -36,102 +36,126 @@ from folio.sources.tables import AUTHORS, DUMP_LINES, EDITION_CHANGES, EDITIONS,
 
 
 def editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged raw edition records."""
     return read_table(spark, data_dir, EDITIONS)
 
 
 def select_fields(spark, data_dir):
+    """Raw editions projected to the seven analysis fields (created flattened), repeats kept."""
     return CL.select_fields(editions(spark, data_dir))
 
 
 def dedup_editions(spark, data_dir):
+    """Distinct seven-field tuples of the raw editions."""
     return CL.dedup_records(CL.select_fields(editions(spark, data_dir)))
 
 
 def require_fields(spark, data_dir):
+    """Projected editions with authors, pages, publish date, title and created all present."""
     return CL.require_fields(CL.select_fields(editions(spark, data_dir)))
 
 
 def require_genres(spark, data_dir):
+    """Projected editions with a genre list (empty lists kept)."""
     return CL.require_genres(CL.select_fields(editions(spark, data_dir)))
 
 
 def parse_publish_year(spark, data_dir):
+    """Publication year of every edition by the last-four-characters rule."""
     e = editions(spark, data_dir)
     return CL.with_publish_year(e.select("key", "publish_date"))
 
 
 def filter_publish_year(spark, data_dir, after: int = 1950):
+    """Editions published strictly after ``after`` with their parsed year."""
     e = editions(spark, data_dir).select("key", "publish_date")
     return CL.with_publish_year(CL.filter_publish_year(e, after))
 
 
 def filter_pages(spark, data_dir, above: int = 20):
+    """Editions with more than ``above`` pages."""
     return CL.filter_pages(editions(spark, data_dir).select("key", "number_of_pages"), above)
 
 
 def filter_title(spark, data_dir):
+    """Editions whose title is present and not empty (blank titles kept)."""
     return CL.filter_title(editions(spark, data_dir).select("key", "title"))
 
 
 def parse_created(spark, data_dir):
+    """Creation timestamp, date, month and year of every edition, NULL for unreadable text."""
     e = editions(spark, data_dir).select("key", F.col("created.value").alias("created"))
     return CL.with_created_parts(e)
 
 
 def filter_created_year(spark, data_dir, lo: int = 1950, hi: int = 2021):
+    """Editions created between ``lo`` and ``hi`` inclusive, with their creation year."""
     return CL.filter_created_year(parse_created(spark, data_dir), lo, hi).select("key", "created_year")
 
 
 def count_violations(spark, data_dir):
+    """Raw counts of NULL/low pages, NULL/empty/blank titles and NULL genres."""
     return Q.count_violations(editions(spark, data_dir))
 
 
 def rows_at_max(spark, data_dir):
+    """Raw editions tied for the largest page count."""
     e = editions(spark, data_dir).select("key", "title", "number_of_pages")
     return REL.rows_at_max(e, "number_of_pages")
 
 
 def preview_editions(spark, data_dir, n: int = 20):
+    """First ``n`` editions by key (key, title)."""
     return REL.preview(editions(spark, data_dir).select("key", "title"), n, [F.asc("key")])
 
 
 def near_duplicate_groups(spark, data_dir):
+    """Groups of raw editions that are the same record under different keys."""
     return ED.near_duplicate_groups(editions(spark, data_dir))
 
 
 def publish_date_patterns(spark, data_dir):
+    """Shapes of publish-date text with how many yield a year."""
     return Q.publish_date_patterns(editions(spark, data_dir))
 
 
 def created_value_patterns(spark, data_dir):
+    """Raw editions per creation-time status (missing, unreadable, out of range, ok)."""
     return Q.created_value_patterns(editions(spark, data_dir))
 
 
 def editions_per_work(spark, data_dir):
+    """Distinct edition keys and title spellings per work."""
     return ED.editions_per_work(editions(spark, data_dir))
 
 
 def format_breakdown(spark, data_dir):
+    """Distinct edition keys per physical format, case and padding ignored."""
     return ED.format_breakdown(editions(spark, data_dir))
 
 
 def language_breakdown(spark, data_dir):
+    """Distinct edition keys per language key."""
     return ED.language_breakdown(editions(spark, data_dir))
 
 
 def top_subjects(spark, data_dir, k: int = 20):
+    """The ``k`` subject headings on the most distinct editions."""
     return ED.top_subjects(editions(spark, data_dir), k)
 
 
 def cleaning_funnel(spark, data_dir):
+    """Rows left and removed after each cleaning step."""
     return Q.cleaning_funnel(editions(spark, data_dir))
 
 
 def quality_report(spark, data_dir):
+    """The cleaning checks as (metric, value) rows."""
     return Q.quality_report(editions(spark, data_dir))
 
 
 def count_rows(spark, data_dir):
+    """Raw and clean row counts."""
     return Q.count_rows(editions(spark, data_dir))
 
 
@@ -139,30 +163,37 @@ def count_rows(spark, data_dir):
 
 
 def authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged author records (every revision)."""
     return read_table(spark, data_dir, AUTHORS)
 
 
 def latest_author_records(spark, data_dir):
+    """Newest revision of every author record."""
     return AU.latest_author_records(authors(spark, data_dir))
 
 
 def author_birth_years(spark, data_dir):
+    """Birth year parsed from each author's free-text birth date."""
     return AU.author_birth_years(authors(spark, data_dir))
 
 
 def shared_author_names(spark, data_dir):
+    """Normalised author names held by several author keys."""
     return AU.shared_author_names(authors(spark, data_dir))
 
 
 def dangling_author_refs(spark, data_dir):
+    """Author keys cited by editions but missing from the author table."""
     return AU.dangling_author_refs(editions(spark, data_dir), authors(spark, data_dir))
 
 
 def editions_with_known_authors(spark, data_dir):
+    """Editions (key, title) citing at least one known author."""
     return AU.editions_with_known_authors(editions(spark, data_dir), authors(spark, data_dir))
 
 
 def author_book_counts(spark, data_dir):
+    """Curated records per author key with the author's current name."""
     latest = AU.latest_author_records(authors(spark, data_dir), ["key", "name", "revision"])
     return R.author_book_counts(curated_catalog(spark, data_dir), latest)
 
@@ -171,103 +202,128 @@ def author_book_counts(spark, data_dir):
 
 
 def explode_genres(spark, data_dir):
+    """The genre bridge: one (genre, title) row per genre element of each curated record."""
     return R.explode_genres(curated_catalog(spark, data_dir))
 
 
 def longest_books(spark, data_dir):
+    """Curated records tied for the most pages."""
     return R.longest_books(curated_catalog(spark, data_dir))
 
 
 def top_genres(spark, data_dir):
+    """The five genres on the most curated records."""
     return R.top_genres(curated_catalog(spark, data_dir))
 
 
 def repeated_titles(spark, data_dir):
+    """Curated records whose exact title is shared with another record."""
     return R.repeated_titles(curated_catalog(spark, data_dir))
 
 
 def records_per_publish_year(spark, data_dir):
+    """Curated records per publication year."""
     return R.records_per_publish_year(curated_catalog(spark, data_dir))
 
 
 def author_lists_per_created_month(spark, data_dir):
+    """Distinct whole author lists per creation month."""
     return R.author_lists_per_created_month(curated_catalog(spark, data_dir))
 
 
 def books_per_created_month(spark, data_dir):
+    """Curated records per creation month."""
     return R.books_per_created_month(curated_catalog(spark, data_dir))
 
 
 def top_authors(spark, data_dir):
+    """The five authors on the most curated records."""
     return R.top_authors(curated_catalog(spark, data_dir))
 
 
 def authors_per_publish_year(spark, data_dir):
+    """Distinct authors per publication year."""
     return R.authors_per_publish_year(curated_catalog(spark, data_dir))
 
 
 def monthly_publication_activity(spark, data_dir):
+    """Distinct authors and records per publication month, 1950-1970."""
     return R.monthly_publication_activity(curated_catalog(spark, data_dir))
 
 
 def column_bounds(spark, data_dir):
+    """Bounds of publication year, pages and creation date in the curated catalog."""
     return Q.column_bounds(curated_catalog(spark, data_dir))
 
 
 def editions_per_publisher(spark, data_dir):
+    """Curated records per publisher name."""
     return R.editions_per_publisher(curated_catalog(spark, data_dir))
 
 
 def top_publishers(spark, data_dir, k: int = 10):
+    """The ``k`` publishers with the most curated records."""
     return R.top_publishers(curated_catalog(spark, data_dir), k)
 
 
 def titles_with_many_editions(spark, data_dir, above: int = 1):
+    """Titles carried by more than ``above`` curated records."""
     return R.titles_with_many_editions(curated_catalog(spark, data_dir), above)
 
 
 def author_lists_per_publisher(spark, data_dir):
+    """Distinct whole author lists per publisher."""
     return R.author_lists_per_publisher(curated_catalog(spark, data_dir))
 
 
 def publishers_per_publish_year(spark, data_dir):
+    """Distinct publishers per publication year."""
     return R.publishers_per_publish_year(curated_catalog(spark, data_dir))
 
 
 def pages_by_genre(spark, data_dir):
+    """Page statistics per genre over the bridge rows."""
     return R.pages_by_genre(curated_catalog(spark, data_dir))
 
 
 def top_authors_per_year(spark, data_dir, k: int = 3):
+    """The ``k`` most productive authors of each publication year."""
     return R.top_authors_per_year(curated_catalog(spark, data_dir), k)
 
 
 def catalog_growth_by_month(spark, data_dir):
+    """Curated records added per creation month with a running total."""
     return R.catalog_growth_by_month(curated_catalog(spark, data_dir))
 
 
 def author_publication_span(spark, data_dir):
+    """First and last publication year and record count per author."""
     return R.author_publication_span(curated_catalog(spark, data_dir))
 
 
 def genre_trends_by_decade(spark, data_dir):
+    """Bridge rows per publication decade and genre with each genre's share."""
     return R.genre_trends_by_decade(curated_catalog(spark, data_dir))
 
 
 def genre_pair_counts(spark, data_dir):
+    """Curated records per unordered pair of genres."""
     return R.genre_pair_counts(curated_catalog(spark, data_dir))
 
 
 def coauthor_pairs(spark, data_dir):
+    """Curated records per unordered pair of authors."""
     return R.coauthor_pairs(curated_catalog(spark, data_dir))
 
 
 def books_per_shelf(spark, data_dir):
+    """Curated records per library shelf through the staged genre-to-shelf map."""
     shelf_map = load_shelf_map(read_table(spark, data_dir, SHELF_LINES))
     return SH.books_per_shelf(curated_catalog(spark, data_dir), shelf_map)
 
 
 def catalog_sql_views(spark, data_dir):
+    """Register the ``books`` and ``book_genres`` views and count each through SQL."""
     return jobs.catalog_view_counts(spark, curated_catalog(spark, data_dir))
 
 
@@ -275,18 +331,22 @@ def catalog_sql_views(spark, data_dir):
 
 
 def approx_authors_per_year(spark, data_dir):
+    """Sketch estimate of distinct authors per publication year."""
     return A.approx_authors_per_year(curated_catalog(spark, data_dir))
 
 
 def approx_page_quantiles(spark, data_dir):
+    """Approximate page-count quantiles of the curated catalog."""
     return A.approx_page_quantiles(curated_catalog(spark, data_dir))
 
 
 def approx_top_genres(spark, data_dir):
+    """Genres holding at least 4.5% of the bridge rows, with their counts."""
     return A.approx_top_genres(curated_catalog(spark, data_dir))
 
 
 def sample_catalog(spark, data_dir, fraction: float = 0.01, seed: int = 7):
+    """Seeded uniform sample of curated records."""
     return A.sample_catalog(curated_catalog(spark, data_dir), fraction, seed)
 
 
@@ -294,22 +354,27 @@ def sample_catalog(spark, data_dir, fraction: float = 0.01, seed: int = 7):
 
 
 def coauthor_components(spark, data_dir):
+    """Each author with the smallest author connected to it through shared records."""
     return G.coauthor_components(curated_catalog(spark, data_dir))
 
 
 def coauthor_rank(spark, data_dir):
+    """PageRank of authors in the weighted co-authorship graph."""
     return G.coauthor_rank(curated_catalog(spark, data_dir))
 
 
 def title_near_duplicates(spark, data_dir):
+    """Pairs of normalised titles with word-set similarity of at least 0.8."""
     return SIM.title_near_duplicates(curated_catalog(spark, data_dir))
 
 
 def genre_classifier(spark, data_dir):
+    """Suggested genre for editions without genres, learned from titles and subjects."""
     return L.genre_classifier(editions(spark, data_dir))
 
 
 def page_count_imputation(spark, data_dir):
+    """Estimated page counts for editions with missing or implausible counts."""
     return L.page_count_imputation(editions(spark, data_dir))
 
 
@@ -317,16 +382,19 @@ def page_count_imputation(spark, data_dir):
 
 
 def curate_catalog(spark, data_dir):
+    """Clean, store and verify the curated catalog; returns the stored table."""
     return jobs.curate(spark, editions(spark, data_dir), fresh_path(spark, "curated"))
 
 
 def scan_snapshot(spark, data_dir):
+    """Store the curated catalog and read it back with its nested types."""
     path = fresh_path(spark, "curated")
     SN.write_snapshot(curated_catalog(spark, data_dir), path)
     return SN.scan_snapshot(spark, path)
 
 
 def verify_snapshot(spark, data_dir):
+    """Store the curated catalog and check the stored rows against those written."""
     books = curated_catalog(spark, data_dir)
     path = fresh_path(spark, "curated")
     written = SN.write_observed(books, path)
@@ -334,6 +402,7 @@ def verify_snapshot(spark, data_dir):
 
 
 def write_compacted_snapshot(spark, data_dir, num_files: int = 4):
+    """Store the curated catalog as ``num_files`` files; report files and rows."""
     path = fresh_path(spark, "curated")
     SN.write_snapshot(curated_catalog(spark, data_dir), path, num_files=num_files)
     files = SN.data_file_count(spark, path)
@@ -342,21 +411,25 @@ def write_compacted_snapshot(spark, data_dir, num_files: int = 4):
 
 
 def publish_reports(spark, data_dir):
+    """Store every question report from the stored catalog; rows per report."""
     books = jobs.curate(spark, editions(spark, data_dir), fresh_path(spark, "curated"))
     return jobs.publish(spark, books, fresh_path(spark, "reports"))
 
 
 def ingest_raw_dump(spark, data_dir):
+    """Parse staged dump lines into the raw table and quarantine; returns the raw table."""
     root = fresh_path(spark, "ingest")
     paths = jobs.IngestPaths(raw=f"{root}/raw", quarantine=f"{root}/quarantine")
     return jobs.ingest_dump(spark, read_table(spark, data_dir, DUMP_LINES), paths)
 
 
 def discover_schema(spark, data_dir):
+    """Every JSON field path of the dump with the kinds seen and lines holding it."""
     return JL.discover_schema(read_table(spark, data_dir, DUMP_LINES))
 
 
 def dump_quality_by_file(spark, data_dir):
+    """Line counts per staged dump file: total, blank, good, bad, repeated."""
     return JL.dump_quality_by_file(read_table(spark, data_dir, DUMP_LINES))
 
 
@@ -364,38 +437,46 @@ def dump_quality_by_file(spark, data_dir):
 
 
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged edit feed, in arrival order, redeliveries included."""
     return read_table(spark, data_dir, EDITION_CHANGES)
 
 
 def dedup_change_feed(spark, data_dir):
+    """One row per distinct change of the edit feed."""
     return CH.dedup_change_feed(edition_changes(spark, data_dir)).select(
         "change_id", "key", "op", "revision", "changed_at", "received_at"
     )
 
 
 def change_conflicts(spark, data_dir):
+    """(key, revision) pairs claimed by more than one change."""
     return CH.change_conflicts(edition_changes(spark, data_dir))
 
 
 def late_changes(spark, data_dir):
+    """Changes delivered more than an hour after they happened."""
     return CH.late_changes(edition_changes(spark, data_dir))
 
 
 def key_change_activity(spark, data_dir):
+    """Edit activity per edition key, and whether its winning change deletes it."""
     return CH.key_change_activity(edition_changes(spark, data_dir))
 
 
 def validate_change_feed(spark, data_dir):
+    """Validity and failure reason of every change; failures are stored in quarantine."""
     return jobs.validate_changes(spark, edition_changes(spark, data_dir), fresh_path(spark, "change-quarantine"))
 
 
 def upsert_edition_changes(spark, data_dir):
+    """Edit feed merged into the newest edition records; returns the stored table."""
     return jobs.merge_changes(
         spark, editions(spark, data_dir), edition_changes(spark, data_dir), fresh_path(spark, "merged")
     )
 
 
 def curate_merged_catalog(spark, data_dir):
+    """Curated catalog of the edition records after the edit feed is merged in."""
     return jobs.curate_merged(
         spark, editions(spark, data_dir), edition_changes(spark, data_dir), fresh_path(spark, "merged")
     )
