@@ -71,3 +71,21 @@ def test_hourly_counts_stream(spark, odd_dir, tmp_path):
         .agg(F.count_distinct("change_id").alias("change_count"))
     )
     assert as_set(edits.read_hourly_change_counts(spark, out)) == as_set(want.select("window_start", "op", "change_count"))
+
+
+def test_hourly_counts_survive_restart_and_redelivery(spark, sf_small, tmp_path):
+    feed = read_table(spark, sf_small, "edition_changes")
+    us = F.unix_micros("received_at")
+    cut = feed.select(us.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    staged, out, cp = (str(tmp_path / p) for p in ("staged", "out", "cp"))
+    feed.where(us <= F.lit(int(cut))).coalesce(1).write.mode("append").parquet(staged)
+    edits.start_hourly_change_counts(spark, staged, out, cp).awaitTermination()
+    later = feed.where(us > F.lit(int(cut)))
+    later.coalesce(1).write.mode("append").parquet(staged)
+    feed.limit(50).coalesce(1).write.mode("append").parquet(staged)  # redelivered changes
+    edits.start_hourly_change_counts(spark, staged, out, cp).awaitTermination()
+    want = (
+        feed.groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "op")
+        .agg(F.count_distinct("change_id").alias("change_count"))
+    )
+    assert as_set(edits.read_hourly_change_counts(spark, out)) == as_set(want.select("window_start", "op", "change_count"))
