@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.cleaning import ANALYSIS_FIELDS
 from folio.operators.reports import author_rows, explode_genres
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
@@ -57,6 +58,5 @@ def sample_catalog(books: DataFrame, fraction: float = 0.01, seed: int = 7) -> D
     the same for a seed however the data is partitioned or re-read after a lost
     executor (Bernoulli sampling by partition position would not be).
     """
-    seven = ["authors", "genres", "number_of_pages", "publish_date", "publishers", "title", "created"]
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in seven]), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return books.where(u < F.lit(fraction)).select(*seven)
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ANALYSIS_FIELDS]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return books.where(u < F.lit(fraction)).select(*ANALYSIS_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import distinct_present
-from folio.operators.reports import SEVEN
+from folio.operators.cleaning import ANALYSIS_FIELDS
 
 # Largest shelf map inlined into the plan as a literal lookup; larger maps are
 # joined with a shuffle instead.
@@ -35,7 +35,7 @@ def books_per_shelf(books: DataFrame, shelf_map: DataFrame, inline_limit: int =
         )
         rows = books.select(F.explode_outer(F.when(F.size(shelves) > 0, shelves)).alias("shelf"))
         return rows.groupBy("shelf").agg(F.count(F.lit(1)).alias("book_count"))
-    ident = F.struct(*[F.col(c) for c in SEVEN]).alias("rec")
+    ident = F.struct(*[F.col(c) for c in ANALYSIS_FIELDS]).alias("rec")
     pairs = books.select(ident, F.explode(genres).alias("genre_label"))
     matched = pairs.join(shelf_map.select("genre_label", F.col("shelf_name").alias("shelf")), "genre_label")
     per_shelf = matched.select("rec", "shelf").distinct().groupBy("shelf").agg(F.count(F.lit(1)).alias("book_count"))
