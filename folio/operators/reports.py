@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
 from folio.functions.dates import publish_month
-from folio.operators.cleaning import ANALYSIS_FIELDS
 from folio.operators.relational import rows_at_max, semi_join, top_k, top_k_per_group
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from folio.operators import changes as CH
 from folio.sources.tables import read_table

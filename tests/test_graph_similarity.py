@@ -4,7 +4,6 @@ import itertools
 import unicodedata
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from folio.operators import graph as G
 from folio.operators import similarity as S
