@@ -227,3 +227,40 @@ def test_title_pairs_match_all_pairs_on_real_titles(spark, sf_small):
                 want[(a, b)] = inter / len(sa | sb)
     got = {(r.title_a, r.title_b): r.similarity for r in queries.title_near_duplicates(spark, sf_small).collect()}
     assert got == want
+
+
+def test_created_statuses_match_python(spark, odd_dir, odd_tables):
+    want = defaultdict(int)
+    for r in odd_tables["editions"]:
+        c = r["created"]
+        if c is None:
+            status = "missing_struct"
+        elif c["value"] is None:
+            status = "missing_value"
+        elif _created_date(c["value"]) is None:
+            status = "no_date"
+        elif not 1950 <= _created_date(c["value"]).year <= 2021:
+            status = "out_of_range"
+        elif _created_ts(c["value"]) is None:
+            status = "no_timestamp"
+        else:
+            status = "ok"
+        want[status] += 1
+    got = {r.status: r.row_count for r in queries.created_value_patterns(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+
+def test_pagerank_matches_dense_solve_on_real_graph(spark, sf_small):
+    import numpy as np
+
+    pairs = queries.coauthor_pairs(spark, sf_small).collect()
+    nodes = sorted({p.author_a for p in pairs} | {p.author_b for p in pairs})
+    idx = {n: i for i, n in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for p in pairs:
+        w[idx[p.author_a], idx[p.author_b]] = w[idx[p.author_b], idx[p.author_a]] = p.book_count
+    n = len(nodes)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * (w / w.sum(axis=1, keepdims=True)).T, np.full(n, 0.15 / n))
+    got = {r.author: r.rank for r in queries.coauthor_rank(spark, sf_small).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[a] - exact[idx[a]]) / exact[idx[a]] for a in nodes) < 1e-3
