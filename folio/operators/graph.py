@@ -79,6 +79,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         if after == before:
             break
         before = after
+    else:
+        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
     label = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (
         vertices.select(F.col("v").alias("u"))
