@@ -84,7 +84,7 @@ def test_shelf_counts_match_python(spark, odd_dir, odd_tables):
         if r["line"].strip() == "":
             continue
         label, shelf, _code = next(csv.reader(io.StringIO(r["line"])))
-        shelves[label].add(shelf)
+        shelves[label.strip()].add(shelf.strip())
     books = [tuple(r) for r in queries.curated_catalog(spark, odd_dir).select("authors", "genres", "number_of_pages", "publish_date", "publishers", "title", "created").collect()]
     want = defaultdict(int)
     for b in books:
