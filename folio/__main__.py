@@ -8,6 +8,9 @@ folio/__main__.py`` on a cluster, with the same arguments)::
     python -m folio ingest  --data-dir /data/catalog --raw /data/raw --quarantine /data/quarantine
     python -m folio merge   --data-dir /data/catalog --out /data/merged
     python -m folio query top_genres --data-dir /data/catalog --out /data/top_genres
+    python -m folio stream-ingest --staged /landing/dump --out /data/stream-ingest
+    python -m folio stream-latest --staged /landing/edits --out /data/latest --follow
+    python -m folio stream-hourly --staged /landing/edits --out /data/hourly
 
 Every job overwrites its output in full, so a rerun after a failure leaves the
 same tables.
@@ -48,9 +51,40 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("name")
     q.add_argument("--data-dir", required=True)
     q.add_argument("--out", required=True)
+    for name, help_text in [
+        ("stream-ingest", "parse staged dump files into the raw table and quarantine as they arrive"),
+        ("stream-latest", "keep the latest state of every edited edition"),
+        ("stream-hourly", "count edits per event-time hour and operation"),
+    ]:
+        st = sub.add_parser(name, help=help_text)
+        st.add_argument("--staged", required=True, help="folder where files are staged")
+        st.add_argument("--out", required=True, help="folder for output tables and progress")
+        st.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
+        st.add_argument("--files-per-trigger", type=int, default=None)
     return p
 
 
+def _run_stream(spark: SparkSession, args) -> None:
+    from folio.streaming import dump_ingest, edits
+
+    out = args.out.rstrip("/")
+    once = not args.follow
+    if args.command == "stream-ingest":
+        paths = dump_ingest.DumpIngestPaths(f"{out}/raw", f"{out}/quarantine", f"{out}/ledger", f"{out}/checkpoint")
+        query = dump_ingest.start_dump_ingest(spark, args.staged, paths, args.files_per_trigger, once)
+    elif args.command == "stream-latest":
+        query = edits.start_latest_editions(
+            spark, args.staged, f"{out}/table", f"{out}/checkpoint", args.files_per_trigger, once
+        )
+    else:
+        query = edits.start_hourly_change_counts(
+            spark, args.staged, f"{out}/table", f"{out}/checkpoint", files_per_trigger=args.files_per_trigger,
+            available_now=once,
+        )
+    query.awaitTermination()
+    print(json.dumps({"stream": args.command, "batches": query.lastProgress["batchId"] if query.lastProgress else None}))
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"folio-{args.command}").getOrCreate()
@@ -69,6 +103,8 @@ def main(argv: list[str] | None = None) -> None:
         merged = jobs.merge_changes(spark, read_table(spark, args.data_dir, EDITIONS),
                                     read_table(spark, args.data_dir, EDITION_CHANGES), args.out)
         print(json.dumps({"merged_rows": merged.count()}))
+    elif args.command.startswith("stream-"):
+        _run_stream(spark, args)
     elif args.command == "query":
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):

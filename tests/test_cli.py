@@ -17,3 +17,14 @@ def test_curate_then_publish(spark, sf_small, tmp_path):
     main(["curate", "--data-dir", sf_small, "--out", cur])
     main(["publish", "--curated", cur, "--out", rep])
     assert scan_snapshot(spark, f"{rep}/top_authors").count() == 5
+
+
+def test_stream_command_catches_up(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    staged, out = str(tmp_path / "staged"), str(tmp_path / "out")
+    feed = spark.read.parquet(f"{sf_small}/edition_changes.parquet")
+    feed.write.parquet(staged)
+    main(["stream-hourly", "--staged", staged, "--out", out])
+    total = spark.read.parquet(f"{out}/table").groupBy("window_start", "op").agg(F.max_by("change_count", "batch_id").alias("n"))
+    assert total.agg(F.sum("n")).first()[0] == feed.select("change_id").distinct().count()
