@@ -264,3 +264,99 @@ def test_pagerank_matches_dense_solve_on_real_graph(spark, sf_small):
     got = {r.author: r.rank for r in queries.coauthor_rank(spark, sf_small).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[a] - exact[idx[a]]) / exact[idx[a]] for a in nodes) < 1e-3
+
+
+def _py_year(pd_):
+    if pd_ is None:
+        return None
+    t = pd_[-4:].strip()
+    return int(t) if re.fullmatch(r"[+-]?[0-9]+", t, flags=re.A) else None
+
+
+def test_merged_catalog_matches_python(spark, odd_dir, odd_tables):
+    feed = [r.asDict(recursive=True) for r in read_table(spark, odd_dir, "edition_changes").collect()]
+    fields = ["title", "authors", "genres", "number_of_pages", "publish_date", "publishers"]
+
+    def spark_order(v):
+        # Spark's value ordering: NULL lowest, arrays and structs element by element.
+        if v is None:
+            return (0,)
+        if isinstance(v, dict):
+            return (1, tuple(spark_order(x) for x in v.values()))
+        if isinstance(v, list):
+            return (1, tuple(spark_order(x) for x in v))
+        return (1, v)
+
+    def base_order(r):
+        # Highest revision; ties resolved by the largest field values, in field order.
+        return (r["revision"], *[spark_order(r[f]) for f in fields + ["created"]])
+
+    base = {}
+    for r in odd_tables["editions"]:
+        if r["key"] not in base or base_order(r) > base_order(base[r["key"]]):
+            base[r["key"]] = r
+    winners = {}
+    for c in {c["change_id"]: c for c in feed}.values():
+        k = (c["revision"], c["changed_at"], c["change_id"])
+        if c["key"] not in winners or k > winners[c["key"]][0]:
+            winners[c["key"]] = (k, c)
+    merged = {}
+    for key in set(base) | set(winners):
+        b = base.get(key)
+        w = winners.get(key, (None, None))[1]
+        if w is not None and (b is None or w["revision"] >= b["revision"]):
+            if w["op"] == "delete":
+                continue
+            row = {f: w[f] for f in fields}
+            row["created"] = b["created"] if b else None
+        else:
+            row = {f: b[f] for f in fields}
+            row["created"] = b["created"]
+        merged[key] = row
+    tuples = set()
+    for r in merged.values():
+        created = r["created"]["value"] if r["created"] else None
+        if any(r[f] is None for f in ["authors", "number_of_pages", "publish_date", "title"]) or created is None:
+            continue
+        y, d = _py_year(r["publish_date"]), _created_date(created)
+        if r["genres"] is None or y is None or y <= 1950 or r["number_of_pages"] <= 20 or r["title"] == "":
+            continue
+        if d is None or not 1950 <= d.year <= 2021:
+            continue
+        tuples.add((r["title"], r["number_of_pages"], r["publish_date"], created))
+    got = queries.curate_merged_catalog(spark, odd_dir)
+    got_tuples = {(x.title, x.number_of_pages, x.publish_date, x.created) for x in got.collect()}
+    assert got_tuples == tuples
+
+
+def _paths(value, path, out):
+    kinds = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
+    if isinstance(value, dict):
+        for k, v in value.items():
+            p = k if not path else path + "." + k
+            out.add((p, kinds[type(v)]))
+            _paths(v, p, out)
+    elif isinstance(value, list):
+        for v in value:
+            out.add((path + "[]", kinds[type(v)]))
+            _paths(v, path + "[]", out)
+
+
+def test_discovered_paths_match_python(spark, odd_dir, odd_tables):
+    kinds, lines = defaultdict(set), defaultdict(int)
+    for r in odd_tables["dump_lines"]:
+        try:
+            obj = json.loads(r["line"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        found = set()
+        _paths(obj, "", found)
+        for p, k in found:
+            kinds[p].add(k)
+        for p in {p for p, _ in found}:
+            lines[p] += 1
+    want = {p: (",".join(sorted(kinds[p])), lines[p]) for p in kinds}
+    got = {r.field_path: (r.kinds, r.lines) for r in queries.discover_schema(spark, odd_dir).collect()}
+    assert got == want
