@@ -26,33 +26,32 @@ def similar_pairs(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     tokens = sets.select("id", "tokens", F.size("tokens").alias("n")).where(F.col("n") > 0)
     freq = tokens.select(F.explode("tokens").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("df"))
     ranked = (
-        tokens.select("id", "n", F.explode("tokens").alias("t"))
+        tokens.select("id", "n", "tokens", F.explode("tokens").alias("t"))
         .join(freq, "t")
-        .select("id", "n", "t", F.struct("df", "t").alias("o"))
+        .select("id", "n", "tokens", "t", F.struct("df", "t").alias("o"))
     )
     # Keep the word when fewer than prefix-length words of the set come before it.
     w = Window.partitionBy("id").orderBy("o")
     prefixed = ranked.withColumn("pos", F.row_number().over(w)).where(
         F.col("pos") <= _prefix_length(F.col("n"), num, den)
     )
-    a = prefixed.select(F.col("id").alias("a"), F.col("n").alias("na"), "t")
-    b = prefixed.select(F.col("id").alias("b"), F.col("n").alias("nb"), "t")
+    # Each side carries its word set, so a candidate is verified where it is
+    # found; prefix rows are only n - ceil(t*n) + 1 per title.
+    a = prefixed.select(F.col("id").alias("a"), F.col("n").alias("na"), "t", F.col("tokens").alias("ta"))
+    b = prefixed.select(F.col("id").alias("b"), F.col("n").alias("nb"), "t", F.col("tokens").alias("tb"))
     cand = (
         a.join(b, "t")
         .where(F.col("a") < F.col("b"))
         .where((F.least("na", "nb") * den) >= (F.greatest("na", "nb") * num))
-        .select("a", "b")
-        .distinct()
     )
-    ta = tokens.select(F.col("id").alias("a"), F.col("tokens").alias("ta"))
-    tb = tokens.select(F.col("id").alias("b"), F.col("tokens").alias("tb"))
-    scored = cand.join(ta, "a").join(tb, "b").select(
+    scored = cand.select(
         "a",
         "b",
         F.size(F.array_intersect("ta", "tb")).alias("i"),
         F.size(F.array_union("ta", "tb")).alias("u"),
-    )
-    return scored.where(F.col("i") * den >= F.col("u") * num).select(
+    ).where(F.col("i") * den >= F.col("u") * num)
+    # Two titles sharing several prefix words meet once per shared word.
+    return scored.dropDuplicates(["a", "b"]).select(
         "a", "b", (F.col("i") / F.col("u")).cast("double").alias("similarity")
     )
 
