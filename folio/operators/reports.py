@@ -107,9 +107,12 @@ def authors_per_publish_year(books: DataFrame) -> DataFrame:
 def monthly_publication_activity(books: DataFrame, years: tuple[int, int] = (1950, 1970)) -> DataFrame:
     """Distinct authors and records per publication month within ``years``.
 
-    One pass: ``posexplode_outer`` keeps records without authors as one row with
-    a NULL position, so position 0-or-NULL counts each record exactly once while
-    the same rows feed the distinct author count.
+    ``posexplode_outer`` keeps records without authors as one row with a NULL
+    position, so the rows at position 0-or-NULL count each record exactly once.
+    Two plain aggregations follow: per (year, month, author) the records first
+    seen there, then per (year, month) the non-NULL authors and the sum of
+    those records. Both combine map-side, and no Expand is needed for the
+    distinct count.
     """
     lo, hi = years
     rows = books.where(F.col("publish_year").between(lo, hi)).select(
@@ -117,11 +120,14 @@ def monthly_publication_activity(books: DataFrame, years: tuple[int, int] = (195
         publish_month(F.col("publish_date")).alias("publish_month"),
         F.posexplode_outer(author_keys("authors")).alias("pos", "author"),
     )
+    per_author = rows.groupBy("publish_year", "publish_month", "author").agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("records")
+    )
     return (
-        rows.groupBy("publish_year", "publish_month")
+        per_author.groupBy("publish_year", "publish_month")
         .agg(
-            F.count_distinct("author").alias("author_count"),
-            F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("book_count"),
+            F.count("author").alias("author_count"),
+            F.sum("records").cast("bigint").alias("book_count"),
         )
         .orderBy("publish_year", "publish_month")
     )
