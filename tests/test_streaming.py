@@ -89,3 +89,16 @@ def test_hourly_counts_survive_restart_and_redelivery(spark, sf_small, tmp_path)
         .agg(F.count_distinct("change_id").alias("change_count"))
     )
     assert as_set(edits.read_hourly_change_counts(spark, out)) == as_set(want.select("window_start", "op", "change_count"))
+
+
+def test_compacted_changelog_reads_the_same(spark, odd_dir, tmp_path):
+    from folio.streaming import changelog
+
+    feed = read_table(spark, odd_dir, "edition_changes")
+    staged = str(tmp_path / "staged")
+    stage_in_delivery_order(feed, staged)
+    out, cp, packed = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "packed")
+    edits.start_latest_editions(spark, staged, out, cp, files_per_trigger=1).awaitTermination()
+    changelog.compact(spark, out, ["key"], "w", packed)
+    assert as_set(edits.read_latest_editions(spark, packed)) == as_set(edits.read_latest_editions(spark, out))
+    assert spark.read.parquet(packed).count() == spark.read.parquet(packed).select("key").distinct().count()
