@@ -4,6 +4,7 @@ Examples (``python -m folio`` locally, or ``spark-submit --py-files folio.zip
 folio/__main__.py`` on a cluster, with the same arguments)::
 
     python -m folio curate  --data-dir /data/catalog --out /data/curated
+    python -m folio curate  --json /landing/editions.jsonl --out /data/curated
     python -m folio publish --curated /data/curated --out /data/reports
     python -m folio ingest  --data-dir /data/catalog --raw /data/raw --quarantine /data/quarantine
     python -m folio merge   --data-dir /data/catalog --out /data/merged
@@ -24,6 +25,7 @@ import json
 from pyspark.sql import SparkSession
 
 from folio.plans import jobs, queries
+from folio.sources.json_lines import scan_json
 from folio.sources.snapshots import scan_snapshot, write_snapshot
 from folio.sources.tables import DUMP_LINES, EDITION_CHANGES, EDITIONS, read_table
 
@@ -32,7 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="folio", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     c = sub.add_parser("curate", help="clean the raw editions and store the curated catalog")
-    c.add_argument("--data-dir", required=True)
+    src = c.add_mutually_exclusive_group(required=True)
+    src.add_argument("--data-dir", help="folder with the staged editions table")
+    src.add_argument("--json", help="JSON Lines dump of edition records (files or a folder)")
     c.add_argument("--out", required=True)
     c.add_argument("--num-files", type=int, default=None)
     c.add_argument("--format", default="parquet")
@@ -89,8 +93,8 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"folio-{args.command}").getOrCreate()
     if args.command == "curate":
-        books = jobs.curate(spark, read_table(spark, args.data_dir, EDITIONS), args.out,
-                            format=args.format, num_files=args.num_files)
+        raw = scan_json(spark, args.json) if args.json else read_table(spark, args.data_dir, EDITIONS)
+        books = jobs.curate(spark, raw, args.out, format=args.format, num_files=args.num_files)
         print(json.dumps({"curated_rows": books.count(), "path": args.out}))
     elif args.command == "publish":
         counts = jobs.publish(spark, scan_snapshot(spark, args.curated, args.format), args.out, args.format)

@@ -28,3 +28,17 @@ def test_stream_command_catches_up(spark, sf_small, tmp_path):
     main(["stream-hourly", "--staged", staged, "--out", out])
     total = spark.read.parquet(f"{out}/table").groupBy("window_start", "op").agg(F.max_by("change_count", "batch_id").alias("n"))
     assert total.agg(F.sum("n")).first()[0] == feed.select("change_id").distinct().count()
+
+
+def test_curate_from_json_dump(spark, tmp_path):
+    import json
+
+    from tests.edge_catalog import RECORDS
+
+    dump = tmp_path / "dump.jsonl"
+    # One malformed line on top of the made-up records: it must not survive cleaning.
+    dump.write_text("\n".join(json.dumps(r) for r in RECORDS) + "\n{\"key\": \"broken\"\n")
+    out = str(tmp_path / "cur")
+    main(["curate", "--json", str(dump), "--out", out])
+    titles = sorted(r.title for r in scan_snapshot(spark, out).collect())
+    assert titles == [" ", "Atlas", "Atlas", "Birch", "Cedar", "Elm", "Fir"]
