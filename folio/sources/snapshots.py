@@ -87,18 +87,28 @@ def fingerprint(df: DataFrame) -> DataFrame:
 
 
 def verify_snapshot(
-    spark: SparkSession, df: DataFrame, path: str, format: str = "parquet", written: dict | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    format: str = "parquet",
+    written: dict | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """One row: expected_rows, stored_rows and whether the stored rows equal
-    ``df`` as a multiset (compared through content fingerprints).
+    ``df`` as a multiset.
 
-    ``written`` is the fingerprint returned by :func:`write_observed`; without
-    it the fingerprint of ``df`` is computed with one more pass.
+    By default the comparison uses content fingerprints (one aggregation pass
+    per side); ``written`` is the fingerprint returned by :func:`write_observed`,
+    which saves the pass over ``df``. With ``exact=True`` the multiset
+    difference is computed both ways (two shuffles of the whole table), for
+    when a probabilistic check is not enough.
     """
     stored = scan_snapshot(spark, path, format).select(*df.columns)
     a = written if written is not None else fingerprint(df).first().asDict()
     b = fingerprint(stored).first()
     matches = a["rows"] == b["rows"] and a["h1"] == b["h1"] and a["h2"] == b["h2"]
+    if exact and matches:
+        matches = stored.exceptAll(df).isEmpty() and df.exceptAll(stored).isEmpty()
     return spark.createDataFrame(
         [(int(a["rows"]), int(b["rows"]), bool(matches))],
         "expected_rows bigint, stored_rows bigint, matches boolean",

@@ -34,11 +34,13 @@ def test_verify_detects_changed_content(spark, tmp_path):
     df = spark.range(100).withColumn("s", F.col("id").cast("string"))
     SN.write_snapshot(df, path)
     assert SN.verify_snapshot(spark, df, path).first()["matches"]
+    assert SN.verify_snapshot(spark, df, path, exact=True).first()["matches"]
     other = spark.range(100).withColumn("s", (F.col("id") + F.lit(1)).cast("string"))
     SN.write_snapshot(other, path)
     got = SN.verify_snapshot(spark, df, path).first()
     assert got["expected_rows"] == got["stored_rows"] == 100
     assert not got["matches"]
+    assert not SN.verify_snapshot(spark, df, path, exact=True).first()["matches"]
 
 
 def test_compacted_write_file_count(spark, sf_small, tmp_path):
