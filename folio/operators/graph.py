@@ -104,6 +104,7 @@ def weighted_pagerank(
     max_iter: int = 300,
     check_every: int = 10,
     checkpoint_every: int = 5,
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph (``u``, ``v``, ``w``; one row per pair).
 
@@ -112,9 +113,13 @@ def weighted_pagerank(
     below ``rel_tol``; with damping d the remaining relative error is at most
     about d / (1 - d) times that change (5.7x at 0.85), so the default keeps it
     under 1e-3.
-    Each round is a join of the normalised links with the ranks and a grouped
-    sum; rounds are cached, checkpointed every ``checkpoint_every`` rounds, and
-    tested for convergence every ``check_every`` rounds.
+
+    The normalised links are hash-partitioned by source vertex once, into a
+    number of partitions sized from the measured link count, and every round's
+    ranks are partitioned the same way, so a round is one join without a
+    shuffle of the links and one shuffle of the contributions. Rounds are
+    cached, checkpointed every ``checkpoint_every`` rounds, and tested for
+    convergence every ``check_every`` rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -123,18 +128,23 @@ def weighted_pagerank(
     )
     out_weight = directed.groupBy("u").agg(F.sum("w").alias("wsum"))
     links = directed.join(out_weight, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")).checkpoint()
-    nodes = links.select(F.col("u").alias("v")).distinct().checkpoint()
+    n_links = links.count()
+    parts = max(1, -(-n_links // rows_per_partition))
+    links = links.repartition(parts, "u").checkpoint()
+    nodes = links.select(F.col("u").alias("v")).distinct().repartition(parts, "v").checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "author string, rank double")
     base = (1.0 - damping) / n
-    ranks = nodes.select("v", F.lit(1.0 / n).alias("r")).checkpoint()
+    ranks = nodes.select("v", F.lit(1.0 / n).alias("r"))
     cached = []
     for i in range(1, max_iter + 1):
         contrib = (
             links.join(ranks.select(F.col("v").alias("u"), "r"), "u")
+            .select("v", (F.col("r") * F.col("p")).alias("c"))
+            .repartition(parts, "v")
             .groupBy("v")
-            .agg(F.sum(F.col("r") * F.col("p")).alias("s"))
+            .agg(F.sum("c").alias("s"))
         )
         new = contrib.select("v", (F.lit(base) + F.lit(damping) * F.col("s")).alias("r"))
         if i % checkpoint_every == 0:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio.sources.json_lines import parse_dump_lines
 from folio.streaming.changelog import read_batches, write_batch
+from folio.streaming.edits import stream_session
 
 DUMP_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -48,6 +49,7 @@ def start_dump_ingest(
     paths: DumpIngestPaths,
     files_per_trigger: int | None = None,
     available_now: bool = True,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse dump files as they are staged under ``staged_dir``.
 
@@ -57,7 +59,7 @@ def start_dump_ingest(
     staged again (under a new path) add nothing; the file source's own log in
     the checkpoint folder makes a restart resume exactly where it stopped.
     """
-    reader = spark.readStream.schema(DUMP_LINES_SCHEMA)
+    reader = stream_session(spark, shuffle_partitions).readStream.schema(DUMP_LINES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(staged_dir)

@@ -16,6 +16,21 @@ EDIT_FEED_SCHEMA = (
 )
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stream runs in.
+
+    A stateful stream fixes its number of state partitions at its first start.
+    With ``state_partitions`` the stream runs in a child session (same
+    SparkContext) with that many shuffle partitions, leaving the caller's
+    session settings untouched.
+    """
+    if state_partitions is None:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def read_edit_stream(spark: SparkSession, staged_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(EDIT_FEED_SCHEMA)
     if files_per_trigger:
@@ -35,7 +50,7 @@ def _start(frame: DataFrame, out_path: str, checkpoint: str, available_now: bool
 
 def start_latest_editions(
     spark: SparkSession, staged_dir: str, out_path: str, checkpoint: str,
-    files_per_trigger: int | None = None, available_now: bool = True,
+    files_per_trigger: int | None = None, available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each edited key's winning change as changes arrive.
 
@@ -45,7 +60,7 @@ def start_latest_editions(
     micro-batch; the state store in the checkpoint folder carries the winners
     across restarts.
     """
-    changes = read_edit_stream(spark, staged_dir, files_per_trigger)
+    changes = read_edit_stream(stream_session(spark, state_partitions), staged_dir, files_per_trigger)
     winners = changes.groupBy("key").agg(
         F.max(
             F.struct("revision", "changed_at", "change_id", "op", "title", "number_of_pages")
@@ -68,6 +83,7 @@ def read_latest_editions(spark: SparkSession, out_path: str) -> DataFrame:
 def start_hourly_change_counts(
     spark: SparkSession, staged_dir: str, out_path: str, checkpoint: str,
     allowed_lateness: str = "30 days", files_per_trigger: int | None = None, available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count distinct changes per UTC hour of event time and operation.
 
@@ -76,7 +92,7 @@ def start_hourly_change_counts(
     change's event time; late changes within that bound update their hour's
     count in a later micro-batch.
     """
-    changes = read_edit_stream(spark, staged_dir, files_per_trigger)
+    changes = read_edit_stream(stream_session(spark, state_partitions), staged_dir, files_per_trigger)
     counts = (
         changes.withWatermark("changed_at", allowed_lateness)
         .dropDuplicates(["change_id", "changed_at"])
