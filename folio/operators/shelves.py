@@ -17,19 +17,22 @@ def books_per_shelf(books: DataFrame, shelf_map: DataFrame, inline_limit: int =
     """Distinct records per shelf; records matching no label count under NULL.
 
     A record belongs to every shelf whose label equals one of its genres
-    exactly. When the map is small (checked by counting its labels), it is
+    exactly. When the map is small (at most ``inline_limit`` labels), it is
     folded into a literal label -> shelves lookup evaluated inside each task,
     so the only shuffle is the final per-shelf count. Beyond that size the map
     is joined on the label and records are de-duplicated per shelf by their
     seven-field identity.
     """
     by_label = shelf_map.groupBy("genre_label").agg(F.array_sort(F.collect_set("shelf_name")).alias("shelves"))
-    n_labels = by_label.count()
+    # At most inline_limit + 1 labels ever reach the driver: enough to tell
+    # whether the map fits the inline path.
+    entries = by_label.limit(inline_limit + 1).collect()
     genres = distinct_present("genres")
-    if n_labels <= inline_limit:
-        entries = by_label.collect()
-        lookup = F.create_map(*[x for r in entries for x in (F.lit(r["genre_label"]), F.lit(r["shelves"]))]) \
-            if entries else F.create_map().cast("map<string,array<string>>")
+    if len(entries) <= inline_limit:
+        if entries:
+            lookup = F.create_map(*[x for r in entries for x in (F.lit(r["genre_label"]), F.lit(r["shelves"]))])
+        else:
+            lookup = F.create_map().cast("map<string,array<string>>")
         shelves = F.array_distinct(
             F.flatten(F.transform(genres, lambda g: F.coalesce(F.try_element_at(lookup, g), F.array().cast("array<string>"))))
         )
