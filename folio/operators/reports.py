@@ -249,3 +249,21 @@ def genre_trends_by_decade(books: DataFrame) -> DataFrame:
     return counts.join(totals, "decade").select(
         "decade", "genre", "book_count", (F.col("book_count") / F.col("_total")).alias("share")
     )
+
+
+def publisher_genre_mix(books: DataFrame) -> DataFrame:
+    """Per publisher and genre: bridge rows and the genre's share of the
+    publisher's bridge rows, to spot imprints whose records are labelled in bulk.
+
+    Each record counts once per distinct publisher it lists and once per genre
+    element. Publisher totals are a second aggregate over the per-(publisher,
+    genre) counts, joined back on the publisher.
+    """
+    rows = books.select(F.explode(distinct_present("publishers")).alias("publisher"), "genres").select(
+        "publisher", F.explode("genres").alias("genre")
+    )
+    counts = rows.groupBy("publisher", "genre").agg(F.count(F.lit(1)).alias("book_count"))
+    totals = counts.groupBy("publisher").agg(F.sum("book_count").alias("_total"))
+    return counts.join(totals, "publisher").select(
+        "publisher", "genre", "book_count", (F.col("book_count") / F.col("_total")).alias("share")
+    )

@@ -306,6 +306,11 @@ def genre_trends_by_decade(spark, data_dir):
     return R.genre_trends_by_decade(curated_catalog(spark, data_dir))
 
 
+def publisher_genre_mix(spark, data_dir):
+    """Records per publisher and genre with the genre's share of the publisher's records."""
+    return R.publisher_genre_mix(curated_catalog(spark, data_dir))
+
+
 def genre_pair_counts(spark, data_dir):
     """Curated records per unordered pair of genres."""
     return R.genre_pair_counts(curated_catalog(spark, data_dir))

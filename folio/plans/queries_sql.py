@@ -483,6 +483,16 @@ GENRE_TRENDS_BY_DECADE_SQL = CURATED_CTE + """
 SELECT decade, genre, book_count, book_count / sum(book_count) OVER (PARTITION BY decade) AS share FROM counts
 """
 
+PUBLISHER_GENRE_MIX_SQL = CURATED_CTE + """
+, pubs AS (
+  SELECT DISTINCT r.rid, p, r.genres FROM (SELECT row_number() OVER () AS rid, publishers, genres FROM curated) r,
+    unnest(r.publishers) AS t(p) WHERE p IS NOT NULL
+), counts AS (
+  SELECT p AS publisher, g AS genre, count(*) AS book_count FROM pubs, unnest(pubs.genres) AS u(g) GROUP BY ALL
+)
+SELECT publisher, genre, book_count, book_count / sum(book_count) OVER (PARTITION BY publisher) AS share FROM counts
+"""
+
 EXPECTED_RESULT_SQL = {
     "top_genres": TOP_GENRES_SQL,
     "longest_books": LONGEST_BOOKS_SQL,
@@ -542,4 +552,5 @@ EXPECTED_RESULT_SQL = {
     "upsert_edition_changes": UPSERT_EDITION_CHANGES_SQL,
     "author_publication_span": AUTHOR_PUBLICATION_SPAN_SQL,
     "genre_trends_by_decade": GENRE_TRENDS_BY_DECADE_SQL,
+    "publisher_genre_mix": PUBLISHER_GENRE_MIX_SQL,
 }
