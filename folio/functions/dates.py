@@ -43,17 +43,36 @@ def created_date(created) -> Column:
     return F.when(text != "", F.try_to_date(text))
 
 
+# Zone-less ISO date-time: date (yyyy, yyyy-m(m), yyyy-m(m)-d(d)) optionally
+# followed by 'T' or a space and h(h):m(m), optional :s(s) and a fraction.
+_ZONELESS = (
+    r"^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})"
+    r"(?:[T ]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]+)?)?)?)?)?\s*$"
+)
+
+
 def created_timestamp(created) -> Column:
     """Instant read from ISO timestamp text; text without a zone is read as UTC.
 
-    A zone-less text gets an explicit 'Z' first, so the result does not depend on
-    the session time zone; text that already names a zone is read as written.
+    Zone-less text is rebuilt from its parts as ``yyyy-MM-ddTHH:mm:ss.ffffffZ``
+    (missing parts default to the start of the period), so the result never
+    depends on the session time zone; text that names a zone (``Z``,
+    ``+05:30``, ...) is read as written. Impossible dates and times give NULL.
     """
-    c = F.trim(_col(created))
-    iso = c.rlike(r"^[0-9]{4}(-|$)")
-    as_utc = F.try_to_timestamp(F.concat(c, F.lit("Z")))
-    as_written = F.try_to_timestamp(c)
-    return F.when(iso, F.coalesce(as_utc, as_written))
+    c = _col(created)
+    parts = [F.regexp_extract(c, _ZONELESS, i) for i in range(1, 8)]
+    y, mo, d, h, mi, sec, frac = parts
+
+    def num(part, default):
+        return F.when(part == "", F.lit(default)).otherwise(part.cast("int"))
+
+    canonical = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d%sZ",
+        y.cast("int"), num(mo, 1), num(d, 1), num(h, 0), num(mi, 0), num(sec, 0), F.substring(frac, 1, 7),
+    )
+    zoneless = c.rlike(_ZONELESS)
+    iso = c.rlike(r"^\s*[0-9]{4}(-|\s*$)")
+    return F.when(zoneless, F.try_to_timestamp(canonical)).when(iso, F.try_to_timestamp(F.trim(c)))
 
 
 def publish_month(publish_date) -> Column:

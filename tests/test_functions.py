@@ -26,11 +26,17 @@ def test_created_date_forms(spark):
 def test_created_timestamp_is_utc_without_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        df = spark.createDataFrame([("2008-04-01T03:28:50",), ("2021-12-31T23:30:00-05:00",), ("2008-04-01Tjunk",)], "v string")
+        values = [
+            "2008-04-01T03:28:50", "2021-12-31T23:30:00-05:00", "2008-04-01Tjunk", "2008-04-01", "2008-04-01 03:00",
+            "2008", "2008-4-1 3:00:00", " 2008-04-01T03:28:50Z ", "2008-02-30T00:00:00", "2008-04-01T24:00:00",
+        ]
+        df = spark.createDataFrame([(v,) for v in values], "v string")
         got = [r[0] for r in df.select(F.unix_seconds(dates.created_timestamp(F.col("v")))).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [1207020530, 1641011400, None]
+    assert got == [
+        1207020530, 1641011400, None, 1207008000, 1207018800, 1199145600, 1207018800, 1207020530, None, None,
+    ]
 
 
 def test_publish_month(spark):
