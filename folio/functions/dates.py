@@ -54,25 +54,16 @@ _ZONELESS = (
 def created_timestamp(created) -> Column:
     """Instant read from ISO timestamp text; text without a zone is read as UTC.
 
-    Zone-less text is rebuilt from its parts as ``yyyy-MM-ddTHH:mm:ss.ffffffZ``
-    (missing parts default to the start of the period), so the result never
-    depends on the session time zone; text that names a zone (``Z``,
-    ``+05:30``, ...) is read as written. Impossible dates and times give NULL.
+    Zone-less text is first read as a wall-clock time without zone semantics
+    (``timestamp_ntz``), printed back in full (``yyyy-MM-dd HH:mm:ss[.ffffff]``)
+    and read with ``Z``, so the result never depends on the session time zone;
+    text that names a zone (``Z``, ``+05:30``, ...) is read as written.
+    Impossible dates and times give NULL.
     """
-    c = _col(created)
-    parts = [F.regexp_extract(c, _ZONELESS, i) for i in range(1, 8)]
-    y, mo, d, h, mi, sec, frac = parts
-
-    def num(part, default):
-        return F.when(part == "", F.lit(default)).otherwise(part.cast("int"))
-
-    canonical = F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d%sZ",
-        y.cast("int"), num(mo, 1), num(d, 1), num(h, 0), num(mi, 0), num(sec, 0), F.substring(frac, 1, 7),
-    )
-    zoneless = c.rlike(_ZONELESS)
-    iso = c.rlike(r"^\s*[0-9]{4}(-|\s*$)")
-    return F.when(zoneless, F.try_to_timestamp(canonical)).when(iso, F.try_to_timestamp(F.trim(c)))
+    c = F.trim(_col(created))
+    wall = c.try_cast("timestamp_ntz")
+    as_utc = F.try_to_timestamp(F.concat(wall.cast("string"), F.lit("Z")))
+    return F.when(c.rlike(_ZONELESS), as_utc).when(c.rlike(r"^[0-9]{4}(-|$)"), F.try_to_timestamp(c))
 
 
 def publish_month(publish_date) -> Column:
