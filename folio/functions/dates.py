@@ -46,8 +46,8 @@ def created_date(created) -> Column:
 # Zone-less ISO date-time: date (yyyy, yyyy-m(m), yyyy-m(m)-d(d)) optionally
 # followed by 'T' or a space and h(h):m(m), optional :s(s) and a fraction.
 _ZONELESS = (
-    r"^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})"
-    r"(?:[T ]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]+)?)?)?)?)?\s*$"
+    r"^\s*[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}"
+    r"(?:[T ][0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?)?)?\s*$"
 )
 
 
