@@ -16,29 +16,43 @@ from folio.operators.reports import coauthor_pairs
 from folio.session import ensure_checkpoint_dir
 
 
+HOT_SHARE = 1000
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _join_nodes(edges: DataFrame, nodes: DataFrame, n_edges: int) -> DataFrame:
+    """Join edges to the row of their node ``u``, without sending a hub's edges to one task.
+
+    ``nodes`` has one row per ``u`` with its number of edges, ``degree``. Nodes that hold more
+    than a thousandth of all edges, at most 2,000 of them, are broadcast; the others' edges
+    meet their node in a shuffle.
+    """
+    hubs = F.broadcast(nodes.where(F.col("degree") * HOT_SHARE > n_edges))
+    others = nodes.where(F.col("degree") * HOT_SHARE <= n_edges)
+    return edges.join(hubs, "u").unionByName(edges.join(hubs.select("u"), "u", "left_anti").join(others, "u"))
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of u's
     closed neighbourhood."""
     directed = _both_ways(edges)
-    m = directed.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = directed.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("degree"))
     return (
-        directed.where(F.col("v") > F.col("u"))
-        .join(m, "u")
+        _join_nodes(directed.where(F.col("v") > F.col("u")), m, n_edges)
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .where(F.col("u") != F.col("v"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     directed = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = directed.groupBy("u").agg(F.min("v").alias("m"))
-    linked = directed.join(m, "u")
+    m = directed.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("degree"))
+    linked = _join_nodes(directed, m, n_edges)
     out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         m.select("u", F.col("m").alias("v"))
     )
@@ -56,37 +70,42 @@ def _edge_fingerprint(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component.
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``v`` and ``component``, the smallest vertex of its component, for every vertex with a link.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) turn each component into a star
     around its smallest vertex in O(log^2 n) rounds. Every step is a grouped
-    minimum (combined map-side) and a join on the vertex, so a vertex of very
-    high degree is handled by partial aggregation and AQE skew splitting rather
-    than by one task. A round that leaves the edge set unchanged (same
-    fingerprint) ends the loop. ``vertices`` has column ``v``; ``edges`` has
-    ``u``, ``v``.
+    minimum (combined map-side) and a join on the vertex in which the edges of
+    hubs stay where they are. A round that leaves the edge set unchanged (same
+    fingerprint) ends the loop. ``edges`` has ``u``, ``v``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     before = _edge_fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        after = _edge_fingerprint(nxt)
-        current = nxt
+        if not before[0]:
+            break
+        larger = _large_star(current, before[0]).checkpoint()
+        current = _small_star(larger, before[0]).checkpoint()
+        after = _edge_fingerprint(current)
         if after == before:
             break
         before = after
     else:
         raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-    label = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    stars = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    return stars.withColumnRenamed("u", "v")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Label every vertex (column ``v``) with the smallest vertex of its component; a vertex
+    without a link is its own component."""
     return (
-        vertices.select(F.col("v").alias("u"))
+        vertices.select("v")
         .distinct()
-        .join(label, "u", "left")
-        .select(F.col("u").alias("author"), F.coalesce("component", "u").alias("component"))
+        .join(component_labels(edges, max_rounds), "v", "left")
+        .select(F.col("v").alias("author"), F.coalesce("component", "v").alias("component"))
     )
 
 
