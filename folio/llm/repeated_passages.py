@@ -8,12 +8,15 @@ A count-min sketch spares most windows the exact comparison. Every window has an
 the run of ``ANCHOR`` words in it with the smallest hash, and equal windows have equal
 anchors. Tasks count in how many documents each anchor occurs, in cells of a sketch, and
 the merged cells never count too little. In the second pass only windows whose anchor
-seems to occur in two documents are grouped, by a 128-bit hash of their words, so no
+seems to occur in two documents are grouped, by a 96-bit hash of their words, so no
 repeat is lost. The sketch has a fixed number of cells, and only one bit for each is sent
 to the tasks; a corpus that overfills it has more windows compared, with equal results.
 
 Texts that are null have no words. Documents without an id are kept whole and remove
 nothing from others. Rows that share an id count as one document, each with its own text.
+
+Texts without a repeat are cut where they are read. The others, found again by one bit for
+each hashed id, are the only ones to be shuffled.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import Words, covered, mix, slices, split_words, texts_of, window_keys
+from folio.llm.words import Words, mix, slices, split_words, texts_of, window_keys
+from folio.session import ensure_checkpoint_dir
 
 SIZE = 50
 ANCHOR = 10
@@ -67,20 +72,33 @@ def seen_twice(documents: DataFrame, size: int, anchor: int, bits: int) -> np.nd
             yield pa.record_batch([pa.array(cell.astype(np.int64)), pa.array(np.minimum(count, 2))], names=["cell", "n"])
 
     full = documents.mapInArrow(sketch, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    return bitmap(full.select("cell"), ROWS << bits)
+
+
+def bitmap(cells: DataFrame, n: int) -> np.ndarray:
+    """The numbers in column ``cell``, each below n, as the set bits of n."""
     maps = (
-        full.groupBy(F.expr(f"cell div {BITMAP}").alias("bucket"))
+        cells.groupBy(F.expr(f"cell div {BITMAP}").alias("bucket"))
         .agg(F.expr(f"bitmap_construct_agg(cell % {BITMAP})").alias("bits"))
-        .collect()  # at most one bit for every cell
+        .collect()  # at most n bits
     )
-    out = np.zeros(-(-(ROWS << bits) // BITMAP) * BITMAP // 8, np.uint8)
+    out = np.zeros(-(-n // BITMAP) * BITMAP // 8, np.uint8)
     for bucket, found in maps:
         out[bucket * BITMAP // 8 :][: BITMAP // 8] = np.frombuffer(found, np.uint8)
     return out
 
 
-def repeated_starts(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR, bits: int = CELL_BITS) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``starts``: the places of all windows of a text that also start
-    in a document with a smaller id."""
+def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    cell = cell.astype(np.uint64)
+    return (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR, bits: int = CELL_BITS) -> DataFrame:
+    """``doc_id`` and ``runs`` of all windows that also start in a document with a smaller id.
+
+    A run is two numbers, the first and last place of consecutive windows. Places carry a tag of
+    the text they belong to in their upper bits.
+    """
     known = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     twice = documents.sparkSession.sparkContext.broadcast(seen_twice(known, size, anchor, bits))
 
@@ -88,60 +106,78 @@ def repeated_starts(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR
         for part in slices(batches, "text"):
             words = split_words(texts_of(part["text"]))
             start, least = windows_and_anchors(words, size, anchor)
-            cell = cells(least, bits)
-            often = np.all((twice.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1, axis=0)
-            start, least = start[often], least[often]
-            text = words.text[start]
+            often = np.all(is_set(twice.value, cells(least, bits)), axis=0)
+            start, text = start[often], words.text[start[often]]
             yield pa.record_batch(
                 [
                     part["doc_id"].take(pa.array(text)),
-                    part["text_key"].take(pa.array(text)),
-                    pa.array((start - words.first[text]).astype(np.int32)),
+                    pa.array(start - words.first[text] + text_tags(part["tag"])[text]),
                     pa.array(window_keys(words.key, size)[start].view(np.int64)),
-                    pa.array(window_keys(mix(words.key), size)[start].view(np.int64)),
+                    pa.array(window_keys(mix(words.key), size)[start].astype(np.uint32).view(np.int32)),
                 ],
-                names=["doc_id", "text_key", "start", "a", "b"],
+                names=["doc_id", "place", "a", "b"],
             )
 
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = []
+            for places in batch["places"]:
+                at = np.sort(places.values.to_numpy())
+                gap = np.flatnonzero(np.diff(at) > 1)
+                runs.append(np.stack([at[np.append(0, gap + 1)], at[np.append(gap, -1)]], axis=1).ravel())
+            yield pa.record_batch([batch["doc_id"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "runs"])
+
     kind = known.schema["doc_id"].dataType.simpleString()
-    found = known.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        candidates, f"doc_id {kind}, text_key long, start int, a long, b long"
-    )
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return (
-        found.join(first.where("first_id < last_id"), ["a", "b"])
-        .where("first_id < doc_id")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("start").alias("starts"))
+    found = known.withColumn("tag", F.xxhash64("text")).mapInArrow(candidates, f"doc_id {kind}, place long, a long, b int")
+    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
+    places = (
+        found.join(first, ["a", "b"]).where("first_id < doc_id").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     )
+    return places.mapInArrow(join_runs, f"doc_id {kind}, runs array<bigint>")
+
+
+def text_tags(hashes: pa.Array) -> np.ndarray:
+    return (hashes.to_numpy() & 0xFFFF) << 40
 
 
 def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text``, the remaining words joined by one space,
     to every document; columns with these names are replaced."""
+    ensure_checkpoint_dir(documents.sparkSession)
     added = ["n_words", "n_removed", "kept_text"]
     own = [c for c in documents.columns if c.lower() not in added]
-    starts = repeated_starts(documents, size, **sketch)
-    keyed = documents.select(*[F.col(f"`{c}`") for c in own], F.xxhash64("text").alias("text key"), F.col("text").alias("cut text"))
-    rows = keyed.join(
-        starts.select(F.col("doc_id").alias("starts id"), F.col("text_key").alias("starts key"), "starts"),
-        (F.col("doc_id") == F.col("starts id")) & (F.col("text key") == F.col("starts key")),
-        "left",
-    ).select(*[F.col(f"`{c}`") for c in own], "cut text", "starts")
+    runs = repeated_runs(documents, size, **sketch).checkpoint()
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << CELL_BITS))
+    with_runs = documents.sparkSession.sparkContext.broadcast(bitmap(runs.select(cell.alias("cell")), 1 << CELL_BITS))
+
+    @F.pandas_udf("boolean")
+    def may_have_runs(cells: pd.Series) -> pd.Series:
+        return pd.Series(is_set(with_runs.value, cells.to_numpy()))
+
+    rows = documents.select(
+        *[F.col(f"`{c}`") for c in own], F.xxhash64("text").alias("text tag"), F.col("text").alias("cut text"), may_have_runs(cell).alias("may have runs")
+    )
+    runs = runs.withColumnRenamed("doc_id", "runs id")
+    shuffled = rows.where("`may have runs`").join(runs, F.col("doc_id") == F.col("runs id"), "left").drop("runs id")
+    rows = shuffled.unionByName(rows.where("NOT `may have runs`").withColumn("runs", F.lit(None).cast("array<bigint>"))).drop("may have runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "cut text"):
             n_words, n_removed, kept = [], [], []
-            for text, at in zip(texts_of(part.columns[-2]), part.columns[-1]):
+            *columns, tags, texts, runs = part.columns
+            for text, tag, at in zip(texts_of(texts), text_tags(tags), runs):
                 words = text.split()
                 n_words.append(len(words))
                 if at.is_valid:
-                    gone = covered(at.values.to_numpy(), size, len(words))
+                    gone = np.zeros(len(words), bool)
+                    for a, b in at.values.to_numpy().reshape(-1, 2) - tag:
+                        if 0 <= a < len(words):
+                            gone[a : b + size] = True
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))
             new = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.record_batch([*part.columns[:-2], *new], names=[*own, *added])
+            yield pa.record_batch([*columns, *new], names=[*own, *added])
 
-    schema = rows.drop("cut text", "starts").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return rows.mapInArrow(cut, schema)
+    schema = rows.drop("text tag", "cut text", "runs").schema
+    return rows.mapInArrow(cut, schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
