@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import benchmark_overlap, mixing, quality_forest, repeated_passages, simhash, surrogates, url_rules
+from folio.llm import benchmark_overlap, language_model, mixing, quality_forest, repeated_passages, simhash, surrogates, url_rules
 from folio.sources.tables import read_table
 
 URL_RULES = [
@@ -35,6 +35,12 @@ def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "folio") -> D
     return surrogates.replace_personal_data(documents, key)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is held out from training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return language_model.score_documents(documents, "crc32(cast(doc_id AS string)) % 5 = 1")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document inside a 10-word window of a benchmark item."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
