@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import benchmark_overlap, language_model, mixing, quality_forest, repeated_passages, simhash, surrogates, url_rules
+from folio.llm import benchmark_overlap, language_model, main_text, mixing, quality_forest, repeated_passages, simhash, surrogates, url_rules
 from folio.sources.tables import read_table
 
 URL_RULES = [
@@ -55,6 +55,12 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the words that 50-word windows share with earlier documents."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
