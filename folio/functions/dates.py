@@ -33,7 +33,7 @@ def publish_year(publish_date) -> Column:
 
 # An ISO date at the start of the text: yyyy, yyyy-m(m) or yyyy-m(m)-d(d); a full
 # date may be followed by 'T' or a space and anything (a time of day).
-_ISO_DATE = r"^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ].*)?)?)?)\s*$"
+_ISO_DATE = r"^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ](?s:.*))?)?)?)\s*$"
 
 
 def created_date(created) -> Column:
@@ -44,10 +44,10 @@ def created_date(created) -> Column:
 
 
 # Zone-less ISO date-time: date (yyyy, yyyy-m(m), yyyy-m(m)-d(d)) optionally
-# followed by 'T' or a space and h(h):m(m), optional :s(s) and a fraction.
+# followed by 'T' or a space and h(h), optional :m(m), :s(s) and a fraction.
 _ZONELESS = (
     r"^\s*[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}"
-    r"(?:[T ][0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?)?)?\s*$"
+    r"(?:[T ][0-9]{1,2}(?::[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?)?)?)?\s*$"
 )
 
 

@@ -129,14 +129,14 @@ def weighted_pagerank(
 
     Every vertex has an edge, so no rank leaks and the ranks keep summing to 1.
     Iterates until the largest relative change of any rank over one round falls
-    below ``rel_tol``; with damping d the remaining relative error is at most
+    below ``rel_tol``, and raises an error if ``max_iter`` rounds don't suffice; with damping d the remaining relative error is at most
     about d / (1 - d) times that change (5.7x at 0.85), so the default keeps it
     under 1e-3.
 
     The normalised links are hash-partitioned by source vertex once, into a
     number of partitions sized from the measured link count, and every round's
     ranks are partitioned the same way, so a round is one join without a
-    shuffle of the links and one shuffle of the contributions. Rounds are
+    shuffle of the links and a shuffle of contributions that each task has added up. Rounds are
     cached, checkpointed every ``checkpoint_every`` rounds, and tested for
     convergence every ``check_every`` rounds.
     """
@@ -161,16 +161,15 @@ def weighted_pagerank(
         contrib = (
             links.join(ranks.select(F.col("v").alias("u"), "r"), "u")
             .select("v", (F.col("r") * F.col("p")).alias("c"))
-            .repartition(parts, "v")
             .groupBy("v")
             .agg(F.sum("c").alias("s"))
+            .repartition(parts, "v")
         )
         new = contrib.select("v", (F.lit(base) + F.lit(damping) * F.col("s")).alias("r"))
+        spent = []
         if i % checkpoint_every == 0:
             new = new.checkpoint()
-            for c in cached:
-                c.unpersist()
-            cached = []
+            spent, cached = cached, []
         else:
             new = new.cache()
             cached.append(new)
@@ -180,11 +179,13 @@ def weighted_pagerank(
                 .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")))
                 .first()[0]
             )
-            ranks = new
-            if change is not None and change < rel_tol:
-                break
-        else:
-            ranks = new
+        ranks = new
+        for c in spent:
+            c.unpersist()
+        if i % check_every == 0 and change is not None and change < rel_tol:
+            break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} rounds")
     return ranks.select(F.col("v").alias("author"), F.col("r").alias("rank"))
 
 

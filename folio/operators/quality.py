@@ -105,7 +105,7 @@ def quality_report(editions: DataFrame, rules: CleaningRules = CleaningRules())
     after_pages = flags["pages"]
     after_title = flags["title"]
     totals = tuples.agg(
-        F.sum("_n").alias("raw_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.min(F.when(after_year, year)).alias("min_publish_year"),
         F.min(F.when(after_pages, F.col("number_of_pages"))).alias("min_pages"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
 from folio.functions.dates import publish_month
-from folio.operators.relational import rows_at_max, semi_join, top_k, top_k_per_group
+from folio.operators.relational import rows_at_max, semi_join, top_k, top_k_per_group, splittable_key
 
 
 
@@ -41,7 +41,7 @@ def top_genres(books: DataFrame, k: int = 5) -> DataFrame:
 def repeated_titles(books: DataFrame) -> DataFrame:
     """Every record whose exact title is carried by at least two records."""
     repeated = books.groupBy("title").count().where(F.col("count") > 1).select("title")
-    return semi_join(books, repeated, "title").select("authors", "title")
+    return semi_join(books, splittable_key(repeated, "title"), "title").select("authors", "title")
 
 
 def titles_with_many_editions(books: DataFrame, above: int = 1) -> DataFrame:

@@ -6,42 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import distinct_present
-from folio.operators.cleaning import ANALYSIS_FIELDS
 
-# Largest shelf map inlined into the plan as a literal lookup; larger maps are
-# joined with a shuffle instead.
-INLINE_MAP_LIMIT = 10_000
 
+def books_per_shelf(books: DataFrame, shelf_map: DataFrame) -> DataFrame:
+    """Records per shelf name of the map, and under NULL those that belong to no shelf.
 
-def books_per_shelf(books: DataFrame, shelf_map: DataFrame, inline_limit: int = INLINE_MAP_LIMIT) -> DataFrame:
-    """Distinct records per shelf; records matching no label count under NULL.
-
-    A record belongs to every shelf whose label equals one of its genres
-    exactly. When the map is small (at most ``inline_limit`` labels), it is
-    folded into a literal label -> shelves lookup evaluated inside each task,
-    so the only shuffle is the final per-shelf count. Beyond that size the map
-    is joined on the label and records are de-duplicated per shelf by their
-    seven-field identity.
+    A record belongs to every shelf whose label equals one of its genres exactly.
+    Records are counted per distinct set of genres first, so only those sets, and
+    not the records, meet the map.
     """
-    by_label = shelf_map.groupBy("genre_label").agg(F.array_sort(F.collect_set("shelf_name")).alias("shelves"))
-    # At most inline_limit + 1 labels ever reach the driver: enough to tell
-    # whether the map fits the inline path.
-    entries = by_label.limit(inline_limit + 1).collect()
-    genres = distinct_present("genres")
-    if len(entries) <= inline_limit:
-        if entries:
-            lookup = F.create_map(*[x for r in entries for x in (F.lit(r["genre_label"]), F.lit(r["shelves"]))])
-        else:
-            lookup = F.create_map().cast("map<string,array<string>>")
-        shelves = F.array_distinct(
-            F.flatten(F.transform(genres, lambda g: F.coalesce(F.try_element_at(lookup, g), F.array().cast("array<string>"))))
-        )
-        rows = books.select(F.explode_outer(F.when(F.size(shelves) > 0, shelves)).alias("shelf"))
-        return rows.groupBy("shelf").agg(F.count(F.lit(1)).alias("book_count"))
-    ident = F.struct(*[F.col(c) for c in ANALYSIS_FIELDS]).alias("rec")
-    pairs = books.select(ident, F.explode(genres).alias("genre_label"))
-    matched = pairs.join(shelf_map.select("genre_label", F.col("shelf_name").alias("shelf")), "genre_label")
-    per_shelf = matched.select("rec", "shelf").distinct().groupBy("shelf").agg(F.count(F.lit(1)).alias("book_count"))
-    unmatched = books.select(ident).join(matched.select("rec").distinct(), "rec", "left_anti")
-    none_row = unmatched.agg(F.count(F.lit(1)).alias("book_count")).select(F.lit(None).cast("string").alias("shelf"), "book_count")
-    return per_shelf.unionByName(none_row.where(F.col("book_count") > 0))
+    named = shelf_map.where("shelf_name IS NOT NULL").select("genre_label", F.col("shelf_name").alias("shelf"))
+    sets = books.groupBy(F.array_sort(distinct_present("genres")).alias("genres")).agg(F.count(F.lit(1)).alias("n"))
+    shelves = (
+        sets.select("genres", "n", F.explode_outer("genres").alias("genre_label"))
+        .join(named.distinct(), "genre_label", "left")
+        .groupBy("genres", "n")
+        .agg(F.collect_set("shelf").alias("shelves"))
+    )
+    found = shelves.select(F.explode_outer("shelves").alias("shelf"), "n")
+    listed = named.select("shelf").distinct().selectExpr("shelf", "0L AS n")
+    none = books.sparkSession.createDataFrame([(None, 0)], "shelf string, n long")
+    return found.unionByName(listed).unionByName(none).groupBy("shelf").agg(F.sum("n").alias("book_count"))

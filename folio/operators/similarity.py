@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_text
+from folio.operators.relational import splittable_key
 
 
 def _prefix_length(n, num: int, den: int):
@@ -27,7 +28,7 @@ def similar_pairs(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     freq = tokens.select(F.explode("tokens").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("df"))
     ranked = (
         tokens.select("id", "n", "tokens", F.explode("tokens").alias("t"))
-        .join(freq, "t")
+        .join(splittable_key(freq, "t"), "t")
         .select("id", "n", "tokens", "t", F.struct("df", "t").alias("o"))
     )
     # Keep the word when fewer than prefix-length words of the set come before it.

@@ -321,10 +321,14 @@ def coauthor_pairs(spark, data_dir):
     return R.coauthor_pairs(curated_catalog(spark, data_dir))
 
 
+def shelf_map(spark, data_dir):
+    """The staged genre-to-shelf lines as (genre_label, shelf_name, shelf_code)."""
+    return load_shelf_map(read_table(spark, data_dir, SHELF_LINES))
+
+
 def books_per_shelf(spark, data_dir):
     """Curated records per library shelf through the staged genre-to-shelf map."""
-    shelf_map = load_shelf_map(read_table(spark, data_dir, SHELF_LINES))
-    return SH.books_per_shelf(curated_catalog(spark, data_dir), shelf_map)
+    return SH.books_per_shelf(curated_catalog(spark, data_dir), shelf_map(spark, data_dir))
 
 
 def catalog_sql_views(spark, data_dir):

@@ -17,13 +17,11 @@ def load_shelf_map(shelf_lines: DataFrame) -> DataFrame:
     """Parse the staged genre-to-shelf map into (genre_label, shelf_name, shelf_code).
 
     Each staged line is parsed with Spark's CSV parser (quoted fields may hold
-    commas). The first line is the header and blank lines are skipped. Padding
-    around unquoted values is removed, so ``Reference ,Reference desk , REF``
-    maps the label ``Reference`` to the shelf ``Reference desk``; a label listed
-    twice keeps both rows.
+    commas). The line numbered 1 is the header and blank lines are skipped. White
+    space belongs to the value; a missing or empty field is NULL, and fields after
+    the third are ignored. A label listed twice keeps both rows.
     """
-    first = shelf_lines.agg(F.min("line_no")).scalar()
-    body = shelf_lines.where((F.col("line_no") > first) & (F.trim(F.col("line")) != ""))
-    options = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    body = shelf_lines.where((F.col("line_no") != 1) & F.col("line").rlike(r"(?U)\S"))
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     parsed = body.select(F.from_csv(F.col("line"), SHELF_MAP_SCHEMA, options).alias("r"))
-    return parsed.select("r.*").where(F.col("genre_label").isNotNull())
+    return parsed.select("r.*")

@@ -99,13 +99,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     with_corrupt = T.StructType(EDITION_RECORD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     text = F.col(line_col)
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    v = F.try_parse_json(text)
+    # Spark's JSON readers stop after the first value. Put into a list with one more
+    # element, a line that holds anything but one value is no longer two elements.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == "end")
+    v = F.try_variant_get(listed, "$[0]", "variant")
     blank = text.isNull() | text.rlike(r"(?U)^\s*$")
-    # Spark's JSON readers stop after the first value, so text after a complete
-    # object would otherwise go unnoticed; one object must also end the line.
-    stripped = F.trim(text, F.lit(" \t\r\n\f"))
-    one_object = stripped.startswith("{") & stripped.endswith("}")
-    good = one_object & parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(v)
+    good = F.coalesce(alone, F.lit(False)) & parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(v)
     status = F.when(blank, "blank").when(good, "good").otherwise("bad")
     return lines.withColumn("_rec", parsed).withColumn("_status", status)
 
@@ -172,23 +172,33 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+def _once(pairs):
+    """An object's fields; a repeated name makes the line unreadable, as it does for ingest."""
+    if len({name for name, _ in pairs}) < len(pairs):
+        raise ValueError("repeated name")
+    return dict(pairs)
+
+
 def _paths_of_line(line):
     try:
-        value = json.loads(line, parse_constant=_reject_constant)
+        value = json.loads(line, parse_constant=_reject_constant, object_pairs_hook=_once)
     except (ValueError, TypeError):
         return None
     if not isinstance(value, dict):
         return None
     out: set = set()
     _walk(value, "", out)
-    return [{"field_path": p, "kind": k} for p, k in sorted(out)]
+    kinds: dict = {}
+    for path, kind in sorted(out):
+        kinds.setdefault(path, []).append(kind)
+    return [{"field_path": p, "kinds": ",".join(k)} for p, k in kinds.items()]
 
 
 @F.pandas_udf(
-    T.ArrayType(T.StructType([T.StructField("field_path", T.StringType()), T.StructField("kind", T.StringType())]))
+    T.ArrayType(T.StructType([T.StructField("field_path", T.StringType()), T.StructField("kinds", T.StringType())]))
 )
 def json_field_kinds(lines: pd.Series) -> pd.Series:
-    """(field path, JSON kind) pairs present in each line that is one object."""
+    """Every field path of each line that is one object, with its JSON kinds there."""
     return lines.map(_paths_of_line, na_action="ignore")
 
 
@@ -196,13 +206,12 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     """Every nested field path of the dump with the JSON kinds seen there and
     the number of lines holding it.
 
-    Each line yields its own distinct (path, kind) pairs in an Arrow-batched
-    helper; counting and merging happen in Spark aggregations.
+    Each line, one row of ``lines``, yields each of its paths once in an Arrow-batched
+    helper; tasks count them before anything is shuffled.
     """
-    pairs = lines.select("file_name", "line_no", F.explode(json_field_kinds(F.col("line"))).alias("p"))
-    flat = pairs.select("file_name", "line_no", "p.field_path", "p.kind")
-    per_path = flat.groupBy("field_path").agg(
-        F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds"),
-        F.count_distinct("file_name", "line_no").alias("lines"),
+    pairs = lines.select(F.explode(json_field_kinds(F.col("line"))).alias("p")).select("p.*")
+    counted = pairs.groupBy("field_path", "kinds").agg(F.count(F.lit(1)).alias("lines"))
+    return counted.groupBy("field_path").agg(
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.split("kinds", ","))))), ",").alias("kinds"),
+        F.sum("lines").alias("lines"),
     )
-    return per_path

@@ -7,6 +7,7 @@ example a table format whose connector is on the classpath).
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def refuse_own_input(df: DataFrame, path: str) -> None:
     """Raise if ``path`` is, contains, or lies inside a file ``df`` reads."""
     target = _norm(path)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = _norm(unquote(f))  # Spark lists its input files URL-encoded
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {path}: the job reads its input from there")
 
@@ -53,6 +54,8 @@ def data_file_count(spark: SparkSession, path: str, format: str = "parquet") ->
 
 def _fingerprint_columns(df: DataFrame) -> list:
     cols = [F.col(f"`{c}`") for c in df.columns]
+    # Hashes skip NULLs, so a row's JSON text tells where its NULLs are.
+    cols.append(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}))
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("folio"), *cols).cast("decimal(38,0)")
     return [

@@ -31,13 +31,13 @@ def _ingest_batch(paths: DumpIngestPaths):
         lines = batch.dropDuplicates(["file_name", "line_no"])
         seen = read_batches(spark, paths.ledger)
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("file_name")
-            lines = lines.join(earlier.distinct(), "file_name", "left_anti")
+            earlier = seen.where(F.col("batch_id") < batch_id).select("file_name", "line_no")
+            lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
         lines = lines.persist()
         good, bad = parse_dump_lines(lines)
         write_batch(good, batch_id, paths.raw)
         write_batch(bad, batch_id, paths.quarantine)
-        write_batch(lines.select("file_name").distinct(), batch_id, paths.ledger)
+        write_batch(lines.select("file_name", "line_no"), batch_id, paths.ledger)
         lines.unpersist()
 
     return run
@@ -53,10 +53,10 @@ def start_dump_ingest(
 ) -> StreamingQuery:
     """Parse dump files as they are staged under ``staged_dir``.
 
-    Staged files hold rows (file_name, line_no, line); each dump file arrives
-    whole. Good records are appended to the raw table and bad lines to
-    quarantine. A ledger of ingested file names makes a dump file that is
-    staged again (under a new path) add nothing; the file source's own log in
+    Staged files hold rows (file_name, line_no, line); a dump file may arrive in
+    several parts. Good records are appended to the raw table and bad lines to
+    quarantine. A ledger of ingested lines makes a dump file that is
+    staged again (under a new path) add only lines not seen before; the file source's own log in
     the checkpoint folder makes a restart resume exactly where it stopped.
     """
     reader = stream_session(spark, shuffle_partitions).readStream.schema(DUMP_LINES_SCHEMA)

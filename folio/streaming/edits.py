@@ -82,29 +82,22 @@ def read_latest_editions(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_hourly_change_counts(
     spark: SparkSession, staged_dir: str, out_path: str, checkpoint: str,
-    allowed_lateness: str = "30 days", files_per_trigger: int | None = None, available_now: bool = True,
-    state_partitions: int | None = None,
+    files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Count distinct changes per UTC hour of event time and operation.
+    """Keep what is needed to count distinct changes per UTC hour of event time and operation.
 
-    Redeliveries are dropped by change_id with state kept only while the
-    watermark (latest event time minus ``allowed_lateness``) has not passed the
-    change's event time; late changes within that bound update their hour's
-    count in a later micro-batch.
+    Every micro-batch appends its distinct (change, hour, operation) rows. The
+    stream holds no state, so a change counts however late it arrives.
     """
-    changes = read_edit_stream(stream_session(spark, state_partitions), staged_dir, files_per_trigger)
-    counts = (
-        changes.withWatermark("changed_at", allowed_lateness)
-        .dropDuplicates(["change_id", "changed_at"])
-        .groupBy(F.window("changed_at", "1 hour").alias("win"), "op")
-        .agg(F.count(F.lit(1)).alias("change_count"))
-        .select(F.col("win.start").alias("window_start"), "op", "change_count")
-    )
-    return _start(counts, out_path, checkpoint, available_now)
+    changes = read_edit_stream(spark, staged_dir, files_per_trigger)
+    hour = F.window("changed_at", "1 hour")["start"]
+    return _start(changes.select("change_id", hour.alias("window_start"), "op"), out_path, checkpoint, available_now)
 
 
 def read_hourly_change_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Distinct changes per hour and operation; redelivered changes count once."""
     table = read_batches(spark, out_path)
     if table is None:
         raise FileNotFoundError(f"no batches written yet under {out_path}")
-    return latest_rows(table, ["window_start", "op"], "change_count")
+    distinct = table.select("change_id", "window_start", "op").distinct()
+    return distinct.groupBy("window_start", "op").agg(F.count(F.lit(1)).alias("change_count"))

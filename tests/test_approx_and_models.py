@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from folio.operators import approx as A
 from folio.operators import learning as L
 from folio.operators import reports as R
-from folio.operators import shelves as SH
 from folio.plans.catalog import curated_catalog
-from folio.sources.delimited import load_shelf_map
 from folio.sources.tables import read_table
 
 
@@ -41,16 +39,6 @@ def test_sample_is_seeded_subset(spark, sf_small):
     assert a.exceptAll(books.select(*a.columns)).count() == 0
 
 
-def test_shelves_inline_and_join_paths_agree(spark, sf_small):
-    books = curated_catalog(spark, sf_small).cache()
-    shelf_map = load_shelf_map(read_table(spark, sf_small, "shelf_lines")).cache()
-    inline = sorted(map(repr, SH.books_per_shelf(books, shelf_map).collect()))
-    joined = sorted(map(repr, SH.books_per_shelf(books, shelf_map, inline_limit=0).collect()))
-    assert inline == joined
-    labels = {r.genre_label for r in shelf_map.collect()}
-    assert "Poetry, collected" in labels
-
-
 def test_genre_model_learns_a_real_signal(spark):
     # Made-up records: the words of a title decide the genre, plus noise words.
     import random

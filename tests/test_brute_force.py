@@ -84,9 +84,10 @@ def test_shelf_counts_match_python(spark, odd_dir, odd_tables):
         if r["line"].strip() == "":
             continue
         label, shelf, _code = next(csv.reader(io.StringIO(r["line"])))
-        shelves[label.strip()].add(shelf.strip())
+        if shelf:
+            shelves[label].add(shelf)
     books = [tuple(r) for r in queries.curated_catalog(spark, odd_dir).select("authors", "genres", "number_of_pages", "publish_date", "publishers", "title", "created").collect()]
-    want = defaultdict(int)
+    want = dict.fromkeys([None, *set().union(*shelves.values())], 0)
     for b in books:
         hit = set()
         for g in b[1]:
@@ -94,7 +95,7 @@ def test_shelf_counts_match_python(spark, odd_dir, odd_tables):
         for s in hit or {None}:
             want[s] += 1
     got = {r.shelf: r.book_count for r in queries.books_per_shelf(spark, odd_dir).collect()}
-    assert got == dict(want)
+    assert got == want
 
 
 def _norm(name):

@@ -30,7 +30,7 @@ def test_shelf_map_parsing(spark, sf_small):
     assert ("History", "Verse and stage") in rows and ("History", "Nonfiction") in rows
     assert all(r.genre_label != "Genre label" for r in shelf.collect())
     assert shelf.where("genre_label = ''").count() == 0
-    assert ("Reference", "Reference desk") in rows and ("Reference", "Verse and stage") in rows
+    assert ("Reference ", "Reference desk ") in rows and ("Reference", "Verse and stage") in rows
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
