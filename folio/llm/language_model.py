@@ -6,7 +6,7 @@ probability the network gives, and within a class they are as likely as their sm
 count. So every text has a proper probability, words never seen before included. The sum
 of smoothed word probabilities without any context is given as a base to compare with.
 
-The network learns from a sample of at most ``fit_documents`` training documents. Counts
+The network learns from a sample of about ``fit_documents`` training documents. Counts
 and scores cover every document whole: the state is carried from one window of words to
 the next until the text ends. The counts of the ``max_shared`` most frequent words go to
 every task; counts of rarer words meet the documents that use them in a join.
@@ -103,14 +103,14 @@ def _shared_from(counts: DataFrame, most: int) -> int:
 def fit(
     training: DataFrame,
     counts: DataFrame,
-    fit_documents: int = 3000,
+    fit_documents: int = 1500,
     modelled: int = 3000,
-    classes: int = 40,
-    hidden: int = 32,
+    classes: int = 30,
+    hidden: int = 24,
     max_shared: int = 500_000,
     seed: int = 5,
 ) -> Model | None:
-    """Train on the documents with the smallest hashes; None if there is nothing to learn from."""
+    """Train on about ``fit_documents`` documents with small hashes; None if there are no words."""
     n_texts = training.count()
     shared = counts.where(F.col("n") >= _shared_from(counts, max_shared)).toPandas().sort_values(["n", "key"], ascending=[False, True])
     if not len(shared):
@@ -132,8 +132,10 @@ def fit(
         np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1)),
         n_texts,
     )
-    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(fit_documents).select("text").toPandas()["text"]
-    words = split_words([(t or "").encode() for t in sample], lower=True)
+    share = int(min(1.0, fit_documents / n_texts) * (1 << 32))
+    chosen = F.xxhash64("doc_id", "text").bitwiseAND((1 << 32) - 1) < share
+    sample = sorted(r.text or "" for r in training.where(chosen).select("text").collect())
+    words = split_words([t.encode() for t in sample], lower=True)
     numbers = model.look_up(words)[1]
     network.train([np.append(0, numbers[a:b]) for a, b in zip(words.first, words.first[1:])])
     return model
@@ -163,7 +165,7 @@ def score_documents(documents: DataFrame, held_out: str, **fitting) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for part in slices(batches, "scored text", 8 << 20):
+        for part in slices(batches, "scored text", 4 << 20):
             words = split_words(texts_of(part.columns[-1]), lower=True)
             n_words = np.diff(words.first)
             if m is None:
