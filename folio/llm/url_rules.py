@@ -58,12 +58,13 @@ def listed_rule(host: Column, path: Column, rules: list[ListedRule]) -> tuple[Co
 
 
 def url_tokens(host: str, path: str) -> list[str]:
-    """Distinct tokens of a URL: its domain levels, host labels and path words."""
-    labels = [x for x in host.split(".") if x]
-    tokens = {f"host:{x}" for x in labels} | {f"domain:{'.'.join(labels[i:])}" for i in range(len(labels))}
+    """Distinct tokens of a URL: its host's labels, its first folder, and the words after that.
+
+    No token follows from another one, which would multiply the combinations to mine.
+    """
     parts = [x for x in path.split("/") if x]
-    tokens |= {f"first:{parts[0]}"} if len(parts) > 1 else set()
-    for part in parts:
+    tokens = {f"host:{x}" for x in host.split(".") if x} | {f"first:{x}" for x in parts[:-1][:1]}
+    for part in parts[1:] if len(parts) > 1 else parts:
         tokens |= {f"path:{w}" for w in re.split(r"[\W_]+", part) if w and not w.isdigit()}
     return sorted(tokens)
 
