@@ -1,7 +1,7 @@
 """Replacing personal data in texts with surrogates of the same kind.
 
 Detected are e-mail addresses, phone, card and social security numbers, IBANs, IP
-addresses, access keys, and names that follow a form of address (Mr, Frau, Señora, ...).
+addresses, access keys, passwords and tokens that are named as such (``password=...``), and names that follow a form of address (Mr, Frau, Señora, ...).
 A surrogate has the format of what it replaces: digits stay digits, capitals capitals,
 vowels vowels, accented, Greek and Cyrillic letters stay in their script, card numbers
 keep their validity, and known first names are replaced by others of the same gender.
@@ -64,6 +64,7 @@ _MAIL = re.compile(PATTERNS["email"])
 _MAIL_BEFORE_AT = re.compile(r"[\w.+-]*$")
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items() if kind not in ("email", "name")))
 _DIGIT = re.compile("[0-9]")
+_NAMED_SECRET = re.compile(r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)(?: ?= ?["']?|["']? ?: ?["']?(?=\S*\d))(?P<said>[^\s"'<>,;&]{6,})""")
 _ADDRESSED = re.compile(PATTERNS["name"])
 ADDRESSES = ("Mr", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Sr", "Don ", "Doña ", "Г-")
 
@@ -84,6 +85,8 @@ def find_entities(text: str) -> list[tuple[int, str, str]]:
         at = text.find("@", mail.end() if mail else at + 1)
     if _DIGIT.search(text):
         found += [(m.start(), m[0], m.lastgroup) for m in _NUMBER.finditer(text)]
+    if "=" in text or ":" in text:
+        found += [(m.start("said"), m["said"], "key") for m in _NAMED_SECRET.finditer(text)]
     if any(a in text for a in ADDRESSES):
         for m in _ADDRESSED.finditer(text):
             found += [(m.start("who") + p.start(), p[0], "name") for p in re.finditer(r"[^\W\d_]+", m["who"])]
@@ -139,7 +142,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     prefix = re.match(r"\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d\d)|AKIA|(?:sk|pk|gh\w|xox\w)[-_]|", value)[0] if kind in ("phone", "iban", "key") else ""
     ending = "." + value.rpartition(".")[2] if kind == "email" else ""
     body = value[len(prefix) : len(value) - len(ending)]
-    letters = (HEX if body.islower() else UPPER_HEX) if kind == "key" and not prefix else LETTERS
+    letters = next((a for a in (HEX, UPPER_HEX) if kind == "key" and not prefix and set(body) <= a.keys()), LETTERS)
     new = permute(body, key, letters)
     while kind == "card" and luhn_valid(new) != luhn_valid(body):
         new = permute(new, key, letters)

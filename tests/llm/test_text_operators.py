@@ -196,3 +196,10 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_format(spark):
     assert all(surrogates.luhn_valid(a) == surrogates.luhn_valid(b) for a, b in zip(numbers, replaced))
     docs = spark.createDataFrame([(1, None, 2), (2, "clean text", 2), (2, text, 2)], "doc_id long, text string, n_replaced int")
     assert [r.text for r in surrogates.replace_personal_data(docs.coalesce(1), "key").collect()] == [None, "clean text", new]
+
+
+def test_named_secrets_are_replaced():
+    text = 'login password=e3b0c442ed98, token = "Abc_42xyz" and the secret: nobody knows'  # made up for this test
+    new, counts = surrogates.replace_entities(text, b"key")
+    assert counts == {"key": 2} and "e3b0c442ed98" not in new and "Abc_42xyz" not in new
+    assert new.startswith("login password=") and new.endswith("the secret: nobody knows")
