@@ -2,7 +2,7 @@
 except the Unicode normalizers in :mod:`folio.functions.text`)."""
 
 from folio.functions.dates import (
-    birth_year,
+    standalone_year,
     created_date,
     created_timestamp,
     publish_month,
@@ -11,7 +11,7 @@ from folio.functions.dates import (
 from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
 
 __all__ = [
-    "birth_year",
+    "standalone_year",
     "created_date",
     "created_timestamp",
     "publish_month",

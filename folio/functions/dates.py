@@ -79,7 +79,7 @@ def publish_month(publish_date) -> Column:
     return F.when(pos > 0, pos)
 
 
-def birth_year(birth_date) -> Column:
+def standalone_year(text) -> Column:
     """First run of exactly four ASCII digits not inside a longer digit run."""
-    found = F.regexp_extract(_col(birth_date), r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
+    found = F.regexp_extract(_col(text), r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
     return F.when(found != "", found.cast("int"))

@@ -60,3 +60,23 @@ def normalize_text(values: pd.Series) -> pd.Series:
 def fold_trim(values: pd.Series) -> pd.Series:
     """Trim surrounding white space and apply full case folding; empty gives NULL."""
     return _map_distinct(values, _fold_trim)
+
+
+def _genre_form(s):
+    folded = unicodedata.normalize("NFC", s).casefold()
+    kept = (c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in folded)
+    return " ".join("".join(kept).split())
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def genre_forms(lists: pd.Series) -> pd.Series:
+    """For each genre of a list its form: letters, marks and digits, case folded, with single
+    spaces for all else. NULL genres and empty forms give NULL."""
+    known: dict = {None: None}
+
+    def form(genre):
+        if genre not in known:
+            known[genre] = _genre_form(genre) or None
+        return known[genre]
+
+    return lists.map(lambda genres: [form(g) for g in genres], na_action="ignore")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys
-from folio.functions.dates import birth_year
+from folio.functions.dates import standalone_year
 from folio.functions.text import normalize_text
-from folio.operators.relational import semi_join
+from folio.operators.cleaning import ANALYSIS_FIELDS
+from folio.operators.relational import semi_join, splittable_key
 
 AUTHOR_FIELDS = ["key", "name", "birth_date", "death_date", "revision"]
 
@@ -29,7 +30,7 @@ def latest_author_records(authors: DataFrame, fields: list[str] = AUTHOR_FIELDS)
 def author_birth_years(authors: DataFrame) -> DataFrame:
     """Birth year (first standalone run of four ASCII digits) per author key."""
     latest = latest_author_records(authors, ["key", "birth_date", "revision"])
-    return latest.select("key", "birth_date", birth_year(F.col("birth_date")).alias("birth_year"))
+    return latest.select("key", "birth_date", standalone_year(F.col("birth_date")).alias("birth_year"))
 
 
 def shared_author_names(authors: DataFrame) -> DataFrame:
@@ -70,3 +71,53 @@ def editions_with_known_authors(editions: DataFrame, authors: DataFrame) -> Data
     known = authors.select(F.col("key").alias("author"))
     hits = semi_join(exploded, known, "author").select("authors").distinct()
     return semi_join(editions, hits, "authors").select("key", "title")
+
+
+def with_author_values(books: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Add to every book an array with one value for each element of ``authors``, in order.
+
+    ``values`` has one row (key, ``column``) per author key; other elements get NULL. Each
+    distinct author list is looked up once and then joined to its books, so no book is
+    lost or multiplied.
+    """
+    lists = books.select("authors").distinct()
+    elements = lists.select("authors", F.posexplode("authors").alias("_place", "_author"))
+    found = elements.withColumn("key", F.col("_author.key")).join(splittable_key(values, "key"), "key", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("_place", column)))
+    back = found.groupBy("authors").agg(F.transform(ordered, lambda e: e[column]).alias(column))
+    empty = F.array().cast(back.schema[column].dataType)
+    joined = books.join(splittable_key(back, "authors"), "authors", "left")
+    return joined.withColumn(column, F.coalesce(column, empty))
+
+
+def catalog_with_author_names(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """The curated catalog with each author's newest stored name in place of the key."""
+    names = latest_author_records(authors, ["key", "name", "revision"]).select("key", F.col("name").alias("author_names"))
+    named = with_author_values(books, names, "author_names")
+    return named.select("title", "author_names", "genres", "number_of_pages", "publish_year")
+
+
+def author_persons(authors: DataFrame) -> DataFrame:
+    """(key, person): the smallest key of the author records that seem to be one person.
+
+    Keys belong together if their normalised names are equal and their birth years do not differ.
+    """
+    latest = latest_author_records(authors, ["key", "name", "birth_date", "revision"]).select(
+        "key", normalize_text(F.col("name")).alias("name_norm"), standalone_year(F.col("birth_date")).alias("birth_year")
+    )
+    same = latest.groupBy("name_norm").agg(
+        F.min("key").alias("_first"), F.min("birth_year").alias("_lo"), F.max("birth_year").alias("_hi")
+    )
+    one_person = F.col("_lo").isNull() | (F.col("_lo") == F.col("_hi"))
+    persons = latest.join(splittable_key(same.where(one_person), "name_norm"), "name_norm", "left")
+    return persons.select("key", F.coalesce("_first", "key").alias("person"))
+
+
+def unify_duplicate_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """The catalog's source fields with one key per person; records that become equal are one."""
+    found = with_author_values(books.select(*ANALYSIS_FIELDS), author_persons(authors), "person")
+
+    def unified(author, person):
+        return F.when(author.isNotNull(), F.struct(F.coalesce(person, author["key"]).alias("key")))
+
+    return found.withColumn("authors", F.zip_with("authors", "person", unified)).select(*ANALYSIS_FIELDS).distinct()

@@ -9,7 +9,7 @@ with ``max`` over a struct in that order, an aggregate that combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import publish_year
@@ -94,6 +94,24 @@ def change_reason(publish_after: int = 1950, pages_above: int = 20):
     )
 
 
+def edition_revision_history(editions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every revision of an edition key in the dump or the feed, and at the last one how the merge ends.
+
+    Both tables are reduced to one row per key and revision before revisions are numbered.
+    """
+    dump = editions.select("key", "revision", F.lit(True).alias("dumped"), F.lit(None).cast("struct<changed_at:timestamp,change_id:bigint,op:string>").alias("c"))
+    feed = dedup_change_feed(changes).select("key", "revision", F.lit(False).alias("dumped"), F.struct("changed_at", "change_id", "op").alias("c"))
+    found = dump.unionByName(feed).groupBy("key", "revision").agg(
+        F.max("dumped").alias("in_dump"), F.count("c").alias("change_count"), F.max("c").alias("c")
+    )
+    by_revision = Window.partitionBy("key").orderBy("revision")
+    end = F.when(F.col("change_count") == 0, "base").when(F.col("c.op") == "delete", "deleted").otherwise("change")
+    return found.select(
+        "key", "revision", F.row_number().over(by_revision).alias("position"), "in_dump", "change_count",
+        "c.op", "c.changed_at", F.when(F.lead("key").over(by_revision).isNull(), end).alias("outcome"),
+    )
+
+
 def validate_change_feed(changes: DataFrame) -> DataFrame:
     """Per distinct change: valid flag and the reason an upsert fails, if any."""
     checked = dedup_change_feed(changes).select("change_id", change_reason().alias("reason"))
@@ -119,16 +137,18 @@ def upsert_edition_changes(editions: DataFrame, changes: DataFrame, carry: list[
     revision is at least the base revision: a delete removes the key, an upsert
     replaces the six value fields and the revision (NULLs included). Otherwise
     the base row stays. ``carry`` names extra base columns kept on every row
-    (NULL for keys that only exist in the feed).
+    (NULL for keys that only exist in the feed, but their first change is their creation).
 
     Both sides are reduced to one row per key before the full outer join, so the
     join is one-to-one and a key with many changes cannot skew it.
     """
     carry = carry or []
     base = latest_base_records(editions, ["key", *VALUE_FIELDS, *carry, "revision"])
-    win = winning_changes(dedup_change_feed(changes), ["op", *VALUE_FIELDS])
+    win = winning_changes(changes, ["op", *VALUE_FIELDS])
     b = base.select("key", *[F.col(c).alias(f"b_{c}") for c in base.columns if c != "key"])
     w = win.select("key", *[F.col(c).alias(f"w_{c}") for c in win.columns if c != "key"])
+    if "created" in carry:
+        w = w.join(changes.groupBy("key").agg(F.min("changed_at").alias("w_first")), "key")
     joined = b.join(w, "key", "full_outer")
     applies = F.col("w_op").isNotNull() & (
         F.col("b_revision").isNull() | (F.col("w_revision") >= F.col("b_revision"))
@@ -138,5 +158,11 @@ def upsert_edition_changes(editions: DataFrame, changes: DataFrame, carry: list[
     for c in [*VALUE_FIELDS, "revision"]:
         out.append(F.when(applies, F.col(f"w_{c}")).otherwise(F.col(f"b_{c}")).alias(c))
     out.append(F.when(applies, F.lit("change")).otherwise(F.lit("base")).alias("source"))
-    out += [F.col(f"b_{c}").alias(c) for c in carry]
+    for c in carry:
+        value = F.col(f"b_{c}")
+        if c == "created":
+            first = F.date_format(F.to_utc_timestamp("w_first", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            new = F.struct(F.lit("/type/datetime").alias("type"), first.alias("value"))
+            value = F.when(F.col("b_revision").isNull(), new).otherwise(value)
+        out.append(value.alias(c))
     return kept.select(*out)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.dates import created_date, created_timestamp, publish_year
+from folio.functions.dates import created_date, created_timestamp, publish_year, standalone_year
 
 # The seven analysis fields, in curated column order.
 ANALYSIS_FIELDS = [
@@ -153,11 +153,29 @@ def filter_created_year(records: DataFrame, lo: int = 1950, hi: int = 2021) -> D
     return records.where(F.col("created_year").between(lo, hi))
 
 
+def valid_records(records: DataFrame, rules: CleaningRules = CleaningRules(), skip: str | None = None) -> DataFrame:
+    """Rows whose analysis fields meet every rule, but for the one named by ``skip``."""
+    for name, keep in rules.steps():
+        if name != skip:
+            records = records.where(keep)
+    return records
+
+
 def clean_catalog(editions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Raw edition records to the curated catalog (the 12 curated columns)."""
-    records = dedup_records(select_fields(editions))
-    for _, keep in rules.steps():
-        records = records.where(keep)
+    records = valid_records(dedup_records(select_fields(editions)), rules)
     records = with_publish_year(records)
     records = with_created_parts(records)
     return records.select(*CURATED_FIELDS)
+
+
+def recover_unread_years(editions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Records that the catalog loses only because their publication date does not end in a year.
+
+    The year is the first run of exactly four digits in the date. No row is in the
+    curated catalog, so the two tables can be put end to end.
+    """
+    year = standalone_year(F.col("publish_date"))
+    records = valid_records(dedup_records(select_fields(editions)), rules, skip="publish_year")
+    unread = records.where(~F.substring("publish_date", -4, 4).rlike("^[0-9]{4}$") & (year > rules.publish_after))
+    return with_created_parts(unread.withColumn("publish_year", year)).select(*CURATED_FIELDS)

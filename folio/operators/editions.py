@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import distinct_present
+from folio.functions.dates import publish_year
 from folio.functions.text import fold_trim
-from folio.operators.cleaning import ANALYSIS_FIELDS
+from folio.operators.cleaning import ANALYSIS_FIELDS, CleaningRules, valid_records
 from folio.operators.relational import top_k
 
 
@@ -66,3 +67,60 @@ def top_subjects(editions: DataFrame, k: int = 20) -> DataFrame:
     pairs = editions.select("key", F.explode(distinct_present("subjects")).alias("subject")).distinct()
     counts = pairs.groupBy("subject").agg(F.count(F.lit(1)).alias("subject_count"))
     return top_k(counts, [F.desc("subject_count"), F.asc("subject")], k)
+
+
+def build_works_table(editions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """One record per work, gathered from its valid editions.
+
+    The title is the one on most edition keys; authors and genres are listed once each.
+    Every part is counted from distinct values first, so a work with very many
+    editions reaches the last aggregation as few rows.
+    """
+    work = F.try_element_at(F.col("works"), F.lit(1))["key"]
+    rows = editions.select("key", *ANALYSIS_FIELDS[:-1], F.col("created.value").alias("created"), work.alias("work"))
+    rows = valid_records(rows, rules).where(F.col("work").isNotNull())
+    titles = rows.select("work", "title", "key").distinct().groupBy("work", "title").agg(F.count(F.lit(1)).alias("n"))
+    best = titles.groupBy("work").agg(F.min(F.struct(-F.col("n"), "title"))["title"].alias("title"))
+    spans = rows.groupBy("work").agg(
+        F.count_distinct("key").alias("edition_count"),
+        F.min(publish_year("publish_date")).alias("first_publish_year"),
+        F.max(publish_year("publish_date")).alias("last_publish_year"),
+    )
+
+    def marked(kind, values):
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    listed = F.concat(marked("author", distinct_present(F.transform("authors", lambda a: a["key"]))), marked("genre", distinct_present("genres")))
+    values = rows.select("work", F.explode(listed).alias("v")).select("work", "v.*").distinct()
+    lists = values.groupBy("work").agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("kind") == k, F.col("value")))).alias(f"{k}s") for k in ("author", "genre")]
+    )
+    none = F.array().cast("array<string>")
+    return spans.join(best, "work").join(lists, "work", "left").select(
+        "work", "title", F.coalesce("authors", none).alias("authors"), F.coalesce("genres", none).alias("genres"),
+        "edition_count", "first_publish_year", "last_publish_year",
+    )
+
+
+def profile_fields(df: DataFrame) -> DataFrame:
+    """Per column: NULL, empty and filled rows, and the exact number of distinct values.
+
+    Values are told apart by a 256-bit digest of their JSON text. Equal ones are counted
+    together before the shuffle, which moves digests instead of values.
+    """
+
+    def described(field):
+        c, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        empty = c == "" if kind == "string" else F.size(c) == 0 if kind in ("array", "map") else F.lit(False)
+        state = F.when(c.isNull(), "null").when(empty, "empty").otherwise("filled")
+        text = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})
+        digest = F.when(c.isNotNull(), F.unhex(F.sha2(text, 256)))
+        return F.struct(F.lit(field.name).alias("field"), state.alias("state"), digest.alias("digest"))
+
+    values = df.select(F.explode(F.array(*[described(f) for f in df.schema])).alias("v")).select("v.*")
+    counted = values.groupBy("field", "state", "digest").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_that_are(state):
+        return F.coalesce(F.sum(F.when(F.col("state") == state, F.col("n"))), F.lit(0)).alias(f"{state}_rows")
+
+    return counted.groupBy("field").agg(*map(rows_that_are, ("null", "empty", "filled")), F.count("digest").alias("distinct_values"))

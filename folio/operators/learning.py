@@ -35,7 +35,15 @@ def training_rows(records: DataFrame) -> DataFrame:
     return _text(labelled.where(F.col("label_text").isNotNull() & (F.col("label_text") != "")))
 
 
-def fit_genre_model(train: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0):
+def bounded_training_rows(train: DataFrame, max_rows: int, max_genres: int) -> DataFrame:
+    """At most ``max_rows`` training rows, picked by hash, of their ``max_genres`` most common genres."""
+    picked = train.orderBy(F.xxhash64("key", "label_text"), "key", "label_text").limit(max_rows)
+    sizes = picked.groupBy("label_text").agg(F.count(F.lit(1)).alias("_n"))
+    common = sizes.orderBy(F.desc("_n"), "label_text").limit(max_genres).select("label_text")
+    return picked.join(F.broadcast(common), "label_text", "left_semi")
+
+
+def fit_genre_model(train: DataFrame, num_features: int = 1 << 12, smoothing: float = 1.0):
     """Fit tokenizer -> hashed word counts -> multinomial naive Bayes on ``training_rows``.
 
     Returns (labels, model): the canonical genre of each class index and the
@@ -65,11 +73,15 @@ def suggest_genres(labels: list[str], model: PipelineModel, records: DataFrame)
     )
 
 
-def genre_classifier(editions: DataFrame) -> DataFrame:
+def genre_classifier(editions: DataFrame, max_rows: int = 200_000, max_genres: int = 1000) -> DataFrame:
     """Suggest a genre for every edition whose genre list is missing, learning
-    from the titles and subjects of editions that have one."""
+    from the titles and subjects of editions that have one.
+
+    The model learns from at most ``max_rows`` (record, genre) rows and knows at most
+    ``max_genres`` genres, so it has 33 MB of weights at most, whatever the catalog's size.
+    """
     records = editions.select("key", "title", "subjects", "genres")
-    labels, model = fit_genre_model(training_rows(records))
+    labels, model = fit_genre_model(bounded_training_rows(training_rows(records), max_rows, max_genres))
     missing = records.where(F.col("genres").isNull()).select("key", "title", "subjects")
     return suggest_genres(labels, model, missing)
 

@@ -18,13 +18,14 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
 
 
 def splittable_key(df: DataFrame, key: str) -> DataFrame:
-    """Make a join on the text column ``key`` of an aggregated table shuffle both of its sides.
+    """Make a join on the text or array column ``key`` of an aggregated table shuffle both of its sides.
 
     Spark splits the rows of a hot key over several tasks only where both sides of a
     join come straight from a shuffle. A table that was grouped by the key is already
     in place and would prevent that; with the key computed anew, it is sent again.
     """
-    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
+    nothing = F.lit("") if df.schema[key].dataType.typeName() == "string" else F.slice(key, 1, 0)
+    return df.withColumn(key, F.concat(F.col(key), nothing))
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on) -> DataFrame:

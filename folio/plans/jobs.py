@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import reports as R
-from folio.operators.changes import upsert_edition_changes, validate_change_feed
-from folio.operators.cleaning import CleaningRules, clean_catalog
+from folio.operators.changes import change_reason, dedup_change_feed, upsert_edition_changes, validate_change_feed
+from folio.operators.cleaning import ANALYSIS_FIELDS, CleaningRules, clean_catalog
 from folio.sources.json_lines import parse_dump_lines
 from folio.sources.snapshots import scan_snapshot, verify_snapshot, write_observed, write_snapshot
 
@@ -98,6 +98,26 @@ def publish(
     return spark.createDataFrame(rows, "report string, row_count bigint")
 
 
+def refresh_catalog(
+    spark: SparkSession, editions: DataFrame, lines: DataFrame, curated_path: str, quarantine_path: str,
+    rules: CleaningRules = CleaningRules(), format: str = "parquet",
+) -> DataFrame:
+    """Fold newly staged dump lines into the curated catalog, stored and verified like :func:`curate`.
+
+    The catalog is built from all records together, so files may arrive in any order or twice.
+    """
+    good, bad = parse_dump_lines(lines)
+    write_snapshot(bad, quarantine_path, format)
+    records = editions.select(*ANALYSIS_FIELDS).unionByName(good.select(*ANALYSIS_FIELDS))
+    return curate(spark, records, curated_path, rules, format)
+
+
+def store(spark: SparkSession, table: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+    """Store a table in full and return it as stored."""
+    write_snapshot(table, path, format)
+    return scan_snapshot(spark, path, format)
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     raw: str
@@ -115,12 +135,10 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, paths: IngestPaths, forma
 
 def validate_changes(spark: SparkSession, changes: DataFrame, quarantine_path: str, format: str = "parquet") -> DataFrame:
     """Validate every distinct change; store the failures with their reason."""
-    checked = validate_change_feed(changes)
-    failed = checked.where(~F.col("valid")).join(
-        changes.dropDuplicates(["change_id"]), "change_id"
-    )
+    checked = dedup_change_feed(changes).withColumn("reason", change_reason())
+    failed = checked.where(F.col("reason").isNotNull()).select("change_id", F.lit(False).alias("valid"), "reason", *[c for c in changes.columns if c != "change_id"])
     write_snapshot(failed, quarantine_path, format)
-    return checked
+    return validate_change_feed(changes)
 
 
 def merge_changes(
@@ -144,7 +162,7 @@ def curate_merged(
     """Keep the curated catalog current: merge the feed, then clean the result.
 
     Records keep their creation time from the edition dump; keys that exist only
-    in the feed have none and are removed by the required-fields rule.
+    in the feed count as created by their first change.
     """
     merged = merge_changes(spark, editions, changes, merged_path, carry=["created"])
     return clean_catalog(merged, rules)

@@ -17,6 +17,7 @@ from folio.operators import authors as AU
 from folio.operators import changes as CH
 from folio.operators import cleaning as CL
 from folio.operators import editions as ED
+from folio.operators import genres as GE
 from folio.operators import graph as G
 from folio.operators import learning as L
 from folio.operators import quality as Q
@@ -489,3 +490,63 @@ def curate_merged_catalog(spark, data_dir):
     return jobs.curate_merged(
         spark, editions(spark, data_dir), edition_changes(spark, data_dir), fresh_path(spark, "merged")
     )
+
+
+def edition_revision_history(spark, data_dir):
+    """Revisions of every edition key in the dump and the edit feed, to audit the merge."""
+    return CH.edition_revision_history(editions(spark, data_dir), edition_changes(spark, data_dir))
+
+
+# ---------------------------------------------------- works, people and spellings
+
+
+def build_works_table(spark, data_dir):
+    """One stored record per work, gathered from its curated editions."""
+    return jobs.store(spark, ED.build_works_table(editions(spark, data_dir)), fresh_path(spark, "works"))
+
+
+def catalog_with_author_names(spark, data_dir):
+    """The curated catalog with author names in place of author keys."""
+    return AU.catalog_with_author_names(curated_catalog(spark, data_dir), authors(spark, data_dir))
+
+
+def unify_duplicate_authors(spark, data_dir):
+    """The curated catalog with one author key per person; returns the stored table."""
+    unified = AU.unify_duplicate_authors(curated_catalog(spark, data_dir), authors(spark, data_dir))
+    return jobs.store(spark, unified, fresh_path(spark, "unified"))
+
+
+def standardize_genres(spark, data_dir):
+    """Every genre text of the catalog with its standard spelling and that genre's book count."""
+    return GE.standardize_genres(curated_catalog(spark, data_dir))
+
+
+def profile_editions(spark, data_dir):
+    """How well every field of the raw edition records is filled."""
+    return ED.profile_fields(editions(spark, data_dir))
+
+
+def recover_unread_years(spark, data_dir):
+    """Records lost to the catalog only because their publication date does not end in its year."""
+    return CL.recover_unread_years(editions(spark, data_dir))
+
+
+def lookup_by_key(
+    spark, data_dir, value: str = "/books/E000000000000M", column: str = "key",
+    columns: tuple[str, ...] = ("key", "title", "authors", "publish_date", "revision"),
+):
+    """Chosen columns of the editions whose ``column`` equals ``value``."""
+    return REL.lookup_by_key(editions(spark, data_dir), column, value, list(columns))
+
+
+def scan_json(spark, data_dir):
+    """Every staged dump line as a record; only what cannot be read is NULL."""
+    return JL.read_leniently(read_table(spark, data_dir, DUMP_LINES))
+
+
+def refresh_catalog_from_dump(spark, data_dir):
+    """Curated catalog of the edition records and the staged dump lines; returns the stored table."""
+    root = fresh_path(spark, "refresh")
+    return jobs.refresh_catalog(
+        spark, editions(spark, data_dir), read_table(spark, data_dir, DUMP_LINES), f"{root}/catalog", f"{root}/quarantine"
+    )

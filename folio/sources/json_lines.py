@@ -68,16 +68,14 @@ def _string_ok(kind: Column) -> Column:
     return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def _kinds_conform(v: Column) -> Column:
-    """True when every text-typed position holds a JSON string or null."""
-    ok = F.schema_of_variant(v).startswith("OBJECT<")
-    for f in ("key", "title", "publish_date"):
-        ok = ok & _string_ok(_kind(v, f"$.{f}"))
+def _fields_conform(v: Column) -> dict[str, Column]:
+    """For each field with text in it: true when all its text positions hold a JSON string or null."""
+    ok = {f: _string_ok(_kind(v, f"$.{f}")) for f in ("key", "title", "publish_date")}
     for f in ("genres", "publishers"):
         k = _kind(v, f"$.{f}")
-        ok = ok & (k.isNull() | k.isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>"))
+        ok[f] = k.isNull() | k.isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>")
     created = _kind(v, "$.created")
-    ok = ok & (
+    ok["created"] = (
         created.isNull()
         | (created == "VOID")
         | (created.startswith("OBJECT<") & _string_ok(_kind(v, "$.created.type")) & _string_ok(_kind(v, "$.created.value")))
@@ -90,23 +88,57 @@ def _kinds_conform(v: Column) -> Column:
         return e.isNull() | (ek == "VOID") | (ek.startswith("OBJECT<") & _string_ok(key_kind))
 
     authors = _kind(v, "$.authors")
-    ok = ok & (authors.isNull() | (authors == "VOID") | F.coalesce(F.forall(elems, author_ok), F.lit(False)))
+    ok["authors"] = authors.isNull() | (authors == "VOID") | F.coalesce(F.forall(elems, author_ok), F.lit(False))
+    return ok
+
+
+def _kinds_conform(v: Column) -> Column:
+    """True when every text-typed position of an object holds a JSON string or null."""
+    ok = F.schema_of_variant(v).startswith("OBJECT<")
+    for fits in _fields_conform(v).values():
+        ok = ok & fits
     return F.coalesce(ok, F.lit(False))
 
 
+def _only_value(text: Column) -> Column:
+    """The JSON value of a line that holds exactly one, else NULL.
+
+    Spark's JSON readers stop after the first value. Put into a list with one more
+    element, a line that holds anything but one value is no longer two elements.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == "end")
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def _is_blank(text: Column) -> Column:
+    return text.isNull() | text.rlike(r"(?U)^\s*$")
+
+
+def read_leniently(lines: DataFrame) -> DataFrame:
+    """Every line that is not blank as a record, in which only what cannot be read is NULL.
+
+    A field counts as a whole: one part of the wrong type makes it NULL and leaves the others.
+    """
+    rows = lines.where(~_is_blank(F.col("line"))).select("file_name", "line_no", _only_value(F.col("line")).alias("v"))
+    v = F.col("v")
+    fits = _fields_conform(v)
+
+    def value(field: T.StructField) -> Column:
+        kind = _kind(v, f"$.{field.name}")
+        ok = fits.get(field.name, kind == "BIGINT") & F.schema_of_variant(v).startswith("OBJECT<")
+        return F.when(ok, F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())).alias(field.name)
+
+    return rows.select("file_name", "line_no", *[value(f) for f in EDITION_RECORD_SCHEMA])
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_status`` (blank, good or bad) and the parsed ``_rec`` struct."""
     with_corrupt = T.StructType(EDITION_RECORD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     text = F.col(line_col)
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    # Spark's JSON readers stop after the first value. Put into a list with one more
-    # element, a line that holds anything but one value is no longer two elements.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == "end")
-    v = F.try_variant_get(listed, "$[0]", "variant")
-    blank = text.isNull() | text.rlike(r"(?U)^\s*$")
-    good = F.coalesce(alone, F.lit(False)) & parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(v)
-    status = F.when(blank, "blank").when(good, "good").otherwise("bad")
+    good = parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(_only_value(text))
+    status = F.when(_is_blank(text), "blank").when(good, "good").otherwise("bad")
     return lines.withColumn("_rec", parsed).withColumn("_status", status)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,8 +20,18 @@ def _norm(path: str) -> str:
     return os.path.normpath(p) if "://" not in p else p
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise if ``path`` is, contains, or lies inside a file ``df`` reads."""
+    """Raise if ``path`` is, contains, or lies inside a file ``df`` reads.
+
+    A path where nothing is yet cannot hold input, so only replacing a table lists files.
+    """
+    if not _exists(df.sparkSession, path):
+        return
     target = _norm(path)
     for f in df.inputFiles():
         src = _norm(unquote(f))  # Spark lists its input files URL-encoded
@@ -40,6 +50,12 @@ def write_snapshot(df: DataFrame, path: str, format: str = "parquet", num_files:
     refuse_own_input(df, path)
     out = df.repartition(num_files) if num_files else df
     out.write.format(format).mode("overwrite").save(path)
+    if num_files and data_file_count(df.sparkSession, path, format) < num_files:
+        # Every task deals its rows out from a file of its own choice, so a handful of rows
+        # can miss a file. Only a table that small gets here, and its rows are numbered.
+        place = F.row_number().over(Window.orderBy(F.lit(0))) % num_files
+        numbered = df.withColumn("file place", place).repartitionById(num_files, F.col("file place"))
+        numbered.drop("file place").write.format(format).mode("overwrite").save(path)
 
 
 def scan_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:

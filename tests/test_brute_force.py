@@ -301,6 +301,9 @@ def test_merged_catalog_matches_python(spark, odd_dir, odd_tables):
         k = (c["revision"], c["changed_at"], c["change_id"])
         if c["key"] not in winners or k > winners[c["key"]][0]:
             winners[c["key"]] = (k, c)
+    first = {}
+    for c in feed:
+        first[c["key"]] = min(c["changed_at"], first.get(c["key"], c["changed_at"]))
     merged = {}
     for key in set(base) | set(winners):
         b = base.get(key)
@@ -309,7 +312,7 @@ def test_merged_catalog_matches_python(spark, odd_dir, odd_tables):
             if w["op"] == "delete":
                 continue
             row = {f: w[f] for f in fields}
-            row["created"] = b["created"] if b else None
+            row["created"] = b["created"] if b else {"value": first[key].isoformat(timespec="microseconds")}
         else:
             row = {f: b[f] for f in fields}
             row["created"] = b["created"]

@@ -102,3 +102,14 @@ def test_merge_twice_gives_same_table(spark, sf_small, tmp_path):
     assert a == b
     merged = SN.scan_snapshot(spark, path)
     assert merged.count() == merged.select("key").distinct().count()
+
+
+def test_few_rows_still_fill_every_file(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for n in range(5):
+            path = str(tmp_path / f"few {n}")
+            SN.write_snapshot(spark.range(5).repartition(5), path, num_files=4)
+            assert SN.data_file_count(spark, path) == 4 and SN.scan_snapshot(spark, path).count() == 5
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
