@@ -2,20 +2,22 @@
 except the Unicode normalizers in :mod:`folio.functions.text`)."""
 
 from folio.functions.dates import (
-    standalone_year,
+    birth_year,
     created_date,
     created_timestamp,
     publish_month,
     publish_year,
+    standalone_year,
 )
 from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
 
 __all__ = [
-    "standalone_year",
+    "birth_year",
     "created_date",
     "created_timestamp",
     "publish_month",
     "publish_year",
+    "standalone_year",
     "author_keys",
     "distinct_present",
     "sorted_pairs",

@@ -83,3 +83,8 @@ def standalone_year(text) -> Column:
     """First run of exactly four ASCII digits not inside a longer digit run."""
     found = F.regexp_extract(_col(text), r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
     return F.when(found != "", found.cast("int"))
+
+
+def birth_year(birth_date) -> Column:
+    """Year of a free-text birth date: the first that stands alone."""
+    return standalone_year(birth_date)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys
-from folio.functions.dates import standalone_year
+from folio.functions.dates import birth_year
 from folio.functions.text import normalize_text
 from folio.operators.cleaning import ANALYSIS_FIELDS
 from folio.operators.relational import semi_join, splittable_key
@@ -30,7 +30,7 @@ def latest_author_records(authors: DataFrame, fields: list[str] = AUTHOR_FIELDS)
 def author_birth_years(authors: DataFrame) -> DataFrame:
     """Birth year (first standalone run of four ASCII digits) per author key."""
     latest = latest_author_records(authors, ["key", "birth_date", "revision"])
-    return latest.select("key", "birth_date", standalone_year(F.col("birth_date")).alias("birth_year"))
+    return latest.select("key", "birth_date", birth_year(F.col("birth_date")).alias("birth_year"))
 
 
 def shared_author_names(authors: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def author_persons(authors: DataFrame) -> DataFrame:
     Keys belong together if their normalised names are equal and their birth years do not differ.
     """
     latest = latest_author_records(authors, ["key", "name", "birth_date", "revision"]).select(
-        "key", normalize_text(F.col("name")).alias("name_norm"), standalone_year(F.col("birth_date")).alias("birth_year")
+        "key", normalize_text(F.col("name")).alias("name_norm"), birth_year(F.col("birth_date")).alias("birth_year")
     )
     same = latest.groupBy("name_norm").agg(
         F.min("key").alias("_first"), F.min("birth_year").alias("_lo"), F.max("birth_year").alias("_hi")

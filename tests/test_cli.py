@@ -22,12 +22,14 @@ def test_curate_then_publish(spark, sf_small, tmp_path):
 def test_stream_command_catches_up(spark, sf_small, tmp_path):
     from pyspark.sql import functions as F
 
+    from folio.streaming import edits
+
     staged, out = str(tmp_path / "staged"), str(tmp_path / "out")
     feed = spark.read.parquet(f"{sf_small}/edition_changes.parquet")
     feed.write.parquet(staged)
     main(["stream-hourly", "--staged", staged, "--out", out])
-    total = spark.read.parquet(f"{out}/table").groupBy("window_start", "op").agg(F.max_by("change_count", "batch_id").alias("n"))
-    assert total.agg(F.sum("n")).first()[0] == feed.select("change_id").distinct().count()
+    counts = edits.read_hourly_change_counts(spark, f"{out}/table")
+    assert counts.agg(F.sum("change_count")).first()[0] == feed.select("change_id").distinct().count()
 
 
 def test_curate_from_json_dump(spark, tmp_path):
