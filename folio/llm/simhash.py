@@ -133,26 +133,34 @@ def links(prints: DataFrame, radius: int = 4, group_rows: int = 4096) -> DataFra
     return spread.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "u long, v long").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, carry: list[str], shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The columns in ``carry`` (``doc_id`` among them), ``fingerprint`` and ``component_id``, the
-    smallest id in the document's group."""
+def _labelled(documents: DataFrame, carry: list[str], shingle: int, radius: int) -> DataFrame:
+    """The columns in ``carry``, ``fingerprint``, ``component_id`` and ``group label``, a fingerprint
+    that every group has to itself, with or without ids."""
     ensure_checkpoint_dir(documents.sparkSession)
     rows = add_fingerprints(documents, carry, shingle).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     label = component_labels(links(prints, radius)).withColumnRenamed("v", "fingerprint")
     labelled = prints.join(label, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group label")
     )
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(names, "component").select("fingerprint", "component_id").checkpoint()
-    return rows.join(groups, "fingerprint").select(*carry, "fingerprint", "component_id")
+    names = labelled.groupBy("group label").agg(F.min("first_id").alias("component_id"))
+    groups = labelled.join(names, "group label").select("fingerprint", "component_id", "group label").checkpoint()
+    return rows.join(groups, "fingerprint").select(*carry, "fingerprint", "component_id", "group label")
+
+
+def near_duplicate_groups(documents: DataFrame, carry: list[str], shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The columns in ``carry`` (``doc_id`` among them), ``fingerprint`` and ``component_id``, the
+    smallest id in the document's group."""
+    return _labelled(documents, carry, shingle, radius).drop("group label")
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document with the smallest id of every group, whole. Of rows that repeat an id and its
-    text one stays; a group without any id keeps one row for each of its texts."""
+    """The document with the smallest id of every group, whole, or any one if the group has no ids.
+
+    Groups are told apart by their texts, so unrelated documents all stay, even if they lack an
+    id or share one. Of rows that repeat an id and its text one stays."""
     named = documents.withColumn("text key", F.xxhash64("text"))
-    groups = near_duplicate_groups(named, ["doc_id", "text key"], shingle, radius)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.min("text key").alias("text key"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text key")).alias("first")
+    stay = _labelled(named, ["doc_id", "text key"], shingle, radius).groupBy("group label").agg(first).select("first.*")
     same = [named[c].eqNullSafe(stay[c]) for c in ("doc_id", "text key")]
     return named.join(stay, same[0] & same[1], "left_semi").dropDuplicates(["doc_id", "text key"]).select(*[F.col(f"`{c}`") for c in documents.columns])

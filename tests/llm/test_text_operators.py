@@ -73,6 +73,15 @@ def test_simhash_groups_equal_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in got})
 
 
+def test_unrelated_documents_stay_without_ids_or_with_a_shared_one(spark):
+    r = random.Random(6)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(60)) for _ in range(8)]
+    rows = [*((None, t) for t in texts[:5]), (None, texts[0]), (7, texts[5]), (7, texts[6]), (8, texts[6]), (None, texts[7]), (9, texts[7])]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [*((None, t) for t in texts[:5]), (7, texts[5]), (7, texts[6]), (9, texts[7])]
+    assert Counter(map(tuple, kept)) == Counter(expected)
+
+
 def test_links_reach_as_far_as_all_pairs_in_large_groups(spark):
     r = random.Random(1)
     center = r.getrandbits(64)
