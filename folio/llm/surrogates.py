@@ -8,9 +8,9 @@ keep their validity, and known first names are replaced by others of the same ge
 
 Surrogates come from a keyed permutation of all strings of one format, so one entity gets
 the same surrogate everywhere and two entities never get the same one, without any table
-of what was replaced. If a surrogate happens to be another entity of the same text, the
-permutation is applied again until it is not. Later mentions of a name, in part or
-without the form of address, are replaced alike.
+of what was replaced. A surrogate may happen to be what another entity was called before;
+that one has a surrogate of its own, so the two stay apart. Later mentions of a name, in
+part or without the form of address, are replaced alike.
 
 Rows are handled one by one in a single pass. A null text stays null, a text without
 personal data stays as it is. Whoever holds the key can reproduce the surrogates, so keep
@@ -144,7 +144,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     body = value[len(prefix) : len(value) - len(ending)]
     letters = next((a for a in (HEX, UPPER_HEX) if kind == "key" and not prefix and set(body) <= a.keys()), LETTERS)
     new = permute(body, key, letters)
-    while kind == "card" and luhn_valid(new) != luhn_valid(body):
+    while (kind == "card" and luhn_valid(new) != luhn_valid(body)) or (kind == "name" and new in FIRST_NAMES):
         new = permute(new, key, letters)
     return prefix + new + ending
 
@@ -152,13 +152,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many entities of each kind were replaced."""
     counts: dict[str, int] = {}
-    found = find_entities(text)
-    present = {v for _, v, _ in found}
     out, at = [], 0
-    for start, value, kind in found:
+    for start, value, kind in find_entities(text):
         new = surrogate(kind, value, key)
-        while new in present and new != value:
-            new = surrogate(kind, new, key)
         out += [text[at:start], new]
         at = start + len(value)
         counts[kind] = counts.get(kind, 0) + 1

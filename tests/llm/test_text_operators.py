@@ -207,6 +207,14 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_format(spark):
     assert [r.text for r in surrogates.replace_personal_data(docs.coalesce(1), "key").collect()] == [None, "clean text", new]
 
 
+def test_people_named_in_one_text_stay_apart():
+    for names in (surrogates.MALE, surrogates.FEMALE, surrogates.MALE_CYRILLIC, surrogates.FEMALE_CYRILLIC):
+        new, _ = surrogates.replace_entities(", ".join(f"Dr {n}" for n in names), b"key")
+        people = [x.removeprefix("Dr ") for x in new.split(", ")]
+        assert sorted(people) == sorted(names) and not any(a == b for a, b in zip(people, names))
+        assert people == [surrogates.replace_entities(f"Dr {n}", b"key")[0].removeprefix("Dr ") for n in names]
+
+
 def test_named_secrets_are_replaced():
     text = 'login password=e3b0c442ed98, token = "Abc_42xyz" and the secret: nobody knows'  # made up for this test
     new, counts = surrogates.replace_entities(text, b"key")
