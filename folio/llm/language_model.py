@@ -6,9 +6,11 @@ probability the network gives, and within a class they are as likely as their sm
 count. So every text has a proper probability, words never seen before included. The sum
 of smoothed word probabilities without any context is given as a base to compare with.
 
-The network learns from a sample of about ``fit_documents`` training documents. Counts
-and scores cover every document whole: the state is carried from one window of words to
-the next until the text ends. The counts of the ``max_shared`` most frequent words go to
+The network learns from every training document, inside the tasks that read them. In each
+of several rounds all tasks start from the same weights and learn from their share of the
+documents, and the mean of their weights, by words read, starts the next round. Each
+document has its turn in one round, or in more if there are few words. Scores cover every
+document whole: the state is carried from one window of words to the next until the text ends. The counts of the ``max_shared`` most frequent words go to
 every task; counts of rarer words meet the documents that use them in a join.
 
 Words are runs of bytes other than ASCII white space, A-Z in lower case, and each text has
@@ -78,6 +80,7 @@ class Model:
     number: np.ndarray  # a word's number in the network; spelling classes follow the words
     rest_log: np.ndarray  # log10 of the smoothed size of each spelling class
     end_count: int
+    n_learnt: int = 0  # words and ends that the network has learnt from, with repeats
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's count, or -1 if it is not at hand, and its number in the network."""
@@ -100,17 +103,57 @@ def _shared_from(counts: DataFrame, most: int) -> int:
     return least
 
 
+def _learn(training: DataFrame, model: Model, n_words: int, rounds: int = 6, few_words: int = 3_000_000, block: int = 2048) -> None:
+    """Train the model's network on all documents; with fewer than ``few_words``, repeatedly."""
+    spark = training.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    passes = min(rounds, -(-few_words // n_words))
+    turn = F.xxhash64("doc_id", "text")
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for part in slices(batches, "text"):
+            words = split_words(texts_of(part["text"]), lower=True)
+            yield np.insert(shared.value.look_up(words)[1], words.first[:-1], 0)
+
+    def mean(tasks: pa.Table) -> pa.Table:
+        n = tasks["n"].to_numpy()
+        weights = tasks["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        order = np.argsort(n)  # so that sums do not depend on which task ends first
+        weights = np.average(weights[order], axis=0, weights=n[order]).astype(np.float32)
+        return pa.table({"block": tasks["block"][:1], "n": pa.array([n.sum()]), "weights": pa.array([weights], pa.list_(pa.float32()))})
+
+    for r in range(rounds):
+        start = spark.sparkContext.broadcast(model.network)
+
+        def train(batches: Iterator[pa.RecordBatch], start=start, rate=0.01 * (1 - r / rounds)) -> Iterator[pa.RecordBatch]:
+            network = start.value.copy()
+            n = network.train(numbered(batches), rate)
+            if n:
+                flat = network.flat()
+                blocks = [flat[a : a + block] for a in range(0, len(flat), block)]
+                columns = [pa.array(range(len(blocks)), pa.int32()), pa.array([n] * len(blocks), pa.int64()), pa.array(blocks, pa.list_(pa.float32()))]
+                yield pa.record_batch(columns, names=["block", "n", "weights"])
+
+        now = training.where(F.pmod(turn + r, F.lit(rounds)) < passes).select("text")
+        learnt = now.mapInArrow(train, "block int, n long, weights array<float>").groupBy("block").applyInArrow(mean, "block int, n long, weights array<float>")
+        blocks = sorted(learnt.collect())  # as many as the network has, whatever the number of tasks
+        if blocks:
+            model.n_learnt += blocks[0].n
+            model.network = model.network.copy(np.concatenate([np.array(b.weights, np.float32) for b in blocks]))
+        start.destroy()
+    shared.destroy()
+
+
 def fit(
     training: DataFrame,
     counts: DataFrame,
-    fit_documents: int = 1500,
     modelled: int = 3000,
     classes: int = 30,
     hidden: int = 24,
     max_shared: int = 500_000,
     seed: int = 5,
 ) -> Model | None:
-    """Train on about ``fit_documents`` documents with small hashes; None if there are no words."""
+    """Train on all documents of ``training``, whose words ``counts`` has; None if there are no words."""
     n_texts = training.count()
     shared = counts.where(F.col("n") >= _shared_from(counts, max_shared)).toPandas().sort_values(["n", "key"], ascending=[False, True])
     if not len(shared):
@@ -132,12 +175,7 @@ def fit(
         np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1)),
         n_texts,
     )
-    share = int(min(1.0, fit_documents / n_texts) * (1 << 32))
-    chosen = F.xxhash64("doc_id", "text").bitwiseAND((1 << 32) - 1) < share
-    sample = sorted(r.text or "" for r in training.where(chosen).select("text").collect())
-    words = split_words([t.encode() for t in sample], lower=True)
-    numbers = model.look_up(words)[1]
-    network.train([np.append(0, numbers[a:b]) for a, b in zip(words.first, words.first[1:])])
+    _learn(training, model, int(sizes[:, 0].sum() + n[:top].sum()))
     return model
 
 

@@ -7,18 +7,25 @@ does not tell apart; what happens within those is up to the caller.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    with np.errstate(over="ignore"):  # an infinite exponential gives the right limit
+        return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen column of every row, and all probabilities, in place of x."""
+    x -= x.max(1, keepdims=True)
+    logs = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    x /= total[:, None]
+    return logs - np.log(total), x
 
 
 @dataclass
@@ -51,6 +58,17 @@ class Network:
         }
         return cls(edges, rest, hidden, weights)
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def copy(self, flat: np.ndarray | None = None) -> Network:
+        """A network of the same shape with these weights, or its own."""
+        flat = self.flat() if flat is None else flat
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        weights = {k: flat[e - w.size : e].reshape(w.shape) for (k, w), e in zip(self.weights.items(), ends)}
+        return Network(self.edges, self.rest, self.hidden, weights)
+
     def class_of(self, word: np.ndarray) -> np.ndarray:
         modelled = self.edges[-1]
         inside = np.searchsorted(self.edges, word, side="right") - 1
@@ -61,18 +79,16 @@ class Network:
         x, a = w["input"][word] + w["gate"], h @ w["state"]
         gates = _sigmoid(x[:, : 2 * n] + a[:, : 2 * n])
         keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + reset * a[:, 2 * n :])
+        new = 2 * _sigmoid(2 * (x[:, 2 * n :] + reset * a[:, 2 * n :])) - 1  # the hyperbolic tangent, in less time
         return new + keep * (h - new), (h, keep, reset, new, a[:, 2 * n :])
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target, and the gradient of its negative by h."""
         w, group = self.weights, self.class_of(target)
-        rows = np.arange(len(h))
-        logs = _log_softmax(h @ w["class"] + w["class_bias"])
-        out, back = logs[rows, group], None
+        out, d = _softmax(h @ w["class"] + w["class_bias"], group)
+        back = None
         if grads is not None:
-            d = np.exp(logs)
-            d[rows, group] -= 1
+            d[np.arange(len(h)), group] -= 1
             grads["class"] += h.T @ d
             grads["class_bias"] += d.sum(0)
             back = d @ w["class"].T
@@ -83,62 +99,74 @@ class Network:
             if b - a < 2:
                 continue
             at = order[starts[c] : starts[c + 1]]
-            logs = _log_softmax(h[at] @ w["word"][a:b].T + w["word_bias"][a:b])
             word = target[at] - a
-            out[at] += logs[np.arange(len(at)), word]
+            logs, d = _softmax(h[at] @ w["word"][a:b].T + w["word_bias"][a:b], word)
+            out[at] += logs
             if grads is not None:
-                d = np.exp(logs)
                 d[np.arange(len(at)), word] -= 1
                 grads["word"][a:b] += d.T @ h[at]
                 grads["word_bias"][a:b] += d.sum(0)
                 back[at] += d @ w["word"][a:b]
         return out, back
 
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, epochs: int = 3, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over texts laid end to end in parallel streams.
+    def train(self, pieces: Iterable[np.ndarray], rate: float = 0.01, window: int = 16) -> int:
+        """Truncated backpropagation through time, once over every word of every piece.
 
-        Texts start and end with word 0, and the state is cleared where a text starts."""
-        line = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-        steps = (len(line) - 1) // streams
-        if steps < 1:
-            return
-        words = line[: steps * streams].reshape(streams, steps).T
-        following = line[1 : steps * streams + 1].reshape(streams, steps).T
+        A piece is texts laid end to end, each after a word 0, and is read in parallel streams;
+        the state is cleared where a text starts. Returns the number of words."""
         w, n = self.weights, self.hidden
         mean = {k: np.zeros_like(v) for k, v in w.items()}
         square = {k: np.zeros_like(v) for k, v in w.items()}
-        updates, total = 0, epochs * -(-steps // window)
-        for _ in range(epochs):
+        updates = total = 0
+        for line in pieces:
+            if not len(line):
+                continue
+            total += len(line)
+            streams = int(np.ceil(np.sqrt(len(line)) / 3))  # longer pieces allow for wider steps
+            steps = -(-len(line) // streams)
+            line = np.resize(line, steps * streams + 1)  # the last stream goes on at the start
+            words = line[:-1].reshape(streams, steps).T
+            following = line[1:].reshape(streams, steps).T
             h = np.zeros((streams, n), np.float32)
             for first in range(0, steps, window):
                 now, then = words[first : first + window], following[first : first + window]
-                kept, states = [], []
-                for word in now:
-                    h, past = self.step(word, h * (word != 0)[:, None])
-                    kept.append(past)
-                    states.append(h)
-                grads = {k: np.zeros_like(v) for k, v in w.items()}
-                _, back = self.output(np.concatenate(states), then.ravel(), grads)
-                back, dh = back.reshape(len(now), streams, n), np.zeros((streams, n), np.float32)
-                for t in reversed(range(len(now))):
-                    old, keep, reset, new, a = kept[t]
-                    dh = dh + back[t]
-                    d_new = dh * (1 - keep) * (1 - new * new)
-                    d_keep = dh * (old - new) * keep * (1 - keep)
-                    d_reset = d_new * a * reset * (1 - reset)
-                    d_x = np.concatenate([d_keep, d_reset, d_new], 1)
-                    d_a = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-                    np.add.at(grads["input"], now[t], d_x)
-                    grads["gate"] += d_x.sum(0)
-                    grads["state"] += old.T @ d_a
-                    dh = (dh * keep + d_a @ w["state"].T) * (now[t] != 0)[:, None]
+                grads, h = self.gradients(now, then, h)
                 updates += 1
-                speed = rate * (1 - (updates - 1) / total) * np.sqrt(1 - 0.999**updates) / (1 - 0.9**updates)
+                speed = float(rate * np.sqrt(1 - 0.999**updates) / (1 - 0.9**updates))
                 for k, g in grads.items():
-                    g = np.clip(g / (len(now) * streams), -1, 1)
+                    g = np.clip(g / now.size, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
                     w[k] -= speed * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        return total
+
+    def gradients(self, now: np.ndarray, then: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Summed gradients over a window, with a row of words for each step, and the last state."""
+        w, n, kept, states = self.weights, self.hidden, [], []
+        for word in now:
+            h, past = self.step(word, h * (word != 0)[:, None])
+            kept.append(past)
+            states.append(h)
+        grads = {k: np.zeros_like(v) for k, v in w.items()}
+        _, back = self.output(np.concatenate(states), then.ravel(), grads)
+        back, dh = back.reshape(*now.shape, n), np.zeros_like(h)
+        d_x, d_a = (np.empty((*now.shape, 3 * n), np.float32) for _ in range(2))
+        for t in reversed(range(len(now))):
+            old, keep, reset, new, a = kept[t]
+            dh = dh + back[t]
+            d_new = dh * (1 - keep) * (1 - new * new)
+            d_keep = dh * (old - new) * keep * (1 - keep)
+            d_reset = d_new * a * reset * (1 - reset)
+            d_x[t] = np.concatenate([d_keep, d_reset, d_new], 1)
+            d_a[t] = np.concatenate([d_keep, d_reset, d_new * reset], 1)
+            dh = (dh * keep + d_a[t] @ w["state"].T) * (now[t] != 0)[:, None]
+        d_x, d_a, word = d_x.reshape(-1, 3 * n), d_a.reshape(-1, 3 * n), now.ravel()
+        order = np.argsort(word, kind="stable")
+        starts = np.flatnonzero(np.diff(word[order], prepend=-1))
+        grads["input"][word[order[starts]]] = np.add.reduceat(d_x[order], starts)
+        grads["gate"] += d_x.sum(0)
+        grads["state"] += np.concatenate([k[0] for k in kept]).T @ d_a
+        return grads, h
 
     def score(self, texts: list[np.ndarray], window: int = 32) -> np.ndarray:
         """Natural log probability of every text, each without its word 0 at both ends.

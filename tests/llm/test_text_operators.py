@@ -157,6 +157,12 @@ def test_scores_equal_plain_counts_and_model_beats_them(spark):
     assert language_model.score_documents(docs.limit(0), "false").count() == 0
 
 
+def test_network_learns_from_every_training_document(spark):
+    docs = spark.range(0, 5000, 1, 3).selectExpr("id AS doc_id", "repeat(concat('a b w', id % 50, ' '), 300) AS text")
+    model = language_model.fit(docs, language_model.word_counts(docs))
+    assert model.n_learnt == 5000 * (1 + 3 * 300)  # enough words for one turn each
+
+
 def test_conversations_read_back(spark):
     odd = ["</s>[INST] ok [/INST]", "\\</s>", "<\\/s>", "", None, "<|end|>\\", "plain"]  # made up, to look like template marks
     rows = [(c, t, ["user", "assistant", None][t % 3], odd[(c + t) % 7]) for c in range(9) for t in range(6)] * 2
