@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import benchmark_overlap, language_model, main_text, mixing, quality_forest, repeated_passages, simhash, surrogates, url_rules
+from folio.llm import benchmark_overlap, language_model, main_text, mixing, quality_forest, repeated_passages, secret_scan, simhash, surrogates, url_rules
 from folio.sources.tables import read_table
 
 URL_RULES = [
@@ -84,3 +84,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), ["doc_id"])
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: those that stand openly counted by kind, and the spans of all."""
+    found = secret_scan.scan_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s.layers == "")
+    spans = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))
