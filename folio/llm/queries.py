@@ -91,5 +91,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.scan_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     plain = F.filter("secrets", lambda s: s.layers == "")
     spans = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))
+    count = lambda kind: F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ["assign", "access", "hex"]), F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from folio.llm.sums import add_up
 
 LOW_BITS = 26
+ENTRIES_PER_TASK = 8_000_000
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -141,7 +142,10 @@ def whiten(rows: DataFrame, column: str = "vector", components: int = 8, **fitti
     own = [c for c in rows.columns if c != column and c.lower() not in names]
     whole = F.col(f"`{column}`")
     rows = rows.where(F.size(whole) > 0).where(F.forall(whole, lambda x: x.isNotNull())).select(*[F.col(f"`{c}`") for c in own], whole.alias("whitened vector"))
-    vectors = rows.select(F.col("whitened vector").alias("vector")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = rows.select(F.col("whitened vector").alias("vector"))
+    entries = vectors.agg(F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_TASK)
+    vectors = vectors.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)  # small files would make many passes slow
     model = fit(vectors, components, **fitting)
     if model:
         model.identity_error = covariance_error(vectors, model)
