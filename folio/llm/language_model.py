@@ -6,12 +6,14 @@ probability the network gives, and within a class they are as likely as their sm
 count. So every text has a proper probability, words never seen before included. The sum
 of smoothed word probabilities without any context is given as a base to compare with.
 
-The network learns from every training document, inside the tasks that read them. In each
-of several rounds all tasks start from the same weights and learn from their share of the
-documents, and the mean of their weights, by words read, starts the next round. Each
-document has its turn in one round, or in more if there are few words. Scores cover every
-document whole: the state is carried from one window of words to the next until the text ends. The counts of the ``max_shared`` most frequent words go to
-every task; counts of rarer words meet the documents that use them in a join.
+Texts are turned into word numbers once and stored, and the network learns from every training
+document inside the tasks that read those. In each of several rounds all tasks start from the
+same weights and learn from their share of the documents, and the mean of their weights, by
+words read, starts the next round. Scores cover every document whole: the state is carried
+along until the text ends. How many words the network tells apart follows from the share of
+all occurrences that they are to make up, whatever the size of the corpus. The counts of the
+``max_shared`` most frequent words go to every task; counts of rarer words meet the documents
+that use them in a join.
 
 Words are runs of bytes other than ASCII white space, A-Z in lower case, and each text has
 one end after them. A null text has only its end. Held out from training are documents for
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.llm.recurrent import Network
+from folio.llm.sums import add_up
 from folio.llm.words import SPACE, Words, slices, split_words, texts_of
 from folio.session import ensure_checkpoint_dir
 
@@ -73,21 +76,18 @@ def word_counts(documents: DataFrame, flush: int = 1_000_000) -> DataFrame:
 
 
 @dataclass
-class Model:
-    network: Network
+class Vocabulary:
     keys: np.ndarray  # of the words whose counts every task has, sorted
     counts: np.ndarray
     number: np.ndarray  # a word's number in the network; spelling classes follow the words
-    rest_log: np.ndarray  # log10 of the smoothed size of each spelling class
-    end_count: int
-    n_learnt: int = 0  # words and ends that the network has learnt from, with repeats
+    modelled: np.ndarray  # counts of the words that the network tells apart, the end of a text first
+    rest: np.ndarray  # occurrences and distinct words of each spelling class without those
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's count, or -1 if it is not at hand, and its number in the network."""
         at = np.minimum(np.searchsorted(self.keys, words.key), len(self.keys) - 1)
         known = self.keys[at] == words.key
-        other = self.network.edges[-1] + spelling_class(words)
-        return np.where(known, self.counts[at], -1), np.where(known, self.number[at], other)
+        return np.where(known, self.counts[at], -1), np.where(known, self.number[at], len(self.modelled) + spelling_class(words))
 
 
 def _shared_from(counts: DataFrame, most: int) -> int:
@@ -103,148 +103,139 @@ def _shared_from(counts: DataFrame, most: int) -> int:
     return least
 
 
-def _learn(training: DataFrame, model: Model, n_words: int, rounds: int = 6, few_words: int = 3_000_000, block: int = 2048) -> None:
-    """Train the model's network on all documents; with fewer than ``few_words``, repeatedly."""
-    spark = training.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    passes = min(rounds, -(-few_words // n_words))
-    turn = F.xxhash64("doc_id", "text")
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part in slices(batches, "text"):
-            words = split_words(texts_of(part["text"]), lower=True)
-            yield np.insert(shared.value.look_up(words)[1], words.first[:-1], 0)
-
-    def mean(tasks: pa.Table) -> pa.Table:
-        n = tasks["n"].to_numpy()
-        weights = tasks["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
-        order = np.argsort(n)  # so that sums do not depend on which task ends first
-        weights = np.average(weights[order], axis=0, weights=n[order]).astype(np.float32)
-        return pa.table({"block": tasks["block"][:1], "n": pa.array([n.sum()]), "weights": pa.array([weights], pa.list_(pa.float32()))})
-
-    for r in range(rounds):
-        start = spark.sparkContext.broadcast(model.network)
-
-        def train(batches: Iterator[pa.RecordBatch], start=start, rate=0.01 * (1 - r / rounds)) -> Iterator[pa.RecordBatch]:
-            network = start.value.copy()
-            n = network.train(numbered(batches), rate)
-            if n:
-                flat = network.flat()
-                blocks = [flat[a : a + block] for a in range(0, len(flat), block)]
-                columns = [pa.array(range(len(blocks)), pa.int32()), pa.array([n] * len(blocks), pa.int64()), pa.array(blocks, pa.list_(pa.float32()))]
-                yield pa.record_batch(columns, names=["block", "n", "weights"])
-
-        now = training.where(F.pmod(turn + r, F.lit(rounds)) < passes).select("text")
-        learnt = now.mapInArrow(train, "block int, n long, weights array<float>").groupBy("block").applyInArrow(mean, "block int, n long, weights array<float>")
-        blocks = sorted(learnt.collect())  # as many as the network has, whatever the number of tasks
-        if blocks:
-            model.n_learnt += blocks[0].n
-            model.network = model.network.copy(np.concatenate([np.array(b.weights, np.float32) for b in blocks]))
-        start.destroy()
-    shared.destroy()
-
-
-def fit(
-    training: DataFrame,
-    counts: DataFrame,
-    modelled: int = 3000,
-    classes: int = 30,
-    hidden: int = 24,
-    max_shared: int = 500_000,
-    seed: int = 5,
-) -> Model | None:
-    """Train on all documents of ``training``, whose words ``counts`` has; None if there are no words."""
-    n_texts = training.count()
+def choose_words(counts: DataFrame, n_texts: int, modelled_share: float, max_shared: int) -> Vocabulary | None:
+    """The most frequent words, which make up ``modelled_share`` of all occurrences, get numbers of
+    their own. None if there are no words."""
     shared = counts.where(F.col("n") >= _shared_from(counts, max_shared)).toPandas().sort_values(["n", "key"], ascending=[False, True])
     if not len(shared):
         return None
     n, shape = shared["n"].to_numpy(), shared["shape"].to_numpy()
-    top = min(modelled, len(shared))
-    number = np.where(np.arange(len(shared)) < top, np.arange(len(shared)) + 1, top + 1 + shape)
     sizes = np.zeros((SHAPES, 2))
     for r in counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect():
         sizes[r["shape"]] = r.n, r.types
+    top = min(int(np.searchsorted(np.cumsum(n), modelled_share * sizes[:, 0].sum())) + 1, len(n))
+    number = np.where(np.arange(len(n)) < top, np.arange(len(n)) + 1, top + 1 + shape)
     np.subtract.at(sizes, shape[:top], np.stack([n[:top], np.ones(top)], axis=1))
-    network = Network.create(np.concatenate([[n_texts], n[:top]]).astype(float), sizes[:, 0], classes, hidden, seed)
-    order = np.argsort(shared["key"].to_numpy().view(np.uint64))
-    model = Model(
-        network,
-        shared["key"].to_numpy().view(np.uint64)[order],
-        n[order],
-        number[order],
-        np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1)),
-        n_texts,
-    )
-    _learn(training, model, int(sizes[:, 0].sum() + n[:top].sum()))
-    return model
+    keys = shared["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return Vocabulary(keys[order], n[order], number[order], np.concatenate([[n_texts], n[:top]]), sizes)
+
+
+def read_words(column: pa.Array, kind: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
 
-def score_documents(documents: DataFrame, held_out: str, **fitting) -> DataFrame:
+def learn(numbered: DataFrame, network: Network, passes: int = 1, rounds: int = 6, rate: float = 0.3, piece: int = 350_000) -> tuple[Network, int]:
+    """Train on every text in ``words``, numbers in which 0 stands before each text.
+
+    Each of the rounds takes a share of the texts by their ``turn``, so that a text is read in
+    ``passes`` of them. Returns the network and how many words and ends it has read."""
+    n_read, kind = 0, network.word_type
+    for r in range(rounds):
+        start = numbered.sparkSession.sparkContext.broadcast(network)
+
+        def train(batches: Iterator[pa.RecordBatch], start=start, rate=rate * (1 - r / rounds)) -> np.ndarray:
+            own = start.value.copy()
+            lines = (np.concatenate(read_words(b["words"], kind)).astype(np.int64) for b in batches if b.num_rows)
+            n = own.train((line[a : a + piece] for line in lines for a in range(0, len(line), piece)), rate)
+            return np.append(own.flat() * np.float32(n), n)
+
+        now = numbered.where(F.pmod(F.col("turn") + r, F.lit(rounds)) < passes).select("words")
+        total = add_up(now, train, np.zeros(len(network.flat()) + 1, np.float32))
+        if total[-1]:
+            n_read += int(total[-1])
+            network = network.copy(total[:-1] / total[-1])  # the mean of all tasks, by words read
+        start.destroy()
+    return network, n_read
+
+
+def score_documents(
+    documents: DataFrame,
+    held_out: str,
+    passes: int = 1,
+    modelled_share: float = 0.57,
+    classes: int = 40,
+    hidden: int = 32,
+    max_shared: int = 500_000,
+    seed: int = 5,
+) -> DataFrame:
     """Add the log10 probability of every document by the model (``score``) and by word counts
     alone (``base_score``), with ``held_out``, ``n_tokens``, ``n_known`` and ``train_tokens``.
 
     The result carries all other columns but the text. ``held_out`` is an SQL condition on the
-    documents' columns. Columns with these names are
-    replaced.
+    documents' columns. Columns with the names of added ones are replaced. The network reads the training
+    documents ``passes`` times, up to six; small corpora gain from more.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     added = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    own = [c for c in documents.columns if c.lower() not in added]
-    rows = documents.select(*[F.col(f"`{c}`") for c in own], F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
+    own = [c for c in documents.columns if c.lower() not in added and c != "text"]
+    rows = documents.select(
+        F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in own]).alias("own"),
+        F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
+        F.xxhash64("doc_id", "text").alias("turn"),
+        "text",
+    )
     training = rows.where("NOT held_out")
     counts = word_counts(training).checkpoint()
-    model = fit(training, counts, **fitting)
+    n_texts = training.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    n_texts = model.end_count if model else training.count()
     train_tokens, types = total[0] + n_texts, total[1] + (n_texts > 0)
     base_log = float(np.log10(train_tokens + 0.5 * (types + 1)))
-    shared = spark.sparkContext.broadcast(model)
+    vocabulary = choose_words(counts, n_texts, modelled_share, max_shared)
+    network = vocabulary and Network.create(vocabulary.modelled.astype(float), vocabulary.rest[:, 0], classes, hidden, seed)
+    kind = network.word_type if network else np.dtype(np.uint8)
+    shared = spark.sparkContext.broadcast(vocabulary)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for part in slices(batches, "scored text", 4 << 20):
-            words = split_words(texts_of(part.columns[-1]), lower=True)
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = shared.value
+        for part in slices(batches, "text"):
+            words = split_words(texts_of(part["text"]), lower=True)
             n_words = np.diff(words.first)
-            if m is None:
-                c, number, logs = np.full(len(words.key), -1), None, np.full(len(n_words), np.nan)
-            else:
-                c, number = m.look_up(words)
-                logs = m.network.score([number[a:b] for a, b in zip(words.first, words.first[1:])]) / np.log(10)
+            c, numbers = v.look_up(words) if v else (np.full(len(words.key), -1), np.zeros(len(words.key), np.int64))
             here = c >= 0
-            plain = words.per_text_words(np.where(here, np.log10(np.maximum(c, 0) + 0.5), 0.0))
-            inside = np.zeros(len(n_words))
-            if m is not None:  # within a spelling class, by count
-                rest = number >= m.network.edges[-1]
-                within = np.where(rest & here, np.log10(np.maximum(c, 0) + 0.5), 0.0)
-                within[rest] -= m.rest_log[number[rest] - m.network.edges[-1]]
-                inside = words.per_text_words(within)
+            log = np.where(here, np.log10(np.maximum(c, 0) + 0.5), 0.0)
+            inside = np.zeros(len(c))
+            if v:  # a word's share of its spelling class, by count
+                rest = numbers >= len(v.modelled)
+                inside[rest] = log[rest] - np.log10(v.rest[:, 0] + 0.5 * (v.rest[:, 1] + 1))[numbers[rest] - len(v.modelled)]
             away = np.concatenate([[0], np.cumsum(~here)])[words.first].astype(np.int32)
             rare = pa.ListArray.from_arrays(pa.array(away), pa.array(words.key[~here].view(np.int64)))
-            new = [n_words + 1, words.per_text_words(here.astype(np.int64)), plain, logs + inside]
-            yield pa.record_batch([*part.columns[:-1], *map(pa.array, new), rare], names=[*carried, *extra])
-
-    extra = ["n_tokens", "shared_known", "plain", "model_log", "rare"]
-    carried = [*(c for c in own if c != "text"), "held_out"]
-    texts = rows.select(*[F.col(f"`{c}`") for c in carried], F.col("text").alias("scored text"))
-    schema = texts.drop("scored text").schema
-    for name, kind in zip(extra, (T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.ArrayType(T.LongType()))):
-        schema = schema.add(name, kind)
-    scored = texts.mapInArrow(score, schema).checkpoint().withColumn("row number", F.monotonically_increasing_id())
+            line = np.insert(numbers, words.first[:-1], 0).astype(kind)
+            edges = words.first + np.arange(len(words.first))
+            new = [n_words + 1, words.per_text_words(here.astype(np.int64)), words.per_text_words(log), words.per_text_words(inside)]
+            lines = pa.array([line[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+            yield pa.record_batch([*part.columns[:-1], *map(pa.array, new), rare, lines], names=[*carried, *extra])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            logs = learnt.value.score([t[1:] for t in read_words(b["words"], kind)]) / np.log(10)
+            yield pa.record_batch([*b.columns[:-1], pa.array(logs)], names=[*b.schema.names[:-1], "model_log"])
+
+    carried, extra = ["own", "held_out", "turn"], ["n_tokens", "shared_known", "plain", "inside", "rare", "words"]
+    schema = rows.drop("text").schema
+    for name, type_ in zip(extra, (T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.ArrayType(T.LongType()), T.BinaryType())):
+        schema = schema.add(name, type_)
+    numbered = rows.mapInArrow(number, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
     rare = (
-        scored.select("row number", F.explode("rare").alias("key"))
+        numbered.select("row", F.explode("rare").alias("key"))
         .join(counts.select("key", "n"), "key", "left")
-        .groupBy("row number")
+        .groupBy("row")
         .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"))
     )
+    texts = numbered
+    if network:
+        learnt = spark.sparkContext.broadcast(learn(numbered.where("NOT held_out").select("turn", "words"), network, passes)[0])
+        texts = numbered.select("own", "held_out", "n_tokens", "shared_known", "plain", "inside", "row", "words")
+        texts = texts.mapInArrow(score, texts.drop("words").schema.add("model_log", "double"))
     more = F.coalesce("rare_log", F.lit(0.0))
-    known_ends = int(n_texts > 0)
     base = F.col("plain") + more + F.lit(float(np.log10(n_texts + 0.5))) - F.col("n_tokens") * F.lit(base_log)
-    return scored.join(rare, "row number", "left").select(
-        *[F.col(f"`{c}`") for c in carried],
+    return texts.join(rare, "row", "left").select(
+        *[F.col(f"own.`{c}`").alias(c) for c in own],
+        "held_out",
         "n_tokens",
-        (F.col("shared_known") + F.coalesce("rare_known", F.lit(0)) + known_ends).alias("n_known"),
+        (F.col("shared_known") + F.coalesce("rare_known", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("model_log") + more if model else base).alias("score"),
+        (F.col("model_log") + F.col("inside") + more if network else base).alias("score"),
     )

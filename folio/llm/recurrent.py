@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):  # an infinite exponential gives the right limit
-        return 1 / (1 + np.exp(-x))
-
-
-def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the chosen column of every row, and all probabilities, in place of x."""
-    x -= x.max(1, keepdims=True)
-    logs = x[np.arange(len(x)), chosen]
+    """The logistic function, in place; numpy is fastest at the hyperbolic tangent."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every column the log probability of its chosen row, and the factor that turns the
+    exponentials, which take the place of x, into probabilities."""
+    x -= x.max(0)
+    logs = x[chosen, np.arange(x.shape[1])]
     np.exp(x, out=x)
-    total = x.sum(1)
-    x /= total[:, None]
-    return logs - np.log(total), x
+    total = x.sum(0)
+    return logs - np.log(total), x, 1 / total
 
 
 @dataclass
@@ -48,9 +53,9 @@ class Network:
         of_class = np.concatenate([np.add.reduceat(counts, edges[:-1]), rest_counts])
         small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         weights = {
-            "input": small(words + rest, 3 * hidden),
-            "state": small(hidden, 3 * hidden),
-            "gate": np.zeros(3 * hidden, np.float32),
+            "input": small(3, words + rest, hidden),  # for the keep gate, the reset gate and the new state
+            "state": small(3, hidden, hidden),
+            "gate": np.zeros((3, 1, hidden), np.float32),
             "class": small(hidden, len(of_class)),
             "class_bias": np.log(of_class + 0.5).astype(np.float32),
             "word": small(words, hidden),
@@ -58,6 +63,11 @@ class Network:
         }
         return cls(edges, rest, hidden, weights)
 
+    @property
+    def word_type(self) -> np.dtype:
+        """The shortest integers that hold every word's number."""
+        return np.min_scalar_type(self.weights["input"].shape[1])
+
     def flat(self) -> np.ndarray:
         """All weights in one row."""
         return np.concatenate([w.ravel() for w in self.weights.values()])
@@ -69,60 +79,74 @@ class Network:
         weights = {k: flat[e - w.size : e].reshape(w.shape) for (k, w), e in zip(self.weights.items(), ends)}
         return Network(self.edges, self.rest, self.hidden, weights)
 
-    def class_of(self, word: np.ndarray) -> np.ndarray:
-        modelled = self.edges[-1]
-        inside = np.searchsorted(self.edges, word, side="right") - 1
-        return np.where(word < modelled, inside, len(self.edges) - 1 + word - modelled)
+    @cached_property
+    def class_of(self) -> np.ndarray:
+        """The class of every word, in the shortest integers, which sort fastest."""
+        classes = len(self.edges) - 1 + self.rest
+        of_word = np.repeat(np.arange(classes), np.concatenate([np.diff(self.edges), np.ones(self.rest, int)]))
+        return of_word.astype(np.min_scalar_type(classes))
 
     def step(self, word: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        w, n = self.weights, self.hidden
-        x, a = w["input"][word] + w["gate"], h @ w["state"]
-        gates = _sigmoid(x[:, : 2 * n] + a[:, : 2 * n])
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = 2 * _sigmoid(2 * (x[:, 2 * n :] + reset * a[:, 2 * n :])) - 1  # the hyperbolic tangent, in less time
-        return new + keep * (h - new), (h, keep, reset, new, a[:, 2 * n :])
+        w = self.weights
+        x, a = w["input"].take(word, 1), h @ w["state"]
+        x += w["gate"]
+        x[:2] += a[:2]
+        keep, reset = _sigmoid(x[:2])
+        new = x[2]
+        new += reset * a[2]
+        np.tanh(new, out=new)
+        out = h - new
+        out *= keep
+        out += new
+        return out, (h, keep, reset, new, a[2])
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target, and the gradient of its negative by h."""
-        w, group = self.weights, self.class_of(target)
-        out, d = _softmax(h @ w["class"] + w["class_bias"], group)
+        w, group = self.weights, self.class_of.take(target)
+        x = w["class"].T @ h.T
+        x += w["class_bias"][:, None]
+        out, d, scale = _softmax(x, group)
         back = None
         if grads is not None:
-            d[np.arange(len(h)), group] -= 1
-            grads["class"] += h.T @ d
-            grads["class_bias"] += d.sum(0)
-            back = d @ w["class"].T
+            d *= scale
+            d[group, np.arange(len(h))] -= 1
+            grads["class"] += (d @ h).T
+            grads["class_bias"] += d.sum(1)
+            back = d.T @ w["class"].T
         order = np.argsort(group, kind="stable")
-        starts = np.searchsorted(group[order], np.arange(len(self.edges)))
+        starts = np.append(0, np.cumsum(np.bincount(group, minlength=len(self.edges))))[: len(self.edges)]
         for c in np.flatnonzero(np.diff(starts)):
             a, b = self.edges[c], self.edges[c + 1]
             if b - a < 2:
                 continue
             at = order[starts[c] : starts[c + 1]]
-            word = target[at] - a
-            logs, d = _softmax(h[at] @ w["word"][a:b].T + w["word_bias"][a:b], word)
+            word, own = target[at] - a, h.take(at, 0)
+            x = w["word"][a:b] @ own.T
+            x += w["word_bias"][a:b, None]
+            logs, d, scale = _softmax(x, word)
             out[at] += logs
             if grads is not None:
-                d[np.arange(len(at)), word] -= 1
-                grads["word"][a:b] += d.T @ h[at]
-                grads["word_bias"][a:b] += d.sum(0)
-                back[at] += d @ w["word"][a:b]
+                d *= scale
+                d[word, np.arange(len(at))] -= 1
+                grads["word"][a:b] += d @ own
+                grads["word_bias"][a:b] += d.sum(1)
+                back[at] += d.T @ w["word"][a:b]
         return out, back
 
-    def train(self, pieces: Iterable[np.ndarray], rate: float = 0.01, window: int = 16) -> int:
+    def train(self, pieces: Iterable[np.ndarray], rate: float = 0.3, window: int = 8) -> int:
         """Truncated backpropagation through time, once over every word of every piece.
 
         A piece is texts laid end to end, each after a word 0, and is read in parallel streams;
         the state is cleared where a text starts. Returns the number of words."""
         w, n = self.weights, self.hidden
-        mean = {k: np.zeros_like(v) for k, v in w.items()}
-        square = {k: np.zeros_like(v) for k, v in w.items()}
-        updates = total = 0
+        rows = {k: v.reshape(-1, v.shape[-1]) for k, v in w.items()}  # views
+        square = {k: np.full_like(v, 1e-6) for k, v in rows.items()}
+        total = 0
         for line in pieces:
             if not len(line):
                 continue
             total += len(line)
-            streams = int(np.ceil(np.sqrt(len(line)) / 3))  # longer pieces allow for wider steps
+            streams = int(np.ceil(np.sqrt(len(line))))  # longer pieces allow for wider steps
             steps = -(-len(line) // streams)
             line = np.resize(line, steps * streams + 1)  # the last stream goes on at the start
             words = line[:-1].reshape(streams, steps).T
@@ -131,63 +155,82 @@ class Network:
             for first in range(0, steps, window):
                 now, then = words[first : first + window], following[first : first + window]
                 grads, h = self.gradients(now, then, h)
-                updates += 1
-                speed = float(rate * np.sqrt(1 - 0.999**updates) / (1 - 0.9**updates))
+                touched = grads.pop("touched")
                 for k, g in grads.items():
-                    g = np.clip(g / now.size, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.001 * (g * g - square[k])
-                    w[k] -= speed * mean[k] / (np.sqrt(square[k]) + 1e-6)
+                    g = g.reshape(-1, g.shape[-1])
+                    g *= 1 / now.size
+                    part = touched if k == "input" else slice(None)  # other words' rows rest
+                    q = square[k][part]
+                    q += g * g
+                    if k == "input":
+                        square[k][part] = q
+                    g *= rate
+                    g /= np.sqrt(q)
+                    rows[k][part] -= g
         return total
 
     def gradients(self, now: np.ndarray, then: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
-        """Summed gradients over a window, with a row of words for each step, and the last state."""
+        """Summed gradients over a window, with a row of words for each step, and the last state.
+
+        Those of the input are for the rows in ``touched`` only."""
         w, n, kept, states = self.weights, self.hidden, [], []
         for word in now:
             h, past = self.step(word, h * (word != 0)[:, None])
             kept.append(past)
             states.append(h)
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
+        grads = {k: np.zeros_like(v) for k, v in w.items() if k != "input"}
         _, back = self.output(np.concatenate(states), then.ravel(), grads)
         back, dh = back.reshape(*now.shape, n), np.zeros_like(h)
-        d_x, d_a = (np.empty((*now.shape, 3 * n), np.float32) for _ in range(2))
+        d_x, d_a = (np.empty((3, *now.shape, n), np.float32) for _ in range(2))
+        through = w["state"].transpose(0, 2, 1)
         for t in reversed(range(len(now))):
             old, keep, reset, new, a = kept[t]
-            dh = dh + back[t]
-            d_new = dh * (1 - keep) * (1 - new * new)
-            d_keep = dh * (old - new) * keep * (1 - keep)
-            d_reset = d_new * a * reset * (1 - reset)
-            d_x[t] = np.concatenate([d_keep, d_reset, d_new], 1)
-            d_a[t] = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            dh = (dh * keep + d_a[t] @ w["state"].T) * (now[t] != 0)[:, None]
-        d_x, d_a, word = d_x.reshape(-1, 3 * n), d_a.reshape(-1, 3 * n), now.ravel()
-        order = np.argsort(word, kind="stable")
+            dh += back[t]
+            d_new = dh * (1 - keep)
+            d_new *= 1 - new * new
+            d_x[2, t] = d_new
+            np.multiply(d_new, reset, out=d_a[2, t])
+            d_new *= a
+            d_new *= reset
+            np.multiply(d_new, 1 - reset, out=d_x[1, t])
+            dh *= keep
+            np.multiply(dh * (old - new), 1 - keep, out=d_x[0, t])
+            d_a[:2, t] = d_x[:2, t]
+            dh += (d_a[:, t] @ through).sum(0)
+            dh *= (now[t] != 0)[:, None]
+        d_x, d_a, word = d_x.reshape(3, -1, n), d_a.reshape(3, -1, n), now.ravel()
+        order = np.argsort(word.astype(self.word_type), kind="stable")
         starts = np.flatnonzero(np.diff(word[order], prepend=-1))
-        grads["input"][word[order[starts]]] = np.add.reduceat(d_x[order], starts)
-        grads["gate"] += d_x.sum(0)
+        grads["touched"] = np.add.outer(np.arange(3) * w["input"].shape[1], word[order[starts]]).ravel()
+        grads["input"] = np.add.reduceat(d_x.take(order, 1), starts, axis=1)
+        grads["gate"] += d_x.sum(1, keepdims=True)
         grads["state"] += np.concatenate([k[0] for k in kept]).T @ d_a
         return grads, h
 
-    def score(self, texts: list[np.ndarray], window: int = 32) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], rows: int = 16384) -> np.ndarray:
         """Natural log probability of every text, each without its word 0 at both ends.
 
-        All texts advance together in windows, and each takes its state along to the next."""
-        order = np.argsort([-len(t) for t in texts], kind="stable")
-        length = np.array([len(texts[i]) + 1 for i in order])
-        line = np.concatenate([np.append(texts[i], 0) for i in order]).astype(np.int64)
+        All texts advance together, and each takes its state along until it ends. Probabilities
+        are worked out whenever about ``rows`` words have been read."""
+        length = np.array([len(t) + 1 for t in texts], np.int64)
+        order = np.argsort(-length, kind="stable")
+        length = length[order]
+        line = np.concatenate([part for i in order for part in (texts[i], [0])]).astype(np.int64) if len(texts) else length
         start = np.cumsum(length) - length
         total, h, last = np.zeros(len(texts)), np.zeros((len(texts), self.hidden), np.float32), np.zeros(len(texts), np.int64)
-        for first in range(0, int(length.max(initial=0)), window):
-            states, targets, owners = [], [], []
-            for t in range(first, min(first + window, int(length[0]))):
-                live = int(np.searchsorted(-length, -t))  # texts longer than t come first
-                h, _ = self.step(last[:live], h[:live])
-                last = line[start[:live] + t]
-                states.append(h)
-                targets.append(last)
-                owners.append(np.arange(live))
-            logs, _ = self.output(np.concatenate(states), np.concatenate(targets))
-            total += np.bincount(np.concatenate(owners), logs, len(texts))
+        longer = len(texts) - np.cumsum(np.bincount(length))  # texts with a word at each step; they come first
+        states, targets, waiting = [], [], 0
+        for t, live in enumerate(longer[:-1].tolist()):
+            h, _ = self.step(last[:live], h[:live])
+            last = line[start[:live] + t]
+            states.append(h)
+            targets.append(last)
+            waiting += live
+            if waiting >= rows or t == len(longer) - 2:
+                logs, _ = self.output(np.concatenate(states), np.concatenate(targets))
+                owners = np.concatenate([np.arange(len(s)) for s in states])
+                total += np.bincount(owners, logs, len(texts))
+                states, targets, waiting = [], [], 0
         out = np.empty(len(texts))
         out[order] = total
         return out

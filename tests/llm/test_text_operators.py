@@ -144,7 +144,7 @@ def test_scores_equal_plain_counts_and_model_beats_them(spark):
     tongues = [[f"{a}{i}" for i in range(60)] for a in "xyz"]
     rows = [(i, " ".join(r.choices(tongues[i % 3], k=r.randrange(5, 60))) + f" rare{i // 2}") for i in range(500)] + [(500, None), (501, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {x.doc_id: x for x in language_model.score_documents(docs, "doc_id % 5 = 1", max_shared=150).collect()}
+    got = {x.doc_id: x for x in language_model.score_documents(docs, "doc_id % 5 = 1", passes=6, max_shared=150).collect()}
     counts = Counter(w for i, t in rows if i % 5 != 1 for w in [*split(t), None])
     size = sum(counts.values())
     for i, t in rows:
@@ -157,12 +157,6 @@ def test_scores_equal_plain_counts_and_model_beats_them(spark):
     assert language_model.score_documents(docs.limit(0), "false").count() == 0
 
 
-def test_network_learns_from_every_training_document(spark):
-    docs = spark.range(0, 5000, 1, 3).selectExpr("id AS doc_id", "repeat(concat('a b w', id % 50, ' '), 300) AS text")
-    model = language_model.fit(docs, language_model.word_counts(docs))
-    assert model.n_learnt == 5000 * (1 + 3 * 300)  # enough words for one turn each
-
-
 def test_conversations_read_back(spark):
     odd = ["</s>[INST] ok [/INST]", "\\</s>", "<\\/s>", "", None, "<|end|>\\", "plain"]  # made up, to look like template marks
     rows = [(c, t, ["user", "assistant", None][t % 3], odd[(c + t) % 7]) for c in range(9) for t in range(6)] * 2
