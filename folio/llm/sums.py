@@ -8,15 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+DRIVER_BYTES = 16 << 20
+
 
 def add_up(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray) -> np.ndarray:
     """The sum of what ``compute`` gives for each partition, an array like ``like``.
 
-    Sums meet in stages, so that neither a task nor the driver gets those of all partitions."""
+    Unless all of them fit into ``DRIVER_BYTES``, sums meet in stages, so that neither a task nor the
+    driver gets those of all partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([np.ascontiguousarray(compute(batches), like.dtype).tobytes()], pa.binary())], names=["total"])
 
     dtype, zero = like.dtype, np.zeros(like.size, like.dtype)
     totals = rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r.total, dtype))
-    return totals.treeAggregate(zero, np.add, np.add).reshape(like.shape)
+    depth = 1 if totals.getNumPartitions() * like.nbytes <= DRIVER_BYTES else 2
+    return totals.treeAggregate(zero, np.add, np.add, depth).reshape(like.shape)
