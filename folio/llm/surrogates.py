@@ -1,16 +1,19 @@
 """Replacing personal data in texts with surrogates of the same kind.
 
 Detected are e-mail addresses, phone, card and social security numbers, IBANs, IP
-addresses, access keys, passwords and tokens that are named as such (``password=...``), and names that follow a form of address (Mr, Frau, Señora, ...).
+addresses, access keys, passwords and tokens that are named as such (``password=...``), and
+names: after a form of address (Mr, Frau, Señora, ...), or from a known first name on.
 A surrogate has the format of what it replaces: digits stay digits, capitals capitals,
-vowels vowels, accented, Greek and Cyrillic letters stay in their script, card numbers
-keep their validity, and known first names are replaced by others of the same gender.
+vowels vowels, letters stay in their script, and card numbers keep their validity. First
+names are replaced by others of the same gender, which the form of address tells if the name
+is not known.
 
 Surrogates come from a keyed permutation of all strings of one format, so one entity gets
 the same surrogate everywhere and two entities never get the same one, without any table
-of what was replaced. A surrogate may happen to be what another entity was called before;
-that one has a surrogate of its own, so the two stay apart. Later mentions of a name, in
-part or without the form of address, are replaced alike.
+of what was replaced. Known first names are permuted among themselves. Other first names take
+one of them too, and only here two could meet: the names of each text are checked, and one
+whose surrogate is taken there gets the next. No name keeps its own text. Later mentions of a
+name, in part, in capitals or without the form of address, are replaced alike.
 
 Rows are handled one by one in a single pass. A null text stays null, a text without
 personal data stays as it is. Whoever holds the key can reproduce the surrogates, so keep
@@ -21,7 +24,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -43,13 +47,22 @@ UPPER_HEX = {c: (a, i) for a in ("0123456789ABCDEF",) for i, c in enumerate(a)}
 
 OCTETS = {chr(i): ("".join(map(chr, range(256))), i) for i in range(256)}
 
-FEMALE = "Anna Maria Julia Laura Sofia Emma Clara Elena Marie Sarah Lucia Carmen Alice Ingrid Claire Emily Nadia Helga Paula Jane".split()
-MALE = "John Peter Thomas Paul Carlos Pierre Hans Michael David Luis James Robert Jean Martin Jorge Stefan Henri Daniel Otto Mark".split()
+FEMALE = """Anna Maria Julia Laura Sofia Emma Clara Elena Marie Sarah Lucia Carmen Alice Ingrid Claire Emily Nadia Helga Paula Jane
+    Fatima Aisha Mei Yuki Priya Olivia Hannah Lena Katharina Sabine Monika Ursula Isabel Pilar Dolores Camille Chloé Amélie Nathalie Sylvie
+    Karen Linda Susan Patricia Jennifer Elizabeth Margaret Dorothy Nancy Rebecca Giulia Francesca Agnieszka Zofia Astrid Freja Leila Amina Rania Noor""".split()
+MALE = """John Peter Thomas Paul Carlos Pierre Hans Michael David Luis James Robert Jean Martin Jorge Stefan Henri Daniel Otto Mark
+    Mohammed Ahmed Wei Kenji Raj William Richard Joseph Charles Christopher Matthew Anthony Andrew Steven Kevin George Edward Klaus Jürgen Wolfgang
+    Dieter Uwe Antonio Miguel Javier Diego Fernando François Olivier Laurent Philippe Giovanni Marco Piotr Tomasz Lars Erik Omar Karim Yusuf""".split()
 FEMALE_CYRILLIC = "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана".split()
 MALE_CYRILLIC = "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил".split()
-FIRST_NAMES = {n: (names, i) for names in (FEMALE, MALE, FEMALE_CYRILLIC, MALE_CYRILLIC) for i, n in enumerate(names)}
+BY_GENDER = {("she", "LATIN"): FEMALE, ("he", "LATIN"): MALE, ("she", "CYRILLIC"): FEMALE_CYRILLIC, ("he", "CYRILLIC"): MALE_CYRILLIC}
+FIRST_NAMES = {n.lower(): (names, i) for names in (FEMALE, MALE, FEMALE_CYRILLIC, MALE_CYRILLIC) for i, n in enumerate(names)}
 
-_NAME = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]+"
+MARKS = "".join(c for c in map(chr, range(0x300, 0x1100)) if unicodedata.category(c)[0] == "M")  # vowel signs and accents
+_INSIDE = rf"(?:[^\W\d_]|[{MARKS}]|['’](?!s\b)(?=[^\W\d_]))"
+_NAME = rf"[^\W\d_a-zа-яα-ωß-ÿ]{_INSIDE}+"
+_WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra(?=\\.)|Doña|Г-жа"
+_MEN = "Mr|Herr|Monsieur|Señor|Sr(?=\\.)|Don|Г-н"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -58,7 +71,7 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "name": rf"(?:\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?(?=\.)|Don|Doña|Г-н|Г-жа)\b\.? )(?P<who>{_NAME}(?:[ -]{_NAME}){{0,2}})",
+    "name": rf"\b(?:(?P<she>{_WOMEN})|(?P<he>{_MEN})|Dr|Prof)\b\.? (?P<who>{_NAME}(?:[ -]{_NAME}){{0,2}})",
 }
 _MAIL = re.compile(PATTERNS["email"])
 _MAIL_BEFORE_AT = re.compile(r"[\w.+-]*$")
@@ -66,11 +79,41 @@ _NUMBER = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()
 _DIGIT = re.compile("[0-9]")
 _NAMED_SECRET = re.compile(r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)(?: ?= ?["']?|["']? ?: ?["']?(?=\S*\d))(?P<said>[^\s"'<>,;&]{6,})""")
 _ADDRESSED = re.compile(PATTERNS["name"])
+_CAPITALS = re.compile(rf"\b{_NAME}(?:[ -]{_NAME})+")
+_WORD = re.compile(rf"{_INSIDE}+")
 ADDRESSES = ("Mr", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Sr", "Don ", "Doña ", "Г-")
 
 
-def find_entities(text: str) -> list[tuple[int, str, str]]:
-    """Start, text and kind of every entity, in order and without overlaps.
+def find_names(text: str) -> tuple[list[tuple[int, str, str]], dict[str, list[str]]]:
+    """Start, text and kind ``name`` of every part of a person's name, and for first names, in lower
+    case, the list that surrogates of their gender come from."""
+    people = []
+    if any(a in text for a in ADDRESSES):
+        people = [(m.start("who"), m["who"], "she" if m["she"] else m["he"] and "he") for m in _ADDRESSED.finditer(text)]
+    for m in _CAPITALS.finditer(text):
+        words = list(_WORD.finditer(m[0]))
+        first = next((i for i, w in enumerate(words[:-1]) if w[0].lower() in FIRST_NAMES), None)
+        if first is not None:
+            people.append((m.start() + words[first].start(), m[0][words[first].start() : words[min(first + 2, len(words) - 1)].end()], None))
+    names, lists = {}, {}
+    for start, who, gender in people:
+        words = [w for w in _WORD.finditer(who) if not w[0][0].islower()]
+        names.update({start + w.start(): w[0] for w in words})
+        script = unicodedata.name(who[0], "").split()[0]
+        if len(words) > 1 and (gender, script) in BY_GENDER:
+            lists[words[0][0].lower()] = BY_GENDER[gender, script]
+    if names:  # the same people, mentioned otherwise
+        ways = {way for n in names.values() for way in (n, n.upper(), n.capitalize())}
+        spaced = sorted(w for w in ways if w != w.lower() or len(w) == 1)
+        joined = sorted(w for w in ways if w == w.lower() and len(w) > 1)  # scripts without capitals may lack spaces as well
+        patterns = [rf"(?<!{_INSIDE})(?:{'|'.join(map(re.escape, spaced))})(?!{_INSIDE})"] * bool(spaced) + [re.escape(w) for w in joined]
+        names.update({m.start(): m[0] for m in re.finditer("|".join(patterns), text)})
+    return [(start, name, "name") for start, name in names.items()], lists
+
+
+def find_entities(text: str) -> tuple[list[tuple[int, str, str]], dict[str, list[str]]]:
+    """Start, text and kind of every entity, in order and without overlaps, and the lists that
+    ``find_names`` gives.
 
     Each kind is only looked for around something that it must contain, as most texts
     have little of that.
@@ -87,34 +130,42 @@ def find_entities(text: str) -> list[tuple[int, str, str]]:
         found += [(m.start(), m[0], m.lastgroup) for m in _NUMBER.finditer(text)]
     if "=" in text or ":" in text:
         found += [(m.start("said"), m["said"], "key") for m in _NAMED_SECRET.finditer(text)]
-    if any(a in text for a in ADDRESSES):
-        for m in _ADDRESSED.finditer(text):
-            found += [(m.start("who") + p.start(), p[0], "name") for p in re.finditer(r"[^\W\d_]+", m["who"])]
-    names = sorted({v for _, v, kind in found if kind == "name"})
-    if names:  # the same people, mentioned without a form of address
-        found += [(m.start(), m[0], "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text)]
+    names, lists = find_names(text)
+    found += names
     apart, end = [], 0
     for start, value, kind in sorted(found, key=lambda f: (f[0], -len(f[1]))):
         if start >= end:
             apart.append((start, value, kind))
             end = start + len(value)
-    return apart
+    return apart, lists
+
 
+@lru_cache(maxsize=10_000)
+def alphabet(c: str) -> tuple[str, int] | None:
+    """The letters that may replace a letter of any script, and its place among them."""
+    if c in LETTERS:
+        return LETTERS[c]
+    if not c.isalpha():
+        return None
+    first, last = (0x4E00, 0x9FFF) if "一" <= c <= "鿿" else (0xAC00, 0xD7A3) if "가" <= c <= "힣" else (ord(c) & ~0x7F, ord(c) | 0x7F)
+    kind = unicodedata.category(c)
+    same = "".join(x for x in map(chr, range(first, last + 1)) if unicodedata.category(x) == kind)
+    return same, same.index(c)
 
-def permute(text: str, key: bytes, letters: dict = LETTERS) -> str:
+
+def permute(text: str, key: bytes, letters: Callable[[str], tuple[str, int] | None] = alphabet) -> str:
     """A keyed permutation of all strings that have the format of ``text``.
 
     The characters with an alphabet are dealt into two halves, and each half in turn is
     shifted by a keyed hash of the other (a Feistel network over mixed alphabets).
     """
-    places = [i for i, c in enumerate(text) if c in letters]
-    alphabets = [letters[text[i]][0] for i in places]
-    values = [letters[text[i]][1] for i in places]
+    found = [(i, *letters(c)) for i, c in enumerate(text) if letters(c)]
+    places, alphabets, values = ([f[n] for f in found] for n in range(3))
     shape = "".join(a[:2] for a in alphabets).encode()
     halves = [range(0, len(places), 2), range(1, len(places), 2)]
     for turn in range(8):
         changed, other = halves[turn % 2], halves[1 - turn % 2]
-        said = bytes([turn]) + shape + b"\0" + bytes(values[i] for i in other)
+        said = bytes([turn]) + shape + b"\0" + b"".join(values[i].to_bytes(2) for i in other)
         noise = hashlib.shake_128(key + said).digest(4 * len(changed))
         for n, i in enumerate(changed):
             values[i] = (values[i] + int.from_bytes(noise[4 * n : 4 * n + 4], "big")) % len(alphabets[i])
@@ -129,22 +180,47 @@ def luhn_valid(number: str) -> bool:
     return (sum(digits[::2]) + sum(d // 5 + 2 * d % 10 for d in digits[1::2])) % 10 == 0
 
 
+def name_surrogates(names: set[str], lists: dict[str, list[str]], key: bytes) -> dict[str, str]:
+    """Surrogates of all names in one text, given in lower case; no two names share one."""
+    key = hashlib.sha256(key + b"name").digest()
+    out: dict[str, str] = {}
+    for name in names & FIRST_NAMES.keys():
+        known, i = FIRST_NAMES[name]
+        out[name] = known[(i + 1 + int.from_bytes(hashlib.sha256(key + known[0].encode()).digest()[:4]) % (len(known) - 1)) % len(known)]
+    taken = {n.lower() for n in out.values()} | names
+    for name in sorted(names - FIRST_NAMES.keys()):
+        known = lists.get(name, [])
+        start = int.from_bytes(hashlib.sha256(key + name.encode()).digest()[:4])
+        choice = (known[(start + i) % len(known)] for i in range(len(known)))
+        new = next((n for n in choice if n.lower() not in taken), None)
+        turn = 0
+        while new is None or new in taken or new in FIRST_NAMES:  # another key, and at last a longer name
+            new, turn = permute(name + name[-1] * (turn // 64), key + turn.to_bytes(4)), turn + 1
+        out[name] = new
+        taken.add(new.lower())
+    return out
+
+
+def like(new: str, old: str) -> str:
+    """A name written as another is: in capitals, or letter by letter if it is as long."""
+    if old.isupper() and len(old) > 1:
+        return new.upper()
+    return "".join(n.upper() if o.isupper() else n for n, o in zip(new, old)) if new.islower() and len(new) == len(old) else new
+
+
 @lru_cache(maxsize=20_000)
 def surrogate(kind: str, value: str, key: bytes) -> str:
-    """The next string in the permutation's cycle that is as valid as ``value``, never itself."""
+    """The next string in the permutation's cycle that is as valid as ``value``."""
     key = hashlib.sha256(key + kind.encode()).digest()
-    if kind == "name" and value in FIRST_NAMES:
-        names, i = FIRST_NAMES[value]
-        shift = 1 + int.from_bytes(hashlib.sha256(key + names[0].encode()).digest()[:4], "big") % (len(names) - 1)
-        return names[(i + shift) % len(names)]
     if kind == "ip":
-        return ".".join(str(ord(c)) for c in permute("".join(chr(int(p)) for p in value.split(".")), key, OCTETS))
+        return ".".join(str(ord(c)) for c in permute("".join(chr(int(p)) for p in value.split(".")), key, OCTETS.get))
     prefix = re.match(r"\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d\d)|AKIA|(?:sk|pk|gh\w|xox\w)[-_]|", value)[0] if kind in ("phone", "iban", "key") else ""
     ending = "." + value.rpartition(".")[2] if kind == "email" else ""
     body = value[len(prefix) : len(value) - len(ending)]
-    letters = next((a for a in (HEX, UPPER_HEX) if kind == "key" and not prefix and set(body) <= a.keys()), LETTERS)
+    letters = next((a for a in (HEX, UPPER_HEX) if kind == "key" and not prefix and set(body) <= a.keys()), None)
+    letters = letters.get if letters else alphabet
     new = permute(body, key, letters)
-    while (kind == "card" and luhn_valid(new) != luhn_valid(body)) or (kind == "name" and new in FIRST_NAMES):
+    while kind == "card" and luhn_valid(new) != luhn_valid(body):
         new = permute(new, key, letters)
     return prefix + new + ending
 
@@ -153,8 +229,10 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many entities of each kind were replaced."""
     counts: dict[str, int] = {}
     out, at = [], 0
-    for start, value, kind in find_entities(text):
-        new = surrogate(kind, value, key)
+    entities, lists = find_entities(text)
+    names = name_surrogates({value.lower() for _, value, kind in entities if kind == "name"}, lists, key)
+    for start, value, kind in entities:
+        new = like(names[value.lower()], value) if kind == "name" else surrogate(kind, value, key)
         out += [text[at:start], new]
         at = start + len(value)
         counts[kind] = counts.get(kind, 0) + 1
