@@ -5,9 +5,11 @@ Those URLs then serve as labelled examples: frequent-pattern mining finds
 combinations of URL tokens that go along with one verdict, and the combinations
 that are frequent and reliable enough judge the URLs that no listed rule covers.
 
-Mining runs on Spark over every covered URL. The number of mined rules is bounded by
-``max_rules``, strongest first, so they can be sent to every task, where an index from
-a rule's rarest token to the rule finds the few that can match. A URL without any
+Mining runs on Spark over every covered URL. Tokens that occur in exactly the same URLs are
+mined as one, since each of their many combinations would say the same; any of them then stands for all.
+A combination must be in a fixed share of the URLs, so the size of the mined rules does not
+grow with the table. They are sent to every task, where an index from a rule's
+rarest token to the rule finds the few that can match. A URL without any
 matching combination is allowed. URLs are judged row by row: a null URL, or one
 without ``://``, has an empty host and path and is allowed.
 """
@@ -77,62 +79,62 @@ class MinedRule:
     support: float
 
 
-def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_rows: int = 10,
-    min_confidence: float = 0.8,
-    max_tokens: int = 3,
-    max_rules: int = 10_000,
-) -> list[MinedRule]:
-    """Token combinations that imply a verdict, from rows of ``tokens`` and ``verdict``.
+def tokens_alike(labelled: DataFrame, least: float) -> dict[str, str]:
+    """For every token in at least ``least`` rows, one that stands for all tokens in the same rows."""
+    numbered = labelled.withColumn("row", F.monotonically_increasing_id())
+    same = numbered.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("xor")
+    )
+    first: dict[tuple, str] = {}
+    found = same.where(F.col("n") >= least).orderBy("token").collect()  # few, as each is in many rows
+    return {r.token: first.setdefault((r.n, r.sum, r.xor), r.token) for r in found}
+
+
+def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8) -> tuple[list[MinedRule], dict[str, str]]:
+    """Combinations of up to three tokens that imply a verdict, from rows of ``tokens`` and ``verdict``,
+    and the tokens that stand for others in them.
 
-    A combination must be in ``min_support`` of the rows, ``min_rows`` at least, and carry its
-    verdict in ``min_confidence`` of those. One that a shorter combination with the same verdict
-    already implies as reliably is left out.
+    A combination must be in ``min_support`` of the rows and carry its verdict in ``min_confidence`` of
+    those, with one row more on either side, so that one or two rows prove nothing. One that a
+    shorter combination with the same verdict already implies as reliably is left out.
     """
+    n = labelled.count()
+    if not n:
+        return [], {}
+    alike = tokens_alike(labelled, min_support * n)
     marks = {f"verdict:{v}": v for v in (ALLOW, BLOCK)}
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
-    n = items.count()
-    if n < min_rows:
-        return []
-    support = max(min_support, min_rows / n)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    rules = (
-        model.associationRules.where(F.element_at("consequent", 1).isin(*marks))
-        .where(F.size("antecedent") <= max_tokens)
-        .orderBy(F.desc("confidence"), F.size("antecedent"), F.desc("support"), F.array_sort("antecedent"))
-        .limit(max_rules)
-        .collect()
-    )
-    kept: dict[frozenset, MinedRule] = {}
-    for r in sorted(rules, key=lambda r: len(r.antecedent)):
-        tokens, verdict = frozenset(r.antecedent), marks[r.consequent[0]]
-        shorter = [kept[s] for s in _parts(tokens) if s in kept]
-        if not any(s.verdict == verdict and s.confidence >= r.confidence for s in shorter):
-            kept[tokens] = MinedRule(tokens, verdict, r.confidence, r.support)
-    return list(kept.values())
-
 
-def _parts(tokens: frozenset) -> list[frozenset]:
-    parts = [frozenset()]
-    for t in tokens:
-        parts += [p | {t} for p in parts]
-    return [p for p in parts if p and p != tokens]
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            items = [[*{alike[t] for t in tokens if t in alike}, f"verdict:{v}"] for tokens, v in zip(b["tokens"].to_pylist(), b["verdict"].to_pylist())]
+            yield pa.record_batch([pa.array(items, pa.list_(pa.string()))], names=["items"])
+
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled.mapInArrow(merge, "items array<string>"))
+    said = F.round(F.col("support") * n)
+    sure = (said + 1) / (F.round(said / F.col("confidence")) + 2)
+    rules = model.associationRules.where(F.element_at("consequent", 1).isin(*marks)).where(F.size("antecedent") <= 3).where(sure >= min_confidence)
+    rules = rules.select(F.array_sort("antecedent").alias("tokens"), F.element_at("consequent", 1).alias("mark"), "confidence", "support")
+    parts = F.flatten(F.transform("tokens", lambda x: F.array(F.array(x), F.filter("tokens", lambda y: y != x))))
+    parts = F.filter(parts, lambda part: (F.size(part) > 0) & (F.size(part) < F.size("tokens")))
+    shorter = rules.select(F.col("tokens").alias("part"), "mark", F.col("confidence").alias("as reliable"))
+    implied = rules.withColumn("part", F.explode(parts)).join(shorter, ["part", "mark"]).where("`as reliable` >= confidence").select("tokens", "mark")
+    kept = rules.join(implied, ["tokens", "mark"], "left_anti").collect()
+    return [MinedRule(frozenset(r.tokens), marks[r.mark], r.confidence, r.support) for r in kept], alike
 
 
 class RuleIndex:
     """Finds the mined rules whose tokens a URL has, through each rule's rarest token."""
 
-    def __init__(self, rules: list[MinedRule]):
+    def __init__(self, rules: list[MinedRule], alike: dict[str, str]):
+        self.alike = alike
         uses = Counter(t for r in rules for t in r.tokens)
         self.by_token: dict[str, list[MinedRule]] = defaultdict(list)
         for r in rules:
             self.by_token[min(r.tokens, key=lambda t: (uses[t], t))].append(r)
 
     def verdict(self, tokens: list[str]) -> str:
-        have = set(tokens)
-        fits = [r for t in tokens for r in self.by_token.get(t, ()) if r.tokens <= have]
+        have = {self.alike[t] for t in tokens if t in self.alike}
+        fits = [r for t in have for r in self.by_token.get(t, ()) if r.tokens <= have]
         best = max(fits, key=lambda r: (r.confidence, len(r.tokens), r.support, r.verdict), default=None)
         return best.verdict if best else ALLOW
 
@@ -153,9 +155,9 @@ def judge_urls(pages: DataFrame, rules: list[ListedRule], url: str = "url", **mi
 
     covered = rows.where("verdict IS NOT NULL").select("host", "path", "verdict")
     labelled = covered.mapInArrow(tokenise, "tokens array<string>, verdict string").persist(StorageLevel.MEMORY_AND_DISK)
-    mined = mine_rules(labelled, **mining)
+    mined = mine_rules(labelled, **mining)  # rules, and tokens that stand for others
     labelled.unpersist()
-    index = pages.sparkSession.sparkContext.broadcast(RuleIndex(mined))
+    index = pages.sparkSession.sparkContext.broadcast(RuleIndex(*mined))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

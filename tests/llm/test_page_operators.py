@@ -1,6 +1,10 @@
 """URL verdicts and main text extraction over small pages made up for the tests."""
 
+import random
+from itertools import combinations
+
 import numpy as np
+import pytest
 
 from folio.llm import main_text, page_layouts, url_rules
 
@@ -24,6 +28,33 @@ def test_listed_rules_and_mined_combinations(spark):
     assert url_rules.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_mined_rules_equal_a_count_of_all_combinations(spark):
+    r = random.Random(3)
+    rows = [([t for t in "abcdefg" if r.random() < 0.5], r.choice(["allow", "block"])) for _ in range(60)]
+    rows = [(t + ["g2"] * ("g" in t), "block" if {"a", "b"} <= set(t) else v) for t, v in rows]
+    rules, alike = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.7)
+    wanted = {}
+    for tokens in (frozenset(c) for k in (1, 2, 3) for c in combinations("abcdefg", k)):
+        verdicts = [v for t, v in rows if tokens <= set(t)]
+        for v in set(verdicts):
+            n, said = len(verdicts), verdicts.count(v)
+            if said >= 3 and said / n >= 0.7 and (said + 1) / (n + 2) >= 0.7:
+                wanted[tokens, v] = said / n
+    wanted = {(t, v): c for (t, v), c in wanted.items() if not any(s < t and w == v and d >= c for (s, w), d in wanted.items())}
+    got = {(x.tokens, x.verdict): x.confidence for x in rules}
+    assert got == pytest.approx(wanted) and wanted
+    assert alike["g2"] == alike["g"] == "g"
+
+
+def test_many_shared_words_and_many_rules(spark):
+    shared = "-".join(f"word{i}x" for i in range(30))
+    urls = [f"http://{'ad' if i % 2 else 'news'}{i % 7}.{'com' if i % 2 else 'org'}/{'bad' if i % 2 else 'good'}/{shared}/p{i}" for i in range(1000)]
+    new = [f"http://a.net/bad/{shared}/1", "http://a.net/bad/1", f"http://a.net/good/{shared}"]
+    rows = spark.createDataFrame([(u,) for u in urls + new], "url string")
+    got = {r.url: r.verdict for r in url_rules.judge_urls(rows, RULES).collect()}
+    assert [got[u] for u in new] == ["block", "block", "allow"]
+
+
 def test_extraction_on_unseen_layouts_and_odd_pages(spark):
     trees = main_text.fit(examples=400)
     pages = [main_text.Page(h) for h in page_layouts.example_pages(200, seed=77)]
