@@ -11,7 +11,8 @@ characters. An item with fewer words than a window is one shorter window; one wi
 words is never found. Null texts have no words. Documents are searched whole and one by
 one, in a single pass without a shuffle. Windows are sent to the tasks in blocks of at
 most ``block_windows``; a larger benchmark takes more blocks, each searched in turn
-while the documents stream by, so no limit on its size is built in.
+with the documents' results stored in between, so no limit on its size is built in. Items without
+an id are searched for like others, but not listed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.words import slices, texts_of
+from folio.session import ensure_checkpoint_dir
 
 WINDOW = 10
 
@@ -84,7 +86,7 @@ def build_searches(items: Iterable[tuple[object, bytes]], size: int = WINDOW) ->
 def _blocks(benchmark: DataFrame, size: int, block_windows: int) -> Iterator[list[tuple[str, bytes]]]:
     block, held = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if row.text and row.item_id is not None:
+        if row.text:
             text = row.text.encode()
             block.append((row.item_id, text))
             held += max(1, len(search_words(text)) - size + 1)
@@ -111,7 +113,11 @@ def find_overlap(
         F.array().cast("array<int>").alias("hit_places"),
         F.array().cast("array<string>").alias("items"),
     )
-    for block in _blocks(benchmark, size, block_windows):
+    for n, block in enumerate(_blocks(benchmark, size, block_windows)):
+        if n:  # store what earlier blocks gave, so that one block's windows are in memory at a time
+            ensure_checkpoint_dir(documents.sparkSession)
+            rows = rows.checkpoint()
+            searches.unpersist()
         searches = documents.sparkSession.sparkContext.broadcast(build_searches(block, size))
 
         def search(batches: Iterator[pa.RecordBatch], searches=searches) -> Iterator[pa.RecordBatch]:
@@ -123,7 +129,7 @@ def find_overlap(
                     for s in searches.value:
                         for start, of in s.find(words):
                             hit.update(range(start, start + s.size))
-                            names |= of
+                            names |= of - {None}
                     n_words.append(len(words))
                     hits.append(sorted(hit))
                     found.append(sorted(names))

@@ -85,7 +85,8 @@ def mix_sources(
     added = ["n_tokens", "pass", "position"]
     own = [c for c in documents.columns if c.lower() not in added]
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = documents.select(*[F.col(f"`{c}`") for c in own], n_tokens.alias("n_tokens"), _order(seed, F.lit(-1)).alias("last order"))
+    whole_row = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in own]).alias("own")
+    rows = documents.select(whole_row, "source", "doc_id", "text", n_tokens.alias("n_tokens"), _order(seed, F.lit(-1)).alias("last order"))
     bucket = F.shiftright("last order", 40).cast("int")
     totals = rows.groupBy("source", bucket.alias("bucket")).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     sources = totals.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").limit(max_sources + 1).collect()
@@ -116,12 +117,16 @@ def mix_sources(
     whole = planned.where("whole > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("whole") - 1)))
     whole = whole.withColumn("order", _order(seed, F.col("pass")))
     last = planned.withColumns({"pass": F.col("whole"), "order": F.col("last order")})
-    inside = last.where(bucket < F.col("end.bucket"))
-    edge = last.where(bucket == F.col("end.bucket"))
+    # The documents there are put in order without their texts, to find the last one that fits. A
+    # source that would have no use at all keeps its first document, even if that is too long.
     so_far = F.sum("n_tokens").over(
         Window.partitionBy("source").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    edge = edge.withColumn("so far", so_far + F.col("end.before")).where("`so far` <= rest").drop("so far")
-    used = whole.unionByName(inside).unionByName(edge)
+    edge = last.where(bucket == F.col("end.bucket")).select("source", "order", "doc_id", "n_tokens", "whole", "rest", "end.before")
+    edge = edge.withColumn("so far", so_far + F.col("before")).where("`so far` <= rest OR whole = 0 AND `so far` = n_tokens")
+    cut = edge.groupBy(F.col("source").alias("cut source")).agg(F.max(F.struct("order", "doc_id")).alias("cut"))
+    fits = last.where(bucket <= F.col("end.bucket")).join(cut, F.col("source").eqNullSafe(F.col("cut source")), "left")
+    fits = fits.where((bucket < F.col("end.bucket")) | (F.struct("order", "doc_id") <= F.col("cut"))).drop("cut source", "cut")
+    used = whole.unionByName(fits)
     position = (F.col("pass") + fraction) / F.col("passes")
-    return used.select(*[F.col(f"`{c}`") for c in own], "n_tokens", "pass", position.alias("position"))
+    return used.select(*[F.col(f"own.`{c}`").alias(c) for c in own], "n_tokens", "pass", position.alias("position"))

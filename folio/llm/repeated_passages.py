@@ -9,8 +9,9 @@ the run of ``ANCHOR`` words in it with the smallest hash, and equal windows have
 anchors. Tasks count in how many documents each anchor occurs, in cells of a sketch, and
 the merged cells never count too little. In the second pass only windows whose anchor
 seems to occur in two documents are grouped, by a 96-bit hash of their words, so no
-repeat is lost. The sketch has a fixed number of cells, and only one bit for each is sent
-to the tasks; a corpus that overfills it has more windows compared, with equal results.
+repeat is lost. The sketch has about as many cells as there are anchors, up to a size that fits
+into a task, as one bit for each is sent there; a corpus that overfills it has more windows
+compared, with equal results.
 
 Texts that are null have no words. Documents without an id are kept whole and remove
 nothing from others. Rows that share an id count as one document, each with its own text.
@@ -34,7 +35,9 @@ from folio.session import ensure_checkpoint_dir
 
 SIZE = 50
 ANCHOR = 10
-CELL_BITS = 25
+BYTES_PER_CELL = 30
+MOST_CELL_BITS = 28  # 64 MB for each task
+FLAG_BITS = 25
 ROWS = 2
 BITMAP = 32768  # bits in one bitmap of Spark's bitmap functions
 
@@ -93,13 +96,17 @@ def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
     return (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR, bits: int = CELL_BITS) -> DataFrame:
-    """``doc_id`` and ``runs`` of all windows that also start in a document with a smaller id.
+def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR, bits: int | None = None, hot_rows: int = 10_000) -> DataFrame:
+    """``doc_id``, ``tag`` and ``runs`` of all windows that also start in a document with a smaller id.
 
-    A run is two numbers, the first and last place of consecutive windows. Places carry a tag of
-    the text they belong to in their upper bits.
+    The tag is a hash of the text, as several texts may share an id. A run is two numbers, the first
+    and last place of consecutive windows. Windows that occur more than ``hot_rows`` times are spread
+    over several tasks.
     """
     known = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    if bits is None:  # about as many cells as there are anchors, or what fits into a task
+        size_of_texts = known.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        bits = int(np.clip(np.ceil(np.log2(size_of_texts / BYTES_PER_CELL)), 15, MOST_CELL_BITS))
     twice = documents.sparkSession.sparkContext.broadcast(seen_twice(known, size, anchor, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +118,12 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
             yield pa.record_batch(
                 [
                     part["doc_id"].take(pa.array(text)),
-                    pa.array(start - words.first[text] + text_tags(part["tag"])[text]),
+                    part["tag"].take(pa.array(text)),
+                    pa.array(start - words.first[text]),
                     pa.array(window_keys(words.key, size)[start].view(np.int64)),
                     pa.array(window_keys(mix(words.key), size)[start].astype(np.uint32).view(np.int32)),
                 ],
-                names=["doc_id", "place", "a", "b"],
+                names=["doc_id", "tag", "place", "a", "b"],
             )
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +133,18 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
                 at = np.sort(places.values.to_numpy())
                 gap = np.flatnonzero(np.diff(at) > 1)
                 runs.append(np.stack([at[np.append(0, gap + 1)], at[np.append(gap, -1)]], axis=1).ravel())
-            yield pa.record_batch([batch["doc_id"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "runs"])
+            yield pa.record_batch([batch["doc_id"], batch["tag"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "tag", "runs"])
 
     kind = known.schema["doc_id"].dataType.simpleString()
-    found = known.withColumn("tag", F.xxhash64("text")).mapInArrow(candidates, f"doc_id {kind}, place long, a long, b int")
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
-    places = (
-        found.join(first, ["a", "b"]).where("first_id < doc_id").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    )
-    return places.mapInArrow(join_runs, f"doc_id {kind}, runs array<bigint>")
-
-
-def text_tags(hashes: pa.Array) -> np.ndarray:
-    return (hashes.to_numpy() & 0xFFFF) << 40
+    found = known.withColumn("tag", F.xxhash64("text")).mapInArrow(candidates, f"doc_id {kind}, tag long, place long, a long, b int")
+    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.ceil(F.count("*") / hot_rows).cast("int").alias("parts"))
+    hot = first.where("parts > 1").select("a", "b", "parts")
+    part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("parts", F.lit(1))).alias("part")
+    found = found.join(hot, ["a", "b"], "left").select("a", "b", "doc_id", "tag", "place", part)
+    first = first.select("a", "b", "first_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"))
+    later = found.join(first, ["a", "b", "part"]).where("first_id < doc_id")
+    places = later.groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
+    return places.mapInArrow(join_runs, f"doc_id {kind}, tag long, runs array<bigint>")
 
 
 def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFrame:
@@ -147,37 +154,35 @@ def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFra
     added = ["n_words", "n_removed", "kept_text"]
     own = [c for c in documents.columns if c.lower() not in added]
     runs = repeated_runs(documents, size, **sketch).checkpoint()
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << CELL_BITS))
-    with_runs = documents.sparkSession.sparkContext.broadcast(bitmap(runs.select(cell.alias("cell")), 1 << CELL_BITS))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FLAG_BITS))
+    with_runs = documents.sparkSession.sparkContext.broadcast(bitmap(runs.select(cell.alias("cell")), 1 << FLAG_BITS))
 
     @F.pandas_udf("boolean")
     def may_have_runs(cells: pd.Series) -> pd.Series:
         return pd.Series(is_set(with_runs.value, cells.to_numpy()))
 
-    rows = documents.select(
-        *[F.col(f"`{c}`") for c in own], F.xxhash64("text").alias("text tag"), F.col("text").alias("cut text"), may_have_runs(cell).alias("may have runs")
-    )
-    runs = runs.withColumnRenamed("doc_id", "runs id")
-    shuffled = rows.where("`may have runs`").join(runs, F.col("doc_id") == F.col("runs id"), "left").drop("runs id")
-    rows = shuffled.unionByName(rows.where("NOT `may have runs`").withColumn("runs", F.lit(None).cast("array<bigint>"))).drop("may have runs")
+    whole = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in own]).alias("own")
+    rows = documents.select(whole, F.col("doc_id"), F.xxhash64("text").alias("tag"), may_have_runs(cell).alias("some"), "text")
+    shuffled = rows.where("some").join(runs, ["doc_id", "tag"], "left")
+    rows = shuffled.unionByName(rows.where("NOT some").withColumn("runs", F.lit(None).cast("array<bigint>"))).select("own", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "cut text"):
+        for part in slices(batches, "text"):
             n_words, n_removed, kept = [], [], []
-            *columns, tags, texts, runs = part.columns
-            for text, tag, at in zip(texts_of(texts), text_tags(tags), runs):
+            whole, texts, runs = part.columns
+            for text, at in zip(texts_of(texts), runs):
                 words = text.split()
                 n_words.append(len(words))
                 if at.is_valid:
                     gone = np.zeros(len(words), bool)
-                    for a, b in at.values.to_numpy().reshape(-1, 2) - tag:
-                        if 0 <= a < len(words):
-                            gone[a : b + size] = True
+                    for a, b in at.values.to_numpy().reshape(-1, 2):
+                        gone[a : b + size] = True
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))
             new = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.record_batch([*columns, *new], names=[*own, *added])
+            yield pa.record_batch([whole, *new], names=["own", *added])
 
-    schema = rows.drop("text tag", "cut text", "runs").schema
-    return rows.mapInArrow(cut, schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
+    schema = rows.select("own").schema
+    done = rows.mapInArrow(cut, schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
+    return done.select(*[F.col(f"own.`{c}`").alias(c) for c in own], *added)

@@ -40,8 +40,8 @@ def test_repeated_passages_equal_plain_search(docs):
     for i in sorted(rows):
         for k in range(len(rows[i]) - 49):
             first.setdefault(tuple(rows[i][k : k + 50]), i)
-    for bits in (20, 4):  # a sketch with room, and one that is full
-        got = repeated_passages.remove_repeated(docs, bits=bits).collect()
+    for sketch in ({}, {"bits": 4, "hot_rows": 1}):  # one with room, and one that is full
+        got = repeated_passages.remove_repeated(docs, **sketch).collect()
         assert len(got) == len(rows) + 1 and got[0].n_words != "clash"
         for r in got:
             words = rows.get(r.doc_id, [])
@@ -100,7 +100,7 @@ def test_benchmark_overlap_equals_plain_search(spark, docs):
     items = [(1, " ".join(texts[4].split()[30:55])), (2, "W7, w8"), (10, None), (11, "..."), (12, texts[8].upper()), (None, "w1"), (2, "w9")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda t: benchmark_overlap.search_words((t or "").encode())
-    windows = [(tuple(w[i : i + 10]), str(n)) for n, t in items if n is not None for w in [words(t)] for i in range(max(1, len(w) - 9)) if w]
+    windows = [(tuple(w[i : i + 10]), n) for n, t in items for w in [words(t)] for i in range(max(1, len(w) - 9)) if w]
     for block in (500_000, 1):
         got = benchmark_overlap.find_overlap(docs, benchmark, block_windows=block).collect()
         assert len(got) == len(documents())
@@ -110,7 +110,7 @@ def test_benchmark_overlap_equals_plain_search(spark, docs):
                 for i in range(len(w)):
                     if tuple(w[i : i + len(window)]) == window:
                         hit.update(range(i, i + len(window)))
-                        names.add(n)
+                        names |= {str(n)} - {"None"}
             assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(w), len(hit), sorted(names), bool(hit))
     assert benchmark_overlap.clean_documents(docs, benchmark.limit(0)).count() == len(documents())
 
@@ -220,3 +220,36 @@ def test_named_secrets_are_replaced():
     new, counts = surrogates.replace_entities(text, b"key")
     assert counts == {"key": 2} and "e3b0c442ed98" not in new and "Abc_42xyz" not in new
     assert new.startswith("login password=") and new.endswith("the secret: nobody knows")
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    said = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(1, said(0, 60), 7, "x"), (2, said(0, 55) + " end", 7, "x"), (2, said(100, 170), 7, "x"), (2, said(5, 60), 7, None)]
+    got = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string, runs int, tag string"))
+    assert got.columns == ["doc_id", "text", "runs", "tag", "n_words", "n_removed", "kept_text"]
+    assert [(r.n_removed, r.runs) for r in got.orderBy("n_words", "n_removed").collect()] == [(55, 7), (55, 7), (0, 7), (0, 7)]
+
+
+def test_mixture_equals_a_plain_one(spark):
+    r = random.Random(2)
+    rows = [(i, "w " * r.randrange(0, 30), "abc"[i % 7 % 3], 5, 6) for i in range(300)] + [(300, "w " * 900, "one", 5, 6), (301, "w " * 950, "one", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, rest int, order int").repartition(5)
+    got = mixing.mix_sources(docs, budget=1500.0, max_passes=None).collect()
+    assert {(x.rest, x.order) for x in got} == {(5, 6)}
+    for source in ("a", "b", "c", "one"):
+        due = 1500 / 4  # the flattest mixture gives each source a quarter
+        each = {i: len(t.split()) for i, t, s, *_ in rows if s == source}
+        used = sorted((x["pass"], x.position, x.doc_id, x.n_tokens) for x in got if x.source == source)
+        whole, rest = divmod(due, sum(each.values()))
+        assert Counter(u[2] for u in used if u[0] < whole) == Counter({i: whole for i in each} if whole else {})
+        last = [u for u in used if u[0] == whole]
+        total, left = sum(u[3] for u in last), set(each) - {u[2] for u in last}
+        assert len(last) == 1 if source == "one" else total <= rest < total + max(each[i] for i in left)
+
+
+def test_empty_tables(spark, docs):
+    none = docs.limit(0)
+    assert repeated_passages.remove_repeated(none).count() == surrogates.replace_personal_data(none, "key").count() == 0
+    assert simhash.near_duplicate_groups(none, ["doc_id"]).count() == simhash.one_of_each_group(none).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.read_back(chat_format.format_conversations(turns)).count() == 0
