@@ -125,7 +125,7 @@ def mix_sources(
     edge = last.where(bucket == F.col("end.bucket")).select("source", "order", "doc_id", "n_tokens", "whole", "rest", "end.before")
     edge = edge.withColumn("so far", so_far + F.col("before")).where("`so far` <= rest OR whole = 0 AND `so far` = n_tokens")
     cut = edge.groupBy(F.col("source").alias("cut source")).agg(F.max(F.struct("order", "doc_id")).alias("cut"))
-    fits = last.where(bucket <= F.col("end.bucket")).join(cut, F.col("source").eqNullSafe(F.col("cut source")), "left")
+    fits = last.where(bucket <= F.col("end.bucket")).join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("cut source")), "left")
     fits = fits.where((bucket < F.col("end.bucket")) | (F.struct("order", "doc_id") <= F.col("cut"))).drop("cut source", "cut")
     used = whole.unionByName(fits)
     position = (F.col("pass") + fraction) / F.col("passes")

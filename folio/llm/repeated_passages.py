@@ -38,6 +38,8 @@ ANCHOR = 10
 BYTES_PER_CELL = 30
 MOST_CELL_BITS = 28  # 64 MB for each task
 FLAG_BITS = 25
+MOST_BROADCAST = 500_000  # rows of three numbers
+MOST_WORDS = 1 << 30  # in one text
 ROWS = 2
 BITMAP = 32768  # bits in one bitmap of Spark's bitmap functions
 
@@ -97,11 +99,11 @@ def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
 
 
 def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR, bits: int | None = None, hot_rows: int = 10_000) -> DataFrame:
-    """``doc_id``, ``tag`` and ``runs`` of all windows that also start in a document with a smaller id.
+    """``doc_id`` and ``runs`` of all windows that also start in a document with a smaller id.
 
-    The tag is a hash of the text, as several texts may share an id. A run is two numbers, the first
-    and last place of consecutive windows. Windows that occur more than ``hot_rows`` times are spread
-    over several tasks.
+    A run is two numbers, the first and last place of consecutive windows. Places carry a tag of
+    the text they belong to in their upper 34 bits, as several texts may share an id. Windows that
+    occur more than ``hot_rows`` times are spread over several tasks.
     """
     known = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     if bits is None:  # about as many cells as there are anchors, or what fits into a task
@@ -118,12 +120,11 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
             yield pa.record_batch(
                 [
                     part["doc_id"].take(pa.array(text)),
-                    part["tag"].take(pa.array(text)),
-                    pa.array(start - words.first[text]),
+                    pa.array(start - words.first[text] + text_tags(part["tag"])[text]),
                     pa.array(window_keys(words.key, size)[start].view(np.int64)),
                     pa.array(window_keys(mix(words.key), size)[start].astype(np.uint32).view(np.int32)),
                 ],
-                names=["doc_id", "tag", "place", "a", "b"],
+                names=["doc_id", "place", "a", "b"],
             )
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,18 +134,26 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
                 at = np.sort(places.values.to_numpy())
                 gap = np.flatnonzero(np.diff(at) > 1)
                 runs.append(np.stack([at[np.append(0, gap + 1)], at[np.append(gap, -1)]], axis=1).ravel())
-            yield pa.record_batch([batch["doc_id"], batch["tag"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "tag", "runs"])
+            yield pa.record_batch([batch["doc_id"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "runs"])
 
     kind = known.schema["doc_id"].dataType.simpleString()
-    found = known.withColumn("tag", F.xxhash64("text")).mapInArrow(candidates, f"doc_id {kind}, tag long, place long, a long, b int")
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.ceil(F.count("*") / hot_rows).cast("int").alias("parts"))
+    found = known.withColumn("tag", F.xxhash64("text")).mapInArrow(candidates, f"doc_id {kind}, place long, a long, b int")
+    parts = F.ceil(F.count("*") / hot_rows).alias("parts")
+    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), parts)
+    first = first.where("first_id < last_id").select("a", "b", "first_id", "parts").checkpoint()
     hot = first.where("parts > 1").select("a", "b", "parts")
+    if hot.count() <= MOST_BROADCAST:
+        hot = F.broadcast(hot)
     part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("parts", F.lit(1))).alias("part")
-    found = found.join(hot, ["a", "b"], "left").select("a", "b", "doc_id", "tag", "place", part)
-    first = first.select("a", "b", "first_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"))
+    found = found.join(hot, ["a", "b"], "left").select("a", "b", "doc_id", "place", part)
+    first = first.select("a", "b", "first_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     later = found.join(first, ["a", "b", "part"]).where("first_id < doc_id")
-    places = later.groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
-    return places.mapInArrow(join_runs, f"doc_id {kind}, tag long, runs array<bigint>")
+    places = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return places.mapInArrow(join_runs, f"doc_id {kind}, runs array<bigint>")
+
+
+def text_tags(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy() & -MOST_WORDS
 
 
 def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFrame:
@@ -163,20 +172,21 @@ def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFra
 
     whole = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in own]).alias("own")
     rows = documents.select(whole, F.col("doc_id"), F.xxhash64("text").alias("tag"), may_have_runs(cell).alias("some"), "text")
-    shuffled = rows.where("some").join(runs, ["doc_id", "tag"], "left")
-    rows = shuffled.unionByName(rows.where("NOT some").withColumn("runs", F.lit(None).cast("array<bigint>"))).select("own", "text", "runs")
+    shuffled = rows.where("some").join(runs, "doc_id", "left")
+    rows = shuffled.unionByName(rows.where("NOT some").withColumn("runs", F.lit(None).cast("array<bigint>"))).select("own", "text", "tag", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             n_words, n_removed, kept = [], [], []
-            whole, texts, runs = part.columns
-            for text, at in zip(texts_of(texts), runs):
+            whole, texts, tags, runs = part.columns
+            for text, tag, at in zip(texts_of(texts), text_tags(tags), runs):
                 words = text.split()
                 n_words.append(len(words))
                 if at.is_valid:
                     gone = np.zeros(len(words), bool)
-                    for a, b in at.values.to_numpy().reshape(-1, 2):
-                        gone[a : b + size] = True
+                    for a, b in at.values.to_numpy().reshape(-1, 2) - tag:
+                        if 0 <= a < len(words):
+                            gone[a : b + size] = True
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))
