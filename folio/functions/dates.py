@@ -20,14 +20,14 @@ def _col(c) -> Column:
 def publish_year(publish_date) -> Column:
     """Year from the last four characters of a free-text publish date.
 
-    The last four code points (or the whole text if shorter) are trimmed; if what
+    The last four code points (or the whole text if shorter) lose white space of any kind at both ends; if what
     remains is an optional sign and ASCII digits that fit an int, that is the
     year, else NULL. So ``c1987`` gives 1987, ``9999`` gives 9999, while
     ``1987-03-05`` ('3-05'), ``[1987]`` and ``1999.`` give NULL.
     """
     c = _col(publish_date)
     tail = F.substring(c, -4, 4)
-    trimmed = F.regexp_replace(tail, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(tail, r"(?U)^\s+|\s+$", "")
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int")).cast("int")
 
 

@@ -100,15 +100,22 @@ def _kinds_conform(v: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _only_value(text: Column) -> Column:
-    """The JSON value of a line that holds exactly one, else NULL.
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column whose costly value is worked out once for each row, however often later steps use it.
+
+    Spark copies plain columns into the filters and columns that use them, but not generated ones."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_only_value(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_value``, the JSON value of a line that holds exactly one, else NULL.
 
     Spark's JSON readers stop after the first value. Put into a list with one more
     element, a line that holds anything but one value is no longer two elements.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == "end")
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    rows = _with_once(rows, "_listed", F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>"))
+    alone = (F.size("_listed") == 2) & (F.try_variant_get(F.get("_listed", F.lit(1)), "$", "string") == "end")
+    return _with_once(rows, "_value", F.when(alone, F.get("_listed", F.lit(0)))).drop("_listed")
 
 
 def _is_blank(text: Column) -> Column:
@@ -120,8 +127,8 @@ def read_leniently(lines: DataFrame) -> DataFrame:
 
     A field counts as a whole: one part of the wrong type makes it NULL and leaves the others.
     """
-    rows = lines.where(~_is_blank(F.col("line"))).select("file_name", "line_no", _only_value(F.col("line")).alias("v"))
-    v = F.col("v")
+    rows = _with_only_value(lines.where(~_is_blank(F.col("line"))), F.col("line"))
+    v = F.col("_value")
     fits = _fields_conform(v)
 
     def value(field: T.StructField) -> Column:
@@ -137,9 +144,9 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     with_corrupt = T.StructType(EDITION_RECORD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     text = F.col(line_col)
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    good = parsed.isNotNull() & parsed[CORRUPT].isNull() & _kinds_conform(_only_value(text))
-    status = F.when(_is_blank(text), "blank").when(good, "good").otherwise("bad")
-    return lines.withColumn("_rec", parsed).withColumn("_status", status)
+    rows = _with_once(_with_only_value(lines, text), "_rec", parsed)
+    good = F.col("_rec").isNotNull() & F.col(f"_rec.{CORRUPT}").isNull() & _kinds_conform(F.col("_value"))
+    return rows.withColumn("_status", F.when(_is_blank(text), "blank").when(good, "good").otherwise("bad")).drop("_value")
 
 
 def parse_dump_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

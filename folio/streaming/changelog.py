@@ -20,8 +20,10 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """The whole table with its ``batch_id`` column, or None before any batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or nothing in it
+            return None
+        raise
 
 
 def latest_rows(table: DataFrame, keys: list[str], value: str) -> DataFrame:

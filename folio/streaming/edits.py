@@ -3,6 +3,8 @@ edit counts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,12 @@ def read_edit_stream(spark: SparkSession, staged_dir: str, files_per_trigger: in
     return reader.parquet(staged_dir)
 
 
-def _start(frame: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    frame: DataFrame, out_path: str, checkpoint: str, available_now: bool, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out_path))
+        .foreachBatch(lambda df, batch_id: write_batch(prepare(df), batch_id, out_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -91,7 +95,8 @@ def start_hourly_change_counts(
     """
     changes = read_edit_stream(spark, staged_dir, files_per_trigger)
     hour = F.window("changed_at", "1 hour")["start"]
-    return _start(changes.select("change_id", hour.alias("window_start"), "op"), out_path, checkpoint, available_now)
+    rows = changes.select("change_id", hour.alias("window_start"), "op")
+    return _start(rows, out_path, checkpoint, available_now, lambda batch: batch.distinct())
 
 
 def read_hourly_change_counts(spark: SparkSession, out_path: str) -> DataFrame:
