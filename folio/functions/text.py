@@ -80,3 +80,20 @@ def genre_forms(lists: pd.Series) -> pd.Series:
         return known[genre]
 
     return lists.map(lambda genres: [form(g) for g in genres], na_action="ignore")
+
+
+_BREAKS = re.compile(r"[\W_]+")
+
+
+def _split_words(s):
+    folded = unicodedata.normalize("NFC", s).casefold()
+    if folded.isascii():
+        return [w for w in _BREAKS.split(folded) if w]
+    return "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in folded).split()
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def split_words(values: pd.Series) -> pd.Series:
+    """The words of a text in order, repeats kept: runs of letters, marks and digits after NFC and
+    full case folding. NULL has none."""
+    return values.map(lambda s: [] if s is None else _split_words(s))

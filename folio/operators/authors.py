@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys
-from folio.functions.dates import birth_year
+from folio.functions.dates import birth_year, created_timestamp
 from folio.functions.text import normalize_text
-from folio.operators.cleaning import ANALYSIS_FIELDS
+from folio.operators.cleaning import ANALYSIS_FIELDS, CleaningRules, valid_records, with_publish_year
 from folio.operators.relational import semi_join, splittable_key
 
 AUTHOR_FIELDS = ["key", "name", "birth_date", "death_date", "revision"]
@@ -121,3 +121,29 @@ def unify_duplicate_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
         return F.when(author.isNotNull(), F.struct(F.coalesce(person, author["key"]).alias("key")))
 
     return found.withColumn("authors", F.zip_with("authors", "person", unified)).select(*ANALYSIS_FIELDS).distinct()
+
+
+def author_names_at_creation(editions: DataFrame, authors: DataFrame) -> DataFrame:
+    """Under which name each author was on record when an edition was created.
+
+    A revision counts from the time of its ``last_modified`` on. Each author's revisions are gathered
+    in one row, and an edition takes the newest of them that is not younger than itself, so an
+    author of very many editions needs no ordered pass over them: any task can look up its share.
+    """
+    valid_from = created_timestamp(F.col("last_modified.value")).alias("valid_from")
+    saved = authors.select(F.col("key").alias("author"), F.struct(valid_from, "revision", "name").alias("saved"))
+    history = saved.where("saved.valid_from IS NOT NULL").groupBy("author").agg(F.collect_set("saved").alias("history"))
+    cited = editions.select("key", created_timestamp(F.col("created.value")).alias("created_ts"), F.explode(author_keys("authors")).alias("author"))
+    then = F.array_max(F.filter("history", lambda h: h["valid_from"] <= F.col("created_ts")))
+    found = cited.distinct().join(history, "author", "left").withColumn("then", then)
+    return found.select("key", "created_ts", "author", "then.name", "then.revision")
+
+
+def editions_before_author_birth(editions: DataFrame, authors: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Valid editions published before one of their authors was born: a wrong link or a wrong date."""
+    rows = editions.select("key", *ANALYSIS_FIELDS[:-1], F.col("created.value").alias("created"))
+    rows = with_publish_year(valid_records(rows, rules)).select("key", "publish_year", F.explode(author_keys("authors")).alias("author"))
+    born = latest_author_records(authors, ["key", "name", "birth_date", "revision"])
+    born = born.select(F.col("key").alias("author"), "name", birth_year(F.col("birth_date")).alias("birth_year"))
+    early = rows.join(born.where("birth_year IS NOT NULL"), "author").where("publish_year < birth_year")
+    return early.select("key", "author", "name", "birth_year", "publish_year").distinct()

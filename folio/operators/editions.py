@@ -124,3 +124,24 @@ def profile_fields(df: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("state") == state, F.col("n"))), F.lit(0)).alias(f"{state}_rows")
 
     return counted.groupBy("field").agg(*map(rows_that_are, ("null", "empty", "filled")), F.count("digest").alias("distinct_values"))
+
+
+def catalog_totals(editions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Distinct valid editions by publication year, language and format, with all subtotals.
+
+    The columns ``by_...`` tell which of the three a row goes by; the others are NULL in it. An edition
+    in several languages counts once in every total over languages, which is why totals
+    are counted from edition keys and not added up. A language of no edition is a value too.
+    """
+    rows = editions.select(
+        "key", *ANALYSIS_FIELDS[:-1], F.col("created.value").alias("created"), "languages", fold_trim(F.col("physical_format")).alias("format")
+    )
+    languages = distinct_present(F.transform("languages", lambda l: l["key"]))
+    rows = valid_records(rows, rules).select(
+        "key", publish_year("publish_date").alias("publish_year"), F.explode_outer(F.when(F.size(languages) > 0, languages)).alias("language"), "format"
+    )
+    parts = [F.col(c) for c in ("publish_year", "language", "format")]
+    levels = [[c for i, c in enumerate(parts) if level >> i & 1] for level in range(8)]
+    by = [(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(parts, ("year", "language", "format"))]
+    totals = rows.distinct().groupingSets(levels, *parts).agg(*by, F.count_distinct("key").alias("edition_count"))
+    return totals.where("edition_count > 0").select("by_year", "by_language", "by_format", "publish_year", "language", "format", "edition_count")

@@ -8,7 +8,7 @@ one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.arrays import author_keys
@@ -195,3 +195,31 @@ def coauthor_rank(books: DataFrame) -> DataFrame:
         F.col("author_a").alias("u"), F.col("author_b").alias("v"), F.col("book_count").cast("double").alias("w")
     )
     return weighted_pagerank(pairs)
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """The core number of every vertex (column ``u``) of distinct links ``u``, ``v``.
+
+    It is the largest k for which the vertex is in a group where everyone is linked to at least k
+    others. Every vertex starts with its number of links and, round by round, takes the largest
+    h of which it has h neighbours with at least h; where nothing changes, these are the core numbers. A
+    hub's neighbours are counted by value before they meet, and only changes need another round.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = _both_ways(edges).distinct().checkpoint()
+    cores = links.groupBy("u").agg(F.count("*").cast("int").alias("core")).checkpoint()
+    for _ in range(max_rounds):
+        near = links.join(cores.select(F.col("u").alias("v"), F.col("core").alias("near")), "v").groupBy("u", "near").agg(F.count("*").alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("near")))
+        bound = near.withColumn("h", F.least("near", at_least)).groupBy("u").agg(F.max("h").cast("int").alias("h"))
+        following = cores.join(bound, "u").select("u", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed")).checkpoint()
+        cores = following.select("u", "core")
+        if not following.where("changed").limit(1).count():
+            return cores
+    raise RuntimeError(f"core numbers still change after {max_rounds} rounds")
+
+
+def author_core_numbers(books: DataFrame) -> DataFrame:
+    """How tightly each author is knit into the network of authors who wrote together."""
+    pairs = coauthor_pairs(books).select(F.col("author_a").alias("u"), F.col("author_b").alias("v"))
+    return core_numbers(pairs).select(F.col("u").alias("author"), F.col("core").alias("core_number"))

@@ -267,3 +267,33 @@ def publisher_genre_mix(books: DataFrame) -> DataFrame:
     return counts.join(totals, "publisher").select(
         "publisher", "genre", "book_count", (F.col("book_count") / F.col("_total")).alias("share")
     )
+
+
+def publisher_output_shifts(books: DataFrame, last_year: int = 2021) -> DataFrame:
+    """The year in which each publisher's yearly output changed most.
+
+    A publisher's series runs from its first to its last year, with 0 for gaps, and is cut in two
+    where that explains most of its variance. Publishers with a steady output have no such year.
+    Counts are aggregated to one row for each year first; a series then has a row for each year.
+    """
+    counts = publisher_rows(books.where(F.col("publish_year") <= last_year), "publish_year").groupBy("publisher", "publish_year").agg(F.count("*").alias("n"))
+    series = counts.groupBy("publisher").agg(
+        F.map_from_entries(F.collect_list(F.struct("publish_year", "n"))).alias("counts"),
+        F.min("publish_year").alias("first"),
+        (F.max("publish_year") - F.min("publish_year") + 1).alias("years"),
+        F.sum("n").alias("total"),
+        F.sum(F.col("n") * F.col("n")).alias("squares"),
+    )
+    before = Window.partitionBy("publisher").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = series.select("*", F.explode(F.sequence("first", F.col("first") + F.col("years") - 1)).alias("year"))
+    years = years.withColumn("sum_before", F.sum(F.coalesce(F.try_element_at("counts", "year"), F.lit(0))).over(before)).where("year > first")
+    n_before, n_after = F.col("year") - F.col("first"), F.col("first") + F.col("years") - F.col("year")
+    mean_before, mean_after = F.col("sum_before") / n_before, (F.col("total") - F.col("sum_before")) / n_after
+    # Both sums of squares times the number of years, so that the larger one is a whole number.
+    spread = F.col("squares") * F.col("years") - F.col("total") * F.col("total")
+    gained = n_before * n_after * (mean_before - mean_after) * (mean_before - mean_after)
+    explained = F.round(gained / spread, 9)
+    best = years.where(spread > 0).groupBy("publisher").agg(
+        F.max(F.struct(explained.alias("rounded"), -F.col("year"), mean_before.alias("mean_before"), mean_after.alias("mean_after"), (gained / spread).alias("explained"), "year")).alias("b")
+    )
+    return best.select("publisher", F.col("b.year").alias("shift_year"), "b.mean_before", "b.mean_after", "b.explained")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from folio.operators import reports as R
 from folio.operators.changes import change_reason, dedup_change_feed, upsert_edition_changes, validate_change_feed
-from folio.operators.cleaning import ANALYSIS_FIELDS, CleaningRules, clean_catalog
+from folio.operators.cleaning import ANALYSIS_FIELDS, CURATED_FIELDS, CleaningRules, clean_catalog
 from folio.sources.json_lines import parse_dump_lines
-from folio.sources.snapshots import scan_snapshot, verify_snapshot, write_observed, write_snapshot
+from folio.sources.snapshots import read_if_stored, scan_snapshot, verify_snapshot, write_observed, write_snapshot
 
 BOOKS_VIEW = "books"
 BOOK_GENRES_VIEW = "book_genres"
@@ -166,3 +166,44 @@ def curate_merged(
     """
     merged = merge_changes(spark, editions, changes, merged_path, carry=["created"])
     return clean_catalog(merged, rules)
+
+
+def store_by_year(books: DataFrame, catalog_path: str) -> None:
+    """Store the curated catalog with a folder for each publication year; replaces the years that
+    ``books`` has and leaves the files of all others as they are."""
+    writer = books.hint("rebalance", "publish_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("publish_year").parquet(catalog_path)
+
+
+def refresh_changed_years(
+    spark: SparkSession, catalog_path: str, lines: DataFrame, staged_path: str, quarantine_path: str, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """Fold newly staged dump lines into a catalog stored by year, rewriting only years that gain records.
+
+    Returns for each year its records, how many are new, and whether it was rewritten. Years are put
+    together under ``staged_path`` before any of them is replaced. If the job stops while it replaces them, the
+    next run does so again from there first, so no record is lost.
+    """
+    pending = read_if_stored(spark, f"{staged_path}/pending")
+    if pending is not None and pending.count():
+        store_by_year(spark.read.parquet(f"{staged_path}/years"), catalog_path)
+    good, bad = parse_dump_lines(lines)
+    write_snapshot(bad, quarantine_path)
+    fresh = clean_catalog(good, rules).persist()
+    stored = spark.read.schema(fresh.schema).parquet(catalog_path).select(*CURATED_FIELDS)
+    touched = [r.publish_year for r in fresh.select("publish_year").distinct().collect()]  # a row for each year
+    added = fresh.subtract(stored.where(F.col("publish_year").isin(touched))).persist()
+    counts = {r.publish_year: r["count"] for r in added.groupBy("publish_year").count().collect()}
+    if counts:
+        write_snapshot(stored.where(F.col("publish_year").isin(list(counts))).unionByName(added), f"{staged_path}/years")
+        replaced = spark.createDataFrame([(True,)], "pending boolean").coalesce(1)
+        write_snapshot(replaced, f"{staged_path}/pending")
+        store_by_year(spark.read.parquet(f"{staged_path}/years"), catalog_path)
+        write_snapshot(replaced.limit(0), f"{staged_path}/pending")
+    added.unpersist()
+    fresh.unpersist()
+    report = spark.read.schema(fresh.schema).parquet(catalog_path).groupBy("publish_year").agg(F.count("*").alias("book_count"))
+    gained = spark.createDataFrame(list(counts.items()), "publish_year int, added_count long")
+    return report.join(gained, "publish_year", "left").select(
+        "publish_year", "book_count", F.coalesce("added_count", F.lit(0)).alias("added_count"), F.col("added_count").isNotNull().alias("rewritten")
+    )

@@ -24,6 +24,7 @@ from folio.operators import quality as Q
 from folio.operators import relational as REL
 from folio.operators import reports as R
 from folio.operators import shelves as SH
+from folio.operators import search as SE
 from folio.operators import similarity as SIM
 from folio.plans import jobs
 from folio.plans.catalog import curated_catalog
@@ -550,3 +551,43 @@ def refresh_catalog_from_dump(spark, data_dir):
     return jobs.refresh_catalog(
         spark, editions(spark, data_dir), read_table(spark, data_dir, DUMP_LINES), f"{root}/catalog", f"{root}/quarantine"
     )
+
+
+def author_names_at_creation(spark, data_dir):
+    """The name that each author had on record when an edition was created."""
+    return AU.author_names_at_creation(editions(spark, data_dir), authors(spark, data_dir))
+
+
+def editions_before_author_birth(spark, data_dir):
+    """Editions published before their author was born."""
+    return AU.editions_before_author_birth(editions(spark, data_dir), authors(spark, data_dir))
+
+
+def catalog_totals(spark, data_dir):
+    """Editions by publication year, language and format with all subtotals."""
+    return ED.catalog_totals(editions(spark, data_dir))
+
+
+def publisher_output_shifts(spark, data_dir):
+    """The year in which each publisher's yearly output changed most."""
+    return R.publisher_output_shifts(curated_catalog(spark, data_dir))
+
+
+def author_core_numbers(spark, data_dir):
+    """How tightly each author is knit into the co-authorship network."""
+    return G.author_core_numbers(curated_catalog(spark, data_dir))
+
+
+def search_catalog(spark, data_dir, searches: tuple[str, ...] = ("silent winter garden", "anonymous lantern", "CAFÉ étoiles")):
+    """The ten most relevant works for each search, from a stored index of titles and author names."""
+    works = build_works_table(spark, data_dir)
+    index = SE.index_works(works, latest_author_records(spark, data_dir))
+    index = jobs.store(spark, index.repartition("word").sortWithinPartitions("word"), fresh_path(spark, "index"))
+    return SE.search(spark, index, list(searches))
+
+
+def refresh_changed_years(spark, data_dir):
+    """Fold the staged dump lines into the stored catalog by rewriting only the years that gain records."""
+    root = fresh_path(spark, "years")
+    jobs.store_by_year(curated_catalog(spark, data_dir), f"{root}/catalog")
+    return jobs.refresh_changed_years(spark, f"{root}/catalog", read_table(spark, data_dir, DUMP_LINES), f"{root}/staged", f"{root}/quarantine")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,3 +133,13 @@ def verify_snapshot(
         [(int(a["rows"]), int(b["rows"]), bool(matches))],
         "expected_rows bigint, stored_rows bigint, matches boolean",
     )
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or nothing in it
+            return None
+        raise

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from folio.sources.snapshots import read_if_stored
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -18,12 +19,7 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """The whole table with its ``batch_id`` column, or None before any batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or nothing in it
-            return None
-        raise
+    return read_if_stored(spark, path)
 
 
 def latest_rows(table: DataFrame, keys: list[str], value: str) -> DataFrame:

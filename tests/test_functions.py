@@ -13,8 +13,8 @@ def one(spark, values, expr, typ="string"):
 
 
 def test_publish_year_last_four(spark):
-    values = ["1987", "c1987", "[1987]", "1999.", "1987-03-05", "9999", "87", " 995", "x+123", None, "١٩٨٧", ""]
-    assert one(spark, values, dates.publish_year) == [1987, 1987, None, None, None, 9999, 87, 995, 123, None, None, None]
+    values = ["1987", "c1987", "[1987]", "1999.", "1987-03-05", "9999", "87", " 995", "x+123", None, "١٩٨٧", "", "987\u00a0", "\u2003987"]
+    assert one(spark, values, dates.publish_year) == [1987, 1987, None, None, None, 9999, 87, 995, 123, None, None, None, 987, 987]
 
 
 def test_created_date_forms(spark):
