@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import publish_year
+from folio.operators.relational import semi_join
 
 CHANGE_FIELDS = ["key", "op", "revision", "changed_at", "received_at"]
 VALUE_FIELDS = ["title", "authors", "genres", "number_of_pages", "publish_date", "publishers"]
@@ -166,3 +167,28 @@ def upsert_edition_changes(editions: DataFrame, changes: DataFrame, carry: list[
             value = F.when(F.col("b_revision").isNull(), new).otherwise(value)
         out.append(value.alias(c))
     return kept.select(*out)
+
+
+def edit_field_changes(editions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Which fields each change really changed, against the state that the record had before it.
+
+    That is the record at the highest revision below the change's own, in the dump or in the feed; where
+    both have it, the feed's last change counts. Rows of the dump may differ at one revision, and
+    then a field has changed only if none of them holds the new value. A deleted or unknown record has no values.
+    """
+    none = F.struct(*[F.lit(None).cast(changes.schema[f].dataType).alias(f) for f in VALUE_FIELDS])
+    feed = dedup_change_feed(changes).withColumn("new", F.when(F.col("op") == "delete", none).otherwise(F.struct(*VALUE_FIELDS)))
+    feed = feed.select("change_id", "key", "op", "revision", "changed_at", "new")
+    edited = feed.groupBy("key", "revision").agg(F.array(F.max_by("new", F.struct("changed_at", "change_id"))).alias("edited"))
+    dumped = semi_join(editions, feed.select("key").distinct(), "key").groupBy("key", "revision").agg(F.collect_set(F.struct(*VALUE_FIELDS)).alias("dumped"))
+    states = edited.join(dumped, ["key", "revision"], "full").select("key", "revision", F.coalesce("edited", "dumped").alias("states"))
+    in_order = Window.partitionBy("key").orderBy("revision")
+    before = states.select("key", "revision", F.lag("revision").over(in_order).alias("previous_revision"), F.lag("states").over(in_order).alias("before"))
+    rows = feed.join(before, ["key", "revision"]).withColumn("before", F.coalesce("before", F.array(none)))
+
+    def changed(field):
+        kept = F.exists("before", lambda state: state[field].eqNullSafe(F.col("new")[field]))
+        return F.when(~kept, F.lit(field))
+
+    fields = F.array_compact(F.array(*map(changed, sorted(VALUE_FIELDS))))
+    return rows.select("change_id", "key", "op", "previous_revision", fields.alias("changed_fields"))

@@ -16,6 +16,7 @@ from folio.operators import approx as A
 from folio.operators import authors as AU
 from folio.operators import changes as CH
 from folio.operators import cleaning as CL
+from folio.operators import drift as DR
 from folio.operators import editions as ED
 from folio.operators import genres as GE
 from folio.operators import graph as G
@@ -591,3 +592,13 @@ def refresh_changed_years(spark, data_dir):
     root = fresh_path(spark, "years")
     jobs.store_by_year(curated_catalog(spark, data_dir), f"{root}/catalog")
     return jobs.refresh_changed_years(spark, f"{root}/catalog", read_table(spark, data_dir, DUMP_LINES), f"{root}/staged", f"{root}/quarantine")
+
+
+def edit_field_changes(spark, data_dir):
+    """Which fields each edit really changed."""
+    return CH.edit_field_changes(editions(spark, data_dir), edition_changes(spark, data_dir))
+
+
+def check_dump_drift(spark, data_dir):
+    """How far each staged dump file is from the editions held so far."""
+    return DR.dump_drift(editions(spark, data_dir), read_table(spark, data_dir, DUMP_LINES))
