@@ -21,6 +21,7 @@ from folio.operators import editions as ED
 from folio.operators import genres as GE
 from folio.operators import graph as G
 from folio.operators import learning as L
+from folio.operators import linkage as LI
 from folio.operators import quality as Q
 from folio.operators import relational as REL
 from folio.operators import reports as R
@@ -602,3 +603,8 @@ def edit_field_changes(spark, data_dir):
 def check_dump_drift(spark, data_dir):
     """How far each staged dump file is from the editions held so far."""
     return DR.dump_drift(editions(spark, data_dir), read_table(spark, data_dir, DUMP_LINES))
+
+
+def link_editions_to_works(spark, data_dir):
+    """Editions that name no work with the work they most likely belong to; returns the stored table."""
+    return jobs.store(spark, LI.link_editions_to_works(editions(spark, data_dir)), fresh_path(spark, "links"))
