@@ -38,6 +38,7 @@ ANCHOR = 10
 BYTES_PER_CELL = 30
 MOST_CELL_BITS = 28  # 64 MB for each task
 FLAG_BITS = 25
+SLICE_BYTES = 1 << 20  # of text worked on at once; its windows take a hundred times as much
 MOST_BROADCAST = 500_000  # rows of three numbers
 MOST_WORDS = 1 << 30  # in one text
 ROWS = 2
@@ -68,7 +69,7 @@ def seen_twice(documents: DataFrame, size: int, anchor: int, bits: int) -> np.nd
     """One bit for every cell of the merged sketch: is its count two or more?"""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             words = split_words(texts_of(part["text"]))
             start, least = windows_and_anchors(words, size, anchor)
             change = np.flatnonzero(np.diff(least, prepend=least[:1] + np.uint64(1)) | np.diff(words.text[start], prepend=-1).astype(np.uint64))
@@ -112,7 +113,7 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
     twice = documents.sparkSession.sparkContext.broadcast(seen_twice(known, size, anchor, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             words = split_words(texts_of(part["text"]))
             start, least = windows_and_anchors(words, size, anchor)
             often = np.all(is_set(twice.value, cells(least, bits)), axis=0)
@@ -176,7 +177,7 @@ def remove_repeated(documents: DataFrame, size: int = SIZE, **sketch) -> DataFra
     rows = shuffled.unionByName(rows.where("NOT some").withColumn("runs", F.lit(None).cast("array<bigint>"))).select("own", "text", "tag", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             n_words, n_removed, kept = [], [], []
             whole, texts, tags, runs = part.columns
             for text, tag, at in zip(texts_of(texts), text_tags(tags), runs):
