@@ -145,10 +145,11 @@ def repeated_runs(documents: DataFrame, size: int = SIZE, anchor: int = ANCHOR,
     hot = first.where("parts > 1").select("a", "b", "parts")
     if hot.count() <= MOST_BROADCAST:
         hot = F.broadcast(hot)
-    part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("parts", F.lit(1))).alias("part")
-    found = found.join(hot, ["a", "b"], "left").select("a", "b", "doc_id", "place", part)
-    first = first.select("a", "b", "first_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    later = found.join(first, ["a", "b", "part"]).where("first_id < doc_id")
+    part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("parts", F.lit(1)))
+    with_part = lambda part: (F.col("b") + F.shiftleft(part, 32)).alias("b")  # the hash takes the lower 32 bits
+    found = found.join(hot, ["a", "b"], "left").select("a", with_part(part), "doc_id", "place")
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select("a", with_part(F.col("part")), "first_id")
+    later = found.join(first, ["a", "b"]).where("first_id < doc_id")
     places = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     return places.mapInArrow(join_runs, f"doc_id {kind}, runs array<bigint>")
 
