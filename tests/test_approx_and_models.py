@@ -1,5 +1,8 @@
 """Approximate views meet their stated bounds; learned fill-ins beat naive baselines."""
 
+from collections import Counter, defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from folio.operators import approx as A
@@ -65,6 +68,29 @@ def test_genre_model_learns_a_real_signal(spark):
     assert accuracy > 0.9 > base
 
 
+def test_genre_model_equals_plain_naive_bayes(spark):
+    # Made-up titles; every one of 1,500 genres has a word of its own.
+    texts = [(f"own{i} common word{i % 7} word{i % 3}", f"genre {i:04}") for i in range(1500)]
+    texts += [("common common", "genre 0003"), ("", "genre 0004"), (None, "genre 0004")]
+    rows = [(f"k{i}", t, None, [g]) for i, (t, g) in enumerate(texts)]
+    rows += [("n1", "own1234 common", None, None), ("n2", "never seen", None, None), ("n3", None, None, None), ("n4", "common", ["own77", None], None)]
+    records = spark.createDataFrame(rows, "key string, title string, subjects array<string>, genres array<string>")
+    got = {r.key: (r.suggested_genre, r.confidence) for r in L.genre_classifier(records).collect()}
+    words, size = defaultdict(Counter), 1 << 16
+    for text, genre in texts:
+        words[genre].update((text or "").split())
+    docs = Counter(g for _, g in texts)
+    for key, said in {"n1": ["own1234", "common"], "n2": ["never", "seen"], "n3": [], "n4": ["common", "own77"]}.items():
+        odds = {g: docs[g] + 1.0 for g in docs}
+        for g in odds:
+            for w in said:
+                odds[g] *= (words[g][w] + 1) / (words[g].total() + size)
+        best = min(odds, key=lambda g: (-odds[g], -docs[g], g))
+        assert got[key] == (best, pytest.approx(odds[best] / sum(odds.values()), rel=1e-6))
+    unknown = L.genre_classifier(records.where("genres IS NULL")).collect()
+    assert len(unknown) == 4 and {r.suggested_genre for r in unknown} == {None}
+
+
 def test_genre_suggestions_cover_missing_records(spark, sf_small):
     editions = read_table(spark, sf_small, "editions")
     got = L.genre_classifier(editions).cache()
