@@ -9,7 +9,7 @@ from folio.functions.dates import (
     publish_year,
     standalone_year,
 )
-from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
+from folio.functions.arrays import author_keys, distinct_present, pair_rows
 
 __all__ = [
     "birth_year",
@@ -20,5 +20,5 @@ __all__ = [
     "standalone_year",
     "author_keys",
     "distinct_present",
-    "sorted_pairs",
+    "pair_rows",
 ]

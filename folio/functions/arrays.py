@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,27 +24,13 @@ def author_keys(authors="authors", field: str = "key") -> Column:
     return distinct_present(F.transform(_col(authors), lambda a: a[field]))
 
 
-def sorted_pairs(values, left: str = "a", right: str = "b") -> Column:
-    """Every unordered pair of two different elements, as structs with left < right.
+def pair_rows(rows: DataFrame, values, left: str = "a", right: str = "b") -> DataFrame:
+    """One row for every unordered pair of two elements of each row's array, with left < right.
 
-    The input should already be a distinct array; it is sorted (binary string
-    order, which is code-point order) and pairs (i, j) with i < j are emitted.
-    Records with fewer than two elements give an empty array. The pair count per
-    record is quadratic in that record's own list, never in any group size.
+    The input should already be a distinct array; it is sorted (binary string order, which is
+    code-point order) and each element meets those after it. Pairs come out one at a time, so a
+    record with a very long list never has to hold all of its pairs in one row.
     """
-    s = F.array_sort(_col(values))
-    n = F.size(s)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.sequence(i + 1, n),
-                lambda j: F.struct(
-                    F.element_at(s, i).alias(left), F.element_at(s, j).alias(right)
-                ),
-            ),
-        )
-    )
-    return F.when(n >= 2, pairs).otherwise(
-        F.array().cast(f"array<struct<{left}:string,{right}:string>>")
-    )
+    lists = rows.select(F.array_sort(_col(values)).alias("all"))
+    firsts = lists.select("all", F.posexplode("all").alias("at", left))
+    return firsts.select(left, F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias(right))

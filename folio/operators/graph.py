@@ -110,10 +110,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def coauthor_components(books: DataFrame) -> DataFrame:
-    """Each author key with the smallest key connected to it through shared records."""
-    vertices = books.select(F.explode(author_keys("authors")).alias("v"))
-    pairs = coauthor_pairs(books).select(F.col("author_a").alias("u"), F.col("author_b").alias("v"))
-    return connected_components(vertices, pairs)
+    """Each author key with the smallest key connected to it through shared records.
+
+    To connect a record's authors, a link from the first of them to each is enough.
+    """
+    keys = author_keys("authors")
+    links = books.select(F.array_min(keys).alias("u"), F.explode(keys).alias("v"))
+    return connected_components(links, links)
 
 
 def weighted_pagerank(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.arrays import author_keys, distinct_present, sorted_pairs
+from folio.functions.arrays import author_keys, distinct_present, pair_rows
 from folio.functions.dates import publish_month
 from folio.operators.relational import rows_at_max, semi_join, top_k, top_k_per_group, splittable_key
 
@@ -209,14 +209,14 @@ def catalog_growth_by_month(books: DataFrame) -> DataFrame:
 
 def genre_pair_counts(books: DataFrame) -> DataFrame:
     """Records holding both genres of each unordered pair of distinct genres."""
-    pairs = books.select(F.explode(sorted_pairs(distinct_present("genres"), "genre_a", "genre_b")).alias("p"))
-    return pairs.groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("book_count"))
+    pairs = pair_rows(books, distinct_present("genres"), "genre_a", "genre_b")
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("book_count"))
 
 
 def coauthor_pairs(books: DataFrame) -> DataFrame:
     """Records listing both authors of each unordered pair of distinct keys."""
-    pairs = books.select(F.explode(sorted_pairs(author_keys("authors"), "author_a", "author_b")).alias("p"))
-    return pairs.groupBy("p.author_a", "p.author_b").agg(F.count(F.lit(1)).alias("book_count"))
+    pairs = pair_rows(books, author_keys("authors"), "author_a", "author_b")
+    return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("book_count"))
 
 
 def author_publication_span(books: DataFrame) -> DataFrame:

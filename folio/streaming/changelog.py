@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from folio.sources.snapshots import read_if_stored
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:

@@ -12,6 +12,7 @@ from folio.sources.json_lines import parse_dump_lines
 from folio.streaming.changelog import read_batches, write_batch
 from folio.streaming.edits import stream_session
 
+LEDGER_PARTS = 256
 DUMP_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
@@ -26,18 +27,22 @@ class DumpIngestPaths:
 
 
 def _ingest_batch(paths: DumpIngestPaths):
+    part = F.pmod(F.xxhash64("file_name"), F.lit(LEDGER_PARTS)).cast("int").alias("part")
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.dropDuplicates(["file_name", "line_no"])
         seen = read_batches(spark, paths.ledger)
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("file_name", "line_no")
+            parts = [r.part for r in batch.select(part).distinct().collect()]  # at most LEDGER_PARTS
+            earlier = seen.where((F.col("batch_id") < batch_id) & F.col("part").isin(parts)).select("file_name", "line_no")
             lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
         lines = lines.persist()
         good, bad = parse_dump_lines(lines)
         write_batch(good, batch_id, paths.raw)
         write_batch(bad, batch_id, paths.quarantine)
-        write_batch(lines.select("file_name", "line_no"), batch_id, paths.ledger)
+        read = lines.select("file_name", "line_no", part).repartitionByRange("part", "file_name", "line_no")
+        write_batch(read, batch_id, paths.ledger, "part")
         lines.unpersist()
 
     return run
@@ -56,8 +61,9 @@ def start_dump_ingest(
     Staged files hold rows (file_name, line_no, line); a dump file may arrive in
     several parts. Good records are appended to the raw table and bad lines to
     quarantine. A ledger of ingested lines makes a dump file that is
-    staged again (under a new path) add only lines not seen before; the file source's own log in
-    the checkpoint folder makes a restart resume exactly where it stopped.
+    staged again (under a new path) add only lines not seen before. It is stored in parts by file
+    name, and a batch reads only those of its own files, so old files don't slow down new ones. The
+    file source's own log in the checkpoint folder makes a restart resume exactly where it stopped.
     """
     reader = stream_session(spark, shuffle_partitions).readStream.schema(DUMP_LINES_SCHEMA)
     if files_per_trigger:

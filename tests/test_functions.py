@@ -1,6 +1,7 @@
 """Edge cases of the column expressions."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -49,14 +50,11 @@ def test_birth_year(spark):
     assert one(spark, values, dates.birth_year) == [1850, 1921, None, 1700, None, None]
 
 
-def test_sorted_pairs_brute_force(spark):
-    import itertools
-
-    lists = [["b", "a", "c"], ["x"], [], ["q", "p"], ["d", "c", "b", "a"]]
+def test_pair_rows_brute_force(spark):
+    lists = [["b", "a", "c"], ["x"], [], None, ["q", "p"], ["d", "c", "b", "a"], [f"w{i:03}" for i in range(300)]]
     df = spark.createDataFrame([(l,) for l in lists], "v array<string>")
-    got = [sorted((p.a, p.b) for p in r[0]) for r in df.select(arrays.sorted_pairs(F.col("v"))).collect()]
-    want = [sorted(itertools.combinations(sorted(l), 2)) for l in lists]
-    assert got == want
+    got = sorted((p.a, p.b) for p in arrays.pair_rows(df, "v").collect())
+    assert got == sorted(pair for l in lists for pair in itertools.combinations(sorted(l or []), 2))
 
 
 def test_author_keys_distinct_present(spark):
