@@ -94,12 +94,16 @@ def link_tile_group(prints: np.ndarray, radius: int, tile: int = 512) -> tuple[n
             if ones[b] - ones[min(a + tile, len(prints)) - 1] > radius:
                 break  # later tiles have even more bits set
             near = np.bitwise_count(left[:, None] ^ prints[None, b : b + tile]) <= radius
-            for i, j in zip(*np.nonzero(np.triu(near, 1) if a == b else near)):
-                i, j = find(a + i), find(b + j)
-                root[max(i, j)] = min(i, j)
-    top = np.array([find(i) for i in range(len(prints))])
-    linked = np.flatnonzero(top != np.arange(len(prints)))
-    return prints[linked], prints[top[linked]]
+            # One link for each column at a time, until all that remain are within joined sets.
+            while (apart := near & (root[a : a + tile, None] != root[None, b : b + tile])).any():
+                columns = np.flatnonzero(apart.any(0))
+                for i, j in zip(apart[:, columns].argmax(0).tolist(), columns.tolist()):
+                    i, j = find(a + i), find(b + j)
+                    root[max(i, j)] = min(i, j)
+                while (root[root] != root).any():
+                    root[:] = root[root]
+    linked = np.flatnonzero(root != np.arange(len(prints)))
+    return prints[linked], prints[root[linked]]
 
 
 def links(prints: DataFrame, radius: int = 4, group_rows: int = 4096) -> DataFrame:

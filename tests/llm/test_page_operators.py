@@ -1,7 +1,7 @@
 """URL verdicts and main text extraction over small pages made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -74,3 +74,14 @@ def test_no_node_is_kept_below_a_dropped_one():
     _, parent, first = main_text.describe(pages)
     kept = main_text.choose(np.random.default_rng(0).normal(size=len(parent)), parent, first)
     assert kept[parent[kept]].all()
+
+
+def test_chosen_nodes_are_the_likeliest_of_all_valid_sets():
+    random_ = np.random.default_rng(8)
+    for _ in range(40):
+        n = int(random_.integers(1, 9))
+        parent = np.array([0, *[random_.integers(0, i) for i in range(1, n)]])
+        odds = random_.normal(size=n) * 2
+        valid = [k for k in product([False, True], repeat=n) if k[0] and all(k[p] or not k[i] for i, p in enumerate(parent))]
+        best = max(valid, key=lambda k: sum(o if kept else 0 for o, kept in zip(odds, k)))  # log odds: kept against dropped
+        assert main_text.choose(odds, parent, np.array([0, n])).tolist() == list(best)

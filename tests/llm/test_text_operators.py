@@ -95,6 +95,25 @@ def test_links_reach_as_far_as_all_pairs_in_large_groups(spark):
     assert len(seen) >= len(values)
 
 
+@pytest.mark.parametrize("size, bits, tile, radius", [(60, 64, 512, 26), (300, 11, 16, 2), (300, 14, 64, 2), (1200, 12, 512, 1)])
+def test_tiles_connect_what_all_pairs_connect(size, bits, tile, radius):
+    r = random.Random(size)
+    prints = np.array(sorted({r.getrandbits(bits) for _ in range(size)}), np.uint64)
+    u, v = simhash.link_tile_group(prints, radius, tile)
+    first = {int(p): int(p) for p in prints} | dict(zip(u.tolist(), v.tolist()))
+    groups, left = [], {int(p) for p in prints}
+    while left:
+        group, new = set(), [left.pop()]
+        while new:
+            x = new.pop()
+            group.add(x)
+            near = {y for y in left if (x ^ y).bit_count() <= radius}
+            left -= near
+            new.extend(near)
+        groups.append(group)
+    assert len(groups) == len(set(first.values())) and all(len({first[x] for x in g}) == 1 for g in groups)
+
+
 def test_benchmark_overlap_equals_plain_search(spark, docs):
     texts = {i: t for i, t, *_ in documents()}
     items = [(1, " ".join(texts[4].split()[30:55])), (2, "W7, w8"), (10, None), (11, "..."), (12, texts[8].upper()), (None, "w1"), (2, "w9")]
