@@ -1,9 +1,13 @@
 """Graph and similarity operators against brute-force versions on small inputs."""
 
 import itertools
+import math
+import random
+import time
 import unicodedata
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from folio.operators import graph as G
 from folio.operators import similarity as S
@@ -84,3 +88,33 @@ def test_title_pairs_match_brute_force(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def test_titles_of_few_words_join_quickly(spark):
+    # All made-up titles of three out of 60 words: only those with the same words are similar.
+    word = spark.range(60).select(F.concat(F.lit("w"), "id").alias("w"))
+    titles = word.toDF("a").crossJoin(word.toDF("b")).crossJoin(word.toDF("c")).select(F.concat_ws(" ", "a", "b", "c").alias("title"))
+    start = time.monotonic()
+    pairs = S.title_near_duplicates(titles).agg(F.count(F.lit(1)), F.min("similarity")).first()
+    # Six titles have the same three words, and six the same two.
+    assert tuple(pairs) == (15 * (math.comb(60, 3) + math.comb(60, 2)), 1.0)
+    assert time.monotonic() - start < 60
+
+
+def test_pairs_of_all_sizes_match_brute_force(spark):
+    r = random.Random(3)
+    sets = {}
+    for i in range(300):  # made-up sets and near copies of them, of 1 to 40 words
+        words = r.sample(range(60), r.choice([1, 3, 4, 5, 8, 9, 10, 12, 20, 38]))
+        for copy in range(3):
+            changed = words[r.randrange(3) if len(words) > 3 else 0 :] + r.sample(range(60, 70), r.randrange(3))
+            sets[f"{i}-{copy}"] = [f"w{w}" for w in changed]
+    df = spark.createDataFrame(list(sets.items()), "id string, tokens array<string>")
+    for num, den in ((4, 5), (1, 2), (9, 10), (1, 1)):
+        want = {}
+        for (a, x), (b, y) in itertools.combinations(sorted(sets.items()), 2):
+            i, u = len(set(x) & set(y)), len(set(x) | set(y))
+            if i * den >= u * num:
+                want[a, b] = i / u
+        rows = S.similar_pairs(df, num, den).collect()
+        assert len(rows) == len(want) and {(x.a, x.b): x.similarity for x in rows} == want
