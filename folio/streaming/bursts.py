@@ -3,42 +3,35 @@
 A burst is a longest run of changes to one edition in which none follows the one before it by more
 than a given pause. The stream keeps the changes of each edition as its state, without a time limit, so
 a change counts however late it arrives, and may lengthen a burst or join two. Whenever
-an edition's changes become more, all its bursts are written again with the number of the
+changes of an edition arrive, all its bursts are written again with the number of the
 micro-batch, and readers take the latest. Bursts only grow, so none has to be withdrawn.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from folio.streaming.changelog import read_batches, write_batch
 from folio.streaming.edits import read_edit_stream, stream_session
 
-# Executors may not have this package installed; shipping this module's functions by value lets them run on any worker.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HOUR = 3_600_000_000  # microseconds
-BURSTS = "key string, first long, last long, change_count long, delete_count long"
-STATE = "ids array<bigint>, times array<bigint>, deletes array<boolean>"
 
 
-def find_bursts(times: np.ndarray, deletes: np.ndarray, pause: int, least: int) -> pd.DataFrame:
-    """``first``, ``last``, ``change_count`` and ``delete_count`` of every burst of at least ``least`` changes."""
-    order = np.argsort(times, kind="stable")
-    times, deletes = times[order], deletes[order]
-    start = np.flatnonzero(np.diff(times, prepend=times[0] - pause - 1) > pause)
-    end = np.append(start[1:], len(times))
-    bursts = pd.DataFrame({"first": times[start], "last": times[end - 1], "change_count": end - start, "delete_count": np.add.reduceat(deletes.astype(np.int64), start)})
-    return bursts[bursts.change_count >= least]
+def find_bursts(edited: DataFrame, pause: int, least: int) -> DataFrame:
+    """``first``, ``last``, ``change_count`` and ``delete_count`` of every burst of at least ``least`` changes.
+
+    ``edited`` has one row for each ``key``, with all its ``changes``."""
+    changes = edited.where(F.size("changes") >= least).select("key", F.inline("changes"))
+    changes = changes.groupBy("key", "change_id").agg(F.min(F.struct("time", "deleted")).alias("c")).select("key", "c.*")
+    in_order = Window.partitionBy("key").orderBy("time")
+    starts = F.coalesce(F.col("time") - F.lag("time").over(in_order) > pause, F.lit(True))
+    runs = changes.withColumn("starts", starts).withColumn("run", F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    bursts = runs.groupBy("key", "run").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("change_count"), F.count_if("deleted").alias("delete_count")
+    )
+    return bursts.where(F.col("change_count") >= least).drop("run")
 
 
 def start_burst_alerts(
@@ -47,25 +40,11 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep the bursts of every edition as changes arrive."""
     pause = int(pause_hours * HOUR)
-
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ids, times, deletes = map(list, state.get) if state.exists else ([], [], [])
-        known = set(ids)
-        for part in parts:
-            for row in part.itertuples():
-                if row.change_id not in known:  # a change may be delivered again
-                    known.add(row.change_id)
-                    ids.append(row.change_id)
-                    times.append(row.time)
-                    deletes.append(row.deleted)
-        if not state.exists or len(ids) > len(state.get[0]):
-            state.update((ids, times, deletes))
-            yield find_bursts(np.array(times, np.int64), np.array(deletes, bool), pause, least).assign(key=key[0])[[f.split()[0] for f in BURSTS.split(", ")]]
-
     changes = read_edit_stream(stream_session(spark, state_partitions), staged_dir, files_per_trigger)
-    changes = changes.select("key", "change_id", F.unix_micros("changed_at").alias("time"), (F.col("op") == "delete").alias("deleted"))
-    bursts = changes.groupBy("key").applyInPandasWithState(follow, BURSTS, STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = bursts.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_batch(batch, n, out_path)).option("checkpointLocation", checkpoint)
+    change = F.struct("change_id", F.unix_micros("changed_at").alias("time"), (F.col("op") == "delete").alias("deleted"))
+    edited = changes.groupBy("key").agg(F.collect_set(change).alias("changes"))  # a change may be delivered again
+    writer = edited.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_batch(find_bursts(batch, pause, least), n, out_path))
+    writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 

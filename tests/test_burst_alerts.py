@@ -3,8 +3,11 @@ arrival and across restarts. The changes are made up for the test."""
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from folio.streaming.bursts import read_burst_alerts, start_burst_alerts
 from folio.streaming.edits import EDIT_FEED_SCHEMA
 
@@ -40,3 +43,19 @@ def test_bursts_equal_a_replay_after_every_restart(spark, tmp_path):
         seen = arrived[: (100, 180, len(arrived))[n]]
         assert len(got) == len(replay(seen)) and {tuple(x) for x in got} == replay(seen)
     assert ("edge", START, START + 2 * PAUSE, 3, 0) in replay(changes) and not any(x[0] == "past" for x in replay(changes))
+
+
+def test_many_editions_are_followed_quickly(spark, tmp_path):
+    # Made-up changes: three to every edition, a day apart.
+    changes = spark.range(600_000).select(
+        F.col("id").alias("change_id"),
+        F.concat(F.lit("k"), F.floor(F.col("id") / 3)).alias("key"),
+        F.lit("upsert").alias("op"),
+        F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id") % 3 * 86_400).alias("changed_at"),
+    )
+    changes.coalesce(4).write.parquet(f"{tmp_path}/staged")
+    start = time.monotonic()
+    start_burst_alerts(spark, f"{tmp_path}/staged", f"{tmp_path}/out", f"{tmp_path}/checkpoint", state_partitions=4).awaitTermination()
+    bursts = read_burst_alerts(spark, f"{tmp_path}/out").groupBy("change_count", "delete_count").count().collect()
+    assert [tuple(x) for x in bursts] == [(3, 0, 200_000)]
+    assert time.monotonic() - start < 40
