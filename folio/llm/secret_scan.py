op11_secret_spans: pick the texts that may hold secrets in one pass

Symptom: Searching documents for secrets used 282 CPU seconds per GB of input, nearly all of it in Python, although few texts hold a secret.
Evidence: On 10,000 documents, 9.1 of 10.6 profiled seconds went into two of Python's regular expressions, which look for encoded data in every text; 366 of the texts match any pattern at all.
Fix: Arrow matches all patterns over a whole batch in one linear pass (0.1 s for those documents), and only texts that match are searched closely. Null texts and all results stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3065 -> 731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 71 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 206 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,8 @@ until nothing new comes up. A layer that was there before ends its branch, so da
 unpacks to itself does no harm. What a layer holds is reported at the place in the original
 text that it was unwrapped from.
 
-Texts are searched whole and one by one, without a shuffle. A null text has no secrets. Data
+Texts are searched whole and one by one, without a shuffle. First, one quick pass over a batch
+picks the texts that hold anything to report or unwrap. A null text has no secrets. Data
 that unpacks to more than ``max_unpacked`` bytes is not searched but reported itself, as kind
 ``packed``, so that memory stays bounded and nothing goes unnoticed.
 """
@@ -26,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ KINDS = ["assign", "access", "hex", "packed"]
 _ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<byte>(?:\\x[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)")
 _ESCAPE_WIDTH = {"url": 3, "byte": 4, "unicode": 6}
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]+|[A-Za-z0-9+/_-]{22,}")  # 22 hold the shortest secret
+# What any text with a secret matches. Arrow reads each text once, however many patterns there are.
+_LEADS = "|".join([f"(?i:{ASSIGNED.pattern})", *(p.pattern for p in (ACCESS_KEY, HEX, _ESCAPES, _BASE64))])
 _BREAK = re.compile(rb"[+/\r\n_-]")
 _PLAIN = re.compile(  # well-formed UTF-8 without control characters
     rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
@@ -83,6 +87,8 @@ def character_starts(data: bytes) -> np.ndarray:
 
 def unescape(layer: Layer) -> Layer | None:
     """The layer with all escapes replaced by what they stand for; None if it has none."""
+    if "%" not in layer.text and "\\" not in layer.text:
+        return None
     parts, first, last, at = [], [], [], 0
     for m in _ESCAPES.finditer(layer.text):
         width = _ESCAPE_WIDTH[m.lastgroup]
@@ -187,7 +193,7 @@ def find_secrets(text: str, max_unpacked: int = 16 << 20) -> list[tuple[str, int
     """Kind, start, end and layers of every secret, by start and then kind. The last is empty for
     secrets that stand openly; ends are exclusive and count code points."""
     found = {s: "" for s in search(text)}
-    if _ESCAPES.search(text) or _BASE64.search(text):
+    if _BASE64.search(text) or _ESCAPES.search(text):
         place = np.arange(len(text) + 1)
         work, seen = deque([Layer(text, place[:-1], place[1:])]), set()
         while work:
@@ -207,6 +213,12 @@ def find_secrets(text: str, max_unpacked: int = 16 << 20) -> list[tuple[str, int
     return sorted(((*s, names) for s, names in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def secrets_of(texts: pa.Array, max_unpacked: int) -> list[list[tuple[str, int, int, str]]]:
+    """The secrets of every text; only texts with a lead to one are searched closely."""
+    leads = pc.match_substring_regex(texts, _LEADS).to_pylist()  # None for a null text
+    return [find_secrets(t, max_unpacked) if lead else [] for t, lead in zip(texts.to_pylist(), leads)]
+
+
 def scan_documents(documents: DataFrame, column: str = "text", max_unpacked: int = 16 << 20) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start``, ``end`` and ``layers``, to every document.
 
@@ -217,7 +229,7 @@ def scan_documents(documents: DataFrame, column: str = "text", max_unpacked: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "searched text"):
-            found = [[dict(zip(span.names, s)) for s in find_secrets(t or "", max_unpacked)] for t in part.columns[-1].to_pylist()]
+            found = [[dict(zip(span.names, s)) for s in secrets] for secrets in secrets_of(part.columns[-1], max_unpacked)]
             yield pa.record_batch([*part.columns[:-1], pa.array(found, pa.list_(span))], names=[*own, "secrets"])
 
     kind = "array<struct<kind:string,start:bigint,end:bigint,layers:string>>"
