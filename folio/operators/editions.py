near_duplicate_groups: shuffle a digest instead of whole records

Symptom: Finding editions that are the same book under several keys shuffled 162 MB for 80 MB of input.
Evidence: The plan groups by seven fields, among them three lists, and counts distinct keys, so nearly every record crosses two shuffles (83 and 79 MB) with all of those fields.
Fix: Records are grouped by their title and 128 bits of a SHA-256 that stand for the other six fields. The steps of the plan stay as they were, so a large group is still added up by all tasks first, and nothing is broadcast. Nulls, empty lists and bytes that are no valid text are told apart as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 398 -> 242 s, shuffle 1.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 1060 -> 647 s, shuffle 9.91 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 1 GB of input CPU 331 -> 266 s, shuffle 1.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -15,7 +15,11 @@ from folio.operators.relational import top_k
 
 def near_duplicate_groups(editions: DataFrame) -> DataFrame:
     """Groups of raw rows equal in the seven analysis fields but holding at
-    least two distinct edition keys."""
+    least two distinct edition keys.
+
+    Rows are grouped by their title and 128 bits that stand for the other fields, so
+    that the shuffles need not carry those.
+    """
     rows = editions.select(
         "key",
         "authors",
@@ -26,7 +30,11 @@ def near_duplicate_groups(editions: DataFrame) -> DataFrame:
         "title",
         F.col("created.value").alias("created"),
     )
-    groups = rows.groupBy(*ANALYSIS_FIELDS).agg(
+    others = [c for c in ANALYSIS_FIELDS if c != "title"]
+    # JSON tells nulls and nested values apart; the hash covers bytes that are no valid UTF-8, which JSON replaces.
+    record = F.concat(F.to_json(F.struct(*others)), F.xxhash64(*others).cast("string"))
+    digest = F.substring(F.unhex(F.sha2(record, 256)), 1, 16)
+    groups = rows.select("key", "title", digest.alias("digest")).groupBy("digest", "title").agg(
         F.min("key").alias("first_key"),
         F.count_distinct("key").alias("key_count"),
         F.count(F.lit(1)).alias("row_count"),
