@@ -85,9 +85,10 @@ class Vocabulary:
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's count, or -1 if it is not at hand, and its number in the network."""
-        at = np.minimum(np.searchsorted(self.keys, words.key), len(self.keys) - 1)
-        known = self.keys[at] == words.key
-        return np.where(known, self.counts[at], -1), np.where(known, self.number[at], len(self.modelled) + spelling_class(words))
+        distinct, each = np.unique(words.key, return_inverse=True)  # few words make up most of a text
+        at = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
+        count, number = np.where(self.keys[at] == distinct, self.counts[at], -1)[each], self.number[at][each]
+        return count, np.where(count >= 0, number, len(self.modelled) + spelling_class(words))
 
 
 def _shared_from(counts: DataFrame, most: int) -> int:

@@ -20,7 +20,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
-_BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUE = np.where(SPACE, np.uint64(0), _RANDOM.integers(1, 2**63, 256, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -91,13 +91,13 @@ def split_words(texts: list[bytes], lower: bool = False) -> Words:
     if len(data) and not space[0]:
         edge = np.concatenate([[0], edge])
     start, end = edge[::2], edge[1::2]
-    text = np.searchsorted(text_start, start, side="right") - 1
     first = np.searchsorted(start, text_start)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
     if len(start):
         longest = int((end - start).max())
         place = np.arange(start[0], len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
-        value = np.where(space, np.uint64(0), _BYTE_VALUE[data])[start[0] :]
-        value *= powers(_BASE, longest + 1)[np.minimum(place, longest)]
+        value = _BYTE_VALUE[data[start[0] :]]
+        value *= powers(_BASE, longest + 1).take(place, mode="clip")  # places past the longest word are white space
         key = mix(np.add.reduceat(value, start - start[0]) + (end - start).astype(np.uint64))
     else:
         key = np.zeros(0, np.uint64)

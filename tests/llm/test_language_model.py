@@ -5,6 +5,7 @@ import pytest
 
 from folio.llm import language_model
 from folio.llm.recurrent import Network
+from folio.llm.words import split_words
 
 
 @pytest.fixture
@@ -85,6 +86,20 @@ def test_every_training_document_is_read_as_often_as_asked(spark, passes):
     assert learnt.score([np.array([1, 2, 1])])[0] > 2 * start.score([np.array([1, 2, 1])])[0] / 3
 
 
+def test_every_use_of_a_word_is_looked_up():
+    texts = [b"", b" \n", b"b a b", b"rare \xc3\xa9 a", b"", b"B 7"]
+    words = split_words(texts, lower=True)
+    assert words.text.tolist() == [2, 2, 2, 3, 3, 3, 5, 5] and words.first.tolist() == [0, 0, 0, 3, 6, 6, 8]
+    assert len({*words.key.tolist()}) == 5 and words.key[0] == words.key[2] == words.key[6]
+    a, b = words.key[1], words.key[0]
+    known = sorted([(a, 9, 1), (b, 4, 2)])
+    vocabulary = language_model.Vocabulary(*map(np.array, zip(*known)), np.array([6, 9, 4]), np.ones((8, 2)))
+    count, number = vocabulary.look_up(words)
+    assert count.tolist() == [4, 9, 4, -1, -1, 9, 4, -1]
+    assert number.tolist() == [2, 1, 2, 3, 4, 1, 2, 5]
+    assert not len(vocabulary.look_up(split_words([b"", b" "]))[0])
+
+
 def test_modelled_words_follow_their_share_and_columns_stay(spark):
     text = " ".join(f"w{i}" for i in range(200) for _ in range(200 // (i + 1)))
     docs = spark.createDataFrame([(1, text, 1, 2, 3), (2, None, 4, 5, 6)], "doc_id long, text string, plain int, rare int, Own int")
